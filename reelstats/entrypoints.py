@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.plans import rating_stats
+from reelstats.plans import activity, dimensions, quality, ranking, rating_stats, segments
 from reelstats.sources.tables import TableSet
 
 
@@ -49,3 +49,184 @@ def occupation_rating_stats(spark: SparkSession, root: str) -> DataFrame:
 def yearly_rating_stats(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     return rating_stats.yearly_rating_stats(t.ratings)
+
+
+# ---------------------------------------------------------------- dimensions
+
+
+def latest_users(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.latest_users(TableSet(spark, root).users)
+
+
+def latest_movies(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.latest_movies(TableSet(spark, root).movies)
+
+
+def movie_genres_exploded(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.movie_genres_exploded(TableSet(spark, root).movies)
+
+
+def user_segments(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return dimensions.user_segments(t.users, t.occupations)
+
+
+def enriched_ratings(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return dimensions.enriched_ratings(t.ratings, t.users, t.occupations, t.movies)
+
+
+def movie_catalogue_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.movie_catalogue_conflicts(TableSet(spark, root).movies)
+
+
+def user_dimension_issues(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return dimensions.user_dimension_issues(t.users, t.occupations)
+
+
+def unrated_movies(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return dimensions.unrated_movies(t.movies, t.ratings)
+
+
+def inactive_users(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return dimensions.inactive_users(t.users, t.ratings)
+
+
+def unknown_key_ratings(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return dimensions.unknown_key_ratings(t.ratings, t.users, t.movies)
+
+
+# ---------------------------------------------------------------- segments
+
+
+def movie_segment_long(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return segments.movie_segment_long(t.ratings, t.users)
+
+
+def movie_segment_map(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return segments.movie_segment_map(t.ratings, t.users)
+
+
+def movie_rating_by_gender_and_age(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return segments.movie_rating_by_gender_and_age(t.ratings, t.users)
+
+
+def gender_rating_gap(spark: SparkSession, root: str, min_count: int = 5) -> DataFrame:
+    t = TableSet(spark, root)
+    return segments.gender_rating_gap(t.ratings, t.users, t.movies, min_count)
+
+
+def genre_rating_by_year(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return segments.genre_rating_by_year(t.ratings, t.movies)
+
+
+def genre_rating_by_gender(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return segments.genre_rating_by_gender(t.ratings, t.movies, t.users)
+
+
+def occupation_rating_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return segments.occupation_rating_by_genre(t.ratings, t.users, t.occupations, t.movies)
+
+
+def occupation_yearly_stats(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return segments.occupation_yearly_stats(t.ratings, t.users, t.occupations)
+
+
+def occupation_age_group_matrix(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return segments.occupation_age_group_matrix(t.ratings, t.users, t.occupations)
+
+
+# ---------------------------------------------------------------- activity
+
+
+def monthly_rating_stats(spark: SparkSession, root: str) -> DataFrame:
+    return activity.monthly_rating_stats(TableSet(spark, root).ratings)
+
+
+def movie_yearly_stats(spark: SparkSession, root: str) -> DataFrame:
+    return activity.movie_yearly_stats(TableSet(spark, root).ratings)
+
+
+def movie_monthly_running_totals(spark: SparkSession, root: str) -> DataFrame:
+    return activity.movie_monthly_running_totals(TableSet(spark, root).ratings)
+
+
+def user_cohort_activity(spark: SparkSession, root: str) -> DataFrame:
+    return activity.user_cohort_activity(TableSet(spark, root).ratings)
+
+
+def user_rating_stats(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return activity.user_rating_stats(t.ratings, t.users)
+
+
+def rating_value_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return activity.rating_value_histogram(TableSet(spark, root).ratings)
+
+
+def distinct_raters_per_movie(spark: SparkSession, root: str) -> DataFrame:
+    return activity.distinct_raters_per_movie(TableSet(spark, root).ratings)
+
+
+def shard_audit(spark: SparkSession, root: str) -> DataFrame:
+    return activity.shard_audit(TableSet(spark, root).ratings)
+
+
+def user_rating_sessions(spark: SparkSession, root: str, gap: int = 1800) -> DataFrame:
+    return activity.user_rating_sessions(TableSet(spark, root).ratings, gap)
+
+
+# ---------------------------------------------------------------- ranking
+
+
+def top_movies_min_count(
+    spark: SparkSession, root: str, k: int = 10, min_count: int = 5
+) -> DataFrame:
+    t = TableSet(spark, root)
+    return ranking.top_movies_min_count(t.ratings, t.movies, k, min_count)
+
+
+def top_movie_per_genre(spark: SparkSession, root: str, min_count: int = 5) -> DataFrame:
+    t = TableSet(spark, root)
+    return ranking.top_movie_per_genre(t.ratings, t.movies, min_count)
+
+
+def top_movies_per_year(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    t = TableSet(spark, root)
+    return ranking.top_movies_per_year(t.ratings, t.movies, k)
+
+
+def weighted_mean_ranking(spark: SparkSession, root: str, m: float = 5) -> DataFrame:
+    t = TableSet(spark, root)
+    return ranking.weighted_mean_ranking(t.ratings, t.movies, m)
+
+
+# ---------------------------------------------------------------- quality
+
+
+def repeated_rating_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.repeated_rating_rows(TableSet(spark, root).ratings)
+
+
+def rerated_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return quality.rerated_pairs(TableSet(spark, root).ratings)
+
+
+def latest_rating_per_user_movie(spark: SparkSession, root: str) -> DataFrame:
+    return quality.latest_rating_per_user_movie(TableSet(spark, root).ratings)
+
+
+def current_movie_stats(spark: SparkSession, root: str) -> DataFrame:
+    return quality.current_movie_stats(TableSet(spark, root).ratings)

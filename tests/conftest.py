@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -53,15 +54,17 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return round(v, 9)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=False))
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
@@ -71,7 +74,7 @@ def _key(row):
 
 
 def rows_of_spark(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+    return sorted((tuple(_norm(v) for v in tuple(r)) for r in df.collect()), key=_key)
 
 
 def rows_of_sql(con, sql):
