@@ -12,7 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.plans import activity, dimensions, quality, ranking, rating_stats, segments
+from reelstats.plans import (
+    activity,
+    dimensions,
+    loading,
+    quality,
+    ranking,
+    rating_stats,
+    segments,
+)
+from reelstats.session import scratch_path
 from reelstats.sources.tables import TableSet
 
 
@@ -230,3 +239,32 @@ def latest_rating_per_user_movie(spark: SparkSession, root: str) -> DataFrame:
 
 def current_movie_stats(spark: SparkSession, root: str) -> DataFrame:
     return quality.current_movie_stats(TableSet(spark, root).ratings)
+
+
+# ---------------------------------------------------------------- loads
+
+
+def load_rating_lines(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    raw = TableSet(spark, root).raw_lines
+    return loading.load_lines(raw, "ratings", scratch_path(spark, "load_rating_lines"), strict)
+
+
+def load_movie_lines(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    raw = TableSet(spark, root).raw_lines
+    return loading.load_lines(raw, "movies", scratch_path(spark, "load_movie_lines"), strict)
+
+
+def load_user_lines(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    raw = TableSet(spark, root).raw_lines
+    return loading.load_lines(raw, "users", scratch_path(spark, "load_user_lines"), strict)
+
+
+def load_occupation_lines(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    raw = TableSet(spark, root).raw_lines
+    return loading.load_lines(
+        raw, "occupations", scratch_path(spark, "load_occupation_lines"), strict
+    )
+
+
+def rating_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return loading.rating_line_quarantine(TableSet(spark, root).raw_lines)
