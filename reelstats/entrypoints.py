@@ -11,17 +11,21 @@ session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats.plans import (
     activity,
+    deliveries,
     dimensions,
     loading,
     quality,
     ranking,
     rating_stats,
+    reports,
     segments,
 )
 from reelstats.session import scratch_path
+from reelstats.sources.raw_lines import folder_name
 from reelstats.sources.tables import TableSet
 
 
@@ -268,3 +272,67 @@ def load_occupation_lines(spark: SparkSession, root: str, strict: bool = False)
 
 def rating_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return loading.rating_line_quarantine(TableSet(spark, root).raw_lines)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def _report(spark: SparkSession, root: str, report: str, min_count: int = 5) -> DataFrame:
+    t = TableSet(spark, root)
+    dest = scratch_path(spark, f"{report}_report")
+    return reports.report_job(
+        report, t.ratings, t.movies, t.users, t.occupations, dest, min_count
+    )
+
+
+def movie_report_job(spark: SparkSession, root: str, min_count: int = 5) -> DataFrame:
+    return _report(spark, root, "movie", min_count)
+
+
+def genre_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, "genre").select("rank", "line")
+
+
+def gender_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, "gender").select("rank", "line")
+
+
+def age_group_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, "age_group").select("rank", "line")
+
+
+def occupation_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, "occupation").select("rank", "line")
+
+
+def yearly_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, "yearly").select("rank", "line")
+
+
+def all_reports_job(
+    spark: SparkSession, root: str, out_dir: str | None = None, min_count: int = 5
+) -> DataFrame:
+    t = TableSet(spark, root)
+    return reports.all_reports_job(
+        t.ratings,
+        t.movies,
+        t.users,
+        t.occupations,
+        out_dir or scratch_path(spark, "all_reports"),
+        min_count,
+    )
+
+
+def drop_load_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    raw = TableSet(spark, root).raw_lines
+    return deliveries.drop_load_job(raw, out_dir or scratch_path(spark, "drop_load"))
+
+
+def drop_reports_job(
+    spark: SparkSession, root: str, folder: str | None = None, strict: bool = False
+) -> DataFrame:
+    raw = TableSet(spark, root).raw_lines
+    if folder is None:
+        # The first delivery folder by name (one aggregate value).
+        folder = raw.select(F.min(folder_name("file"))).first()[0]
+    return deliveries.drop_reports_job(raw, folder, scratch_path(spark, "drop_reports"), strict)

@@ -83,7 +83,7 @@ def format_mean(x: str | Column) -> Column:
     ``format_number`` with a decimal pattern rounds the exact binary value
     half-even (3.625 -> 3.62, 2.675 -> 2.67); ``round`` does not.
     """
-    return F.format_number(_col(x), "0.00")
+    return F.call_function("format_number", _col(x), F.lit("0.00"))
 
 
 def format_cell(avg: str | Column, n: str | Column) -> Column:

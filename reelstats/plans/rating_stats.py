@@ -142,7 +142,7 @@ def user_age_segments(users: DataFrame) -> DataFrame:
     return latest_users(users).select("user_id", age_group("age").alias("segment"))
 
 
-def _segment_crosstab(
+def segment_crosstab(
     ratings: DataFrame,
     movies: DataFrame,
     segments: DataFrame,
@@ -155,13 +155,13 @@ def _segment_crosstab(
         .join(segments, on="user_id", how="left")
     )
     cells = pivot_fixed_segments(tagged, ["movie_id"], "segment", values, prefixes, raw=True)
-    return movies.select("movie_id", "title").join(cells, on="movie_id", how="inner")
+    return movies.join(cells, on="movie_id", how="inner")
 
 
 def movie_rating_by_gender(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Per catalogue row of a rated movie: mean and count by female and by male raters."""
-    out = _segment_crosstab(
-        ratings, movies, user_gender_segments(users), SHOWN_GENDERS, ["f", "m"]
+    out = segment_crosstab(
+        ratings, movies.select("movie_id", "title"), user_gender_segments(users), SHOWN_GENDERS, ["f", "m"]
     )
     return out.select("movie_id", "title", "f_avg", "f_count", "m_avg", "m_count")
 
@@ -188,7 +188,9 @@ def movie_rating_by_age_group(
     ratings: DataFrame, users: DataFrame, movies: DataFrame
 ) -> DataFrame:
     """Per catalogue row of a rated movie: mean and count in each of six age groups."""
-    out = _segment_crosstab(ratings, movies, user_age_segments(users), AGE_LABELS, AGE_PREFIXES)
+    out = segment_crosstab(
+        ratings, movies.select("movie_id", "title"), user_age_segments(users), AGE_LABELS, AGE_PREFIXES
+    )
     cols = ["movie_id", "title"]
     for p in AGE_PREFIXES:
         cols += [f"{p}_avg", f"{p}_count"]
@@ -265,11 +267,16 @@ ORDER BY avg_rating DESC, occupation
 # ---------------------------------------------------------------- per year
 
 
-def yearly_rating_stats(ratings: DataFrame) -> DataFrame:
-    """Mean and count per UTC calendar year of the rating time, oldest first."""
+def yearly_totals(ratings: DataFrame) -> DataFrame:
+    """(year, avg_rating, rating_count) per UTC year of counted, timed ratings; unordered."""
     rows = counted(ratings).where(F.col("ts").isNotNull())
     out = with_mean(rating_totals(rows.select(utc_year("ts").alias("year"), "rating"), ["year"]))
-    return out.select("year", "avg_rating", "rating_count").orderBy("year")
+    return out.select("year", "avg_rating", "rating_count")
+
+
+def yearly_rating_stats(ratings: DataFrame) -> DataFrame:
+    """Mean and count per UTC calendar year of the rating time, oldest first."""
+    return yearly_totals(ratings).orderBy("year")
 
 
 YEARLY_RATING_STATS_SQL = f"""
