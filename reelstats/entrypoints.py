@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstats.plans import (
     activity,
+    approximate,
     deliveries,
     dimensions,
     loading,
@@ -23,6 +24,7 @@ from reelstats.plans import (
     rating_stats,
     reports,
     segments,
+    stateful,
 )
 from reelstats.session import scratch_path
 from reelstats.sources.raw_lines import folder_name
@@ -336,3 +338,66 @@ def drop_reports_job(
         # The first delivery folder by name (one aggregate value).
         folder = raw.select(F.min(folder_name("file"))).first()[0]
     return deliveries.drop_reports_job(raw, folder, scratch_path(spark, "drop_reports"), strict)
+
+
+# ---------------------------------------------------------------- approximate
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_distinct_raters_per_movie(TableSet(spark, root).ratings)
+
+
+def approx_median_rating_per_movie(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_median_rating_per_movie(TableSet(spark, root).ratings)
+
+
+def approx_heavy_hitter_movies(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    return approximate.approx_heavy_hitter_movies(TableSet(spark, root).ratings, share)
+
+
+def approx_rating_quantiles_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return approximate.rating_quantiles_by_genre(t.ratings, t.movies)
+
+
+def sampled_yearly_stats(
+    spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42
+) -> DataFrame:
+    return approximate.sampled_yearly_stats(TableSet(spark, root).ratings, fraction, seed)
+
+
+# ---------------------------------------------------------------- maintained tables
+
+
+def ingest_rating_shards(
+    spark: SparkSession, root: str, store_dir: str | None = None, shards_per_batch: int = 64
+) -> DataFrame:
+    return stateful.ingest_rating_shards(
+        TableSet(spark, root).ratings,
+        store_dir or scratch_path(spark, "rating_store"),
+        shards_per_batch,
+    )
+
+
+def movie_stats_merge(
+    spark: SparkSession, root: str, table_dir: str | None = None, shards_per_batch: int = 64
+) -> DataFrame:
+    return stateful.movie_stats_merge(
+        TableSet(spark, root).ratings,
+        table_dir or scratch_path(spark, "movie_stats"),
+        shards_per_batch,
+    )
+
+
+def user_dimension_upsert(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    t = TableSet(spark, root)
+    return stateful.user_dimension_upsert(
+        t.users, t.raw_lines, table_dir or scratch_path(spark, "users_dimension")
+    )
+
+
+def rating_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t = TableSet(spark, root)
+    return stateful.rating_validation_job(
+        t.ratings, t.users, t.movies, out_dir or scratch_path(spark, "rating_validation")
+    )

@@ -208,12 +208,12 @@ def merge_user_lines(users: DataFrame, new_lines: DataFrame) -> DataFrame:
     """
     old = users.select(
         "user_id", "gender", "age", "occupation_id", "zip_code",
-        F.struct(F.lit(0), F.lit(""), F.col("line_no")).alias("_order"),
+        F.struct(F.lit(0).alias("tier"), F.lit("").alias("file"), F.col("line_no")).alias("_order"),
         F.lit("old").alias("source"),
     )
     new = new_lines.select(
         "user_id", "gender", "age", "occupation_id", "zip_code",
-        F.struct(F.lit(1), F.col("file"), F.col("line_no")).alias("_order"),
+        F.struct(F.lit(1).alias("tier"), F.col("file"), F.col("line_no")).alias("_order"),
         F.lit("new").alias("source"),
     )
     return latest_by_key(
@@ -256,3 +256,35 @@ def rating_validation_job(
         flagged.where(F.size("failed_checks") == 0).drop("failed_checks"), f"{base}/clean"
     )
     return check_counts(flagged)
+
+
+# Reference SQL: the shard store's counts, the merged totals and the merged users
+# equal these results over the whole tables.
+INGEST_RATING_SHARDS_SQL = """
+SELECT shard, max(loaded_at) AS loaded_at, count(*) AS rows, count(rating) AS rated_rows
+FROM ratings GROUP BY shard
+"""
+
+MOVIE_STATS_MERGE_SQL = """
+SELECT movie_id, sum(rating) AS rating_sum, count(*) AS rating_count,
+       sum(rating) / count(*) AS avg_rating, max(loaded_at) AS last_loaded_at
+FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id
+"""
+
+USER_DIMENSION_UPSERT_SQL = r"""
+WITH old AS (SELECT user_id, gender, age, occupation_id, zip_code, 0 AS k, '' AS f, line_no, 'old' AS source FROM users),
+l AS (SELECT file, line_no, regexp_replace(line, '\r$', '') AS t FROM raw_lines
+      WHERE regexp_extract(file, '[^/]*$') = 'users.txt'),
+p AS (SELECT file, line_no, string_split(t, ',') AS x FROM l WHERE t <> ''),
+new AS (SELECT TRY_CAST(trim(x[1], ' ') AS BIGINT) AS user_id, x[2] AS gender,
+               TRY_CAST(nullif(trim(x[3], ' '), '') AS INTEGER) AS age,
+               TRY_CAST(nullif(trim(x[4], ' '), '') AS INTEGER) AS occupation_id, x[5] AS zip_code,
+               1 AS k, file AS f, line_no, 'new' AS source
+        FROM p WHERE len(x) = 5 AND regexp_full_match(trim(x[1], ' '), '[+-]?[0-9]+')
+          AND (trim(x[3], ' ') = '' OR regexp_full_match(trim(x[3], ' '), '[+-]?[0-9]+'))
+          AND (trim(x[4], ' ') = '' OR regexp_full_match(trim(x[4], ' '), '[+-]?[0-9]+'))),
+a AS (SELECT * FROM old UNION ALL SELECT * FROM new)
+SELECT user_id, gender, age, occupation_id, zip_code, source FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY k DESC, f DESC, line_no DESC) AS rn FROM a)
+WHERE rn = 1
+"""
