@@ -19,11 +19,13 @@ from reelstats.plans import (
     deliveries,
     dimensions,
     loading,
+    models,
     quality,
     ranking,
     rating_stats,
     reports,
     segments,
+    similarity,
     stateful,
 )
 from reelstats.session import scratch_path
@@ -401,3 +403,38 @@ def rating_validation(spark: SparkSession, root: str, out_dir: str | None = None
     return stateful.rating_validation_job(
         t.ratings, t.users, t.movies, out_dir or scratch_path(spark, "rating_validation")
     )
+
+
+# ---------------------------------------------------------------- similarity and models
+
+
+def movie_co_rating_pairs(spark: SparkSession, root: str, min_users: int = 20) -> DataFrame:
+    return similarity.movie_co_rating_pairs(TableSet(spark, root).ratings, min_users)
+
+
+def similar_movies_cosine(spark: SparkSession, root: str, k: int = 10, min_raters: int = 5) -> DataFrame:
+    return similarity.similar_movies_cosine(TableSet(spark, root).ratings, k, min_raters)
+
+
+def similar_movies_approx(spark: SparkSession, root: str, k: int = 10, min_raters: int = 5) -> DataFrame:
+    return similarity.similar_movies_approx(TableSet(spark, root).ratings, k, min_raters)
+
+
+def rating_bias_model(spark: SparkSession, root: str, lam: float = 10.0) -> DataFrame:
+    return models.rating_bias_model(TableSet(spark, root).ratings, lam)
+
+
+def rating_prediction_model(
+    spark: SparkSession, root: str, cutoff_ts: int = 1704067200
+) -> DataFrame:
+    return models.rating_prediction_model(TableSet(spark, root).ratings, cutoff_ts)
+
+
+def user_top_n_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    t = TableSet(spark, root)
+    return models.user_top_n_recommendations(t.ratings, t.movies, n)
+
+
+def user_taste_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    t = TableSet(spark, root)
+    return models.user_taste_clusters(t.ratings, t.movies, k)
