@@ -438,3 +438,12 @@ def user_top_n_recommendations(spark: SparkSession, root: str, n: int = 10) -> D
 def user_taste_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     t = TableSet(spark, root)
     return models.user_taste_clusters(t.ratings, t.movies, k)
+
+
+def movie_rating_spread(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return activity.movie_rating_spread(t.ratings, t.movies)
+
+
+def user_rating_drift(spark: SparkSession, root: str) -> DataFrame:
+    return activity.user_rating_drift(TableSet(spark, root).ratings)

@@ -66,15 +66,22 @@ def latest_movies(movies: DataFrame) -> DataFrame:
 
 def movie_genres(movies: DataFrame) -> DataFrame:
     """(movie_id, genre_pos, genre): one row per element of the current genre list."""
-    return latest_movies(movies).select(
-        "movie_id", F.posexplode("genre_list").alias("genre_pos", "genre")
+    current = latest_by_key(movies, "movie_id", columns=["genres"])
+    return current.select(
+        "movie_id", F.posexplode(split_genres("genres")).alias("genre_pos", "genre")
     ).select("movie_id", (F.col("genre_pos") + 1).cast("int").alias("genre_pos"), "genre")
 
 
-def latest_users(users: DataFrame) -> DataFrame:
-    return latest_by_key(
-        users, "user_id", columns=["gender", "age", "occupation_id", "zip_code", "line_no"]
-    )
+USER_COLUMNS = ["gender", "age", "occupation_id", "zip_code", "line_no"]
+
+
+def latest_users(users: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current users line per user_id, carrying only ``columns`` (all by default).
+
+    Naming only the needed columns keeps the scan narrow: the packed struct
+    of ``max_by`` is not pruned by the optimizer.
+    """
+    return latest_by_key(users, "user_id", columns=columns or USER_COLUMNS)
 
 
 def latest_occupations(occupations: DataFrame) -> DataFrame:
@@ -87,7 +94,7 @@ def user_occupation(users: DataFrame, occupations: DataFrame) -> DataFrame:
     A NULL or unlisted occupation id becomes 'Unknown'. The two hops are
     resolved on the dimensions first, so the fact table joins only once.
     """
-    u = latest_users(users).select("user_id", "occupation_id")
+    u = latest_users(users, ["occupation_id"])
     occ = latest_occupations(occupations)
     return u.join(occ, on="occupation_id", how="left").select(
         "user_id", F.coalesce("occupation", F.lit(UNKNOWN)).alias("occupation")

@@ -281,3 +281,71 @@ SELECT r.user_id, min(r.ts) AS session_start, max(r.ts) AS session_end,
        count(*) AS ratings, count(DISTINCT r.movie_id) AS distinct_movies
 FROM r JOIN n USING (user_id, ts) GROUP BY r.user_id, n.sid
 """
+
+
+def movie_rating_spread(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per catalogued movie: count, mean, population standard deviation, lowest and highest score.
+
+    Separates polarising movies (wide spread) from consensus ones. Moments
+    are aggregated per movie before the join with the current catalogue.
+    """
+    from reelstats.operators.dimensions import latest_by_key
+
+    per_movie = counted(ratings).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("rating_count"),
+        F.avg("rating").alias("avg_rating"),
+        F.stddev_pop("rating").alias("rating_stddev"),
+        F.min("rating").alias("min_rating"),
+        F.max("rating").alias("max_rating"),
+    )
+    current = latest_by_key(movies, "movie_id", columns=["title"])
+    return per_movie.join(current, on="movie_id").select(
+        "movie_id", "title", "rating_count", "avg_rating", "rating_stddev", "min_rating", "max_rating"
+    )
+
+
+MOVIE_RATING_SPREAD_SQL = """
+WITH m AS (SELECT movie_id, title FROM (
+    SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY line_no DESC) AS rn FROM movies)
+    WHERE rn = 1)
+SELECT r.movie_id, m.title, count(*) AS rating_count, avg(r.rating) AS avg_rating,
+       stddev_pop(r.rating) AS rating_stddev, min(r.rating) AS min_rating, max(r.rating) AS max_rating
+FROM ratings r JOIN m USING (movie_id)
+WHERE r.rating IS NOT NULL
+GROUP BY r.movie_id, m.title
+"""
+
+
+def user_rating_drift(ratings: DataFrame) -> DataFrame:
+    """Per rater: mean rating in their first and in their latest UTC year with ratings, and the change.
+
+    Finds raters who grow harsher or kinder. Ratings are reduced to one row
+    per (user, year) before the per-user pick, so a heavy rater costs one row
+    per active year.
+    """
+    per_year = rating_totals(
+        _rated_with_time(ratings).select("user_id", utc_year("ts").alias("year"), "rating"),
+        ["user_id", "year"],
+    ).withColumn("avg", F.col("rating_sum") / F.col("rating_count"))
+    picked = per_year.groupBy("user_id").agg(
+        F.min_by(F.struct("year", "avg"), "year").alias("_first"),
+        F.max_by(F.struct("year", "avg"), "year").alias("_last"),
+    )
+    return picked.select(
+        "user_id",
+        F.col("_first.year").alias("first_year"),
+        F.col("_first.avg").alias("first_year_avg"),
+        F.col("_last.year").alias("last_year"),
+        F.col("_last.avg").alias("last_year_avg"),
+        (F.col("_last.avg") - F.col("_first.avg")).alias("drift"),
+    )
+
+
+USER_RATING_DRIFT_SQL = f"""
+WITH y AS (SELECT user_id, {UTC_YEAR_SQL} AS year, avg(rating) AS a
+           FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL GROUP BY ALL)
+SELECT user_id, min(year) AS first_year, arg_min(a, year) AS first_year_avg,
+       max(year) AS last_year, arg_max(a, year) AS last_year_avg,
+       arg_max(a, year) - arg_min(a, year) AS drift
+FROM y GROUP BY user_id
+"""

@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference SQL of the queries.
+"""SQL fragments shared by the plain-SQL statements of the queries.
 
-The reference SQL restates, in plain set-based SQL over the stored tables,
+Each job's SQL constant restates, in plain set-based SQL over the stored tables,
 what each query returns; the tests run it in DuckDB and compare. These
 fragments are the current dimensions (last line per id wins) and the
 segment rules, written once.

@@ -58,7 +58,7 @@ FROM (SELECT movie_id, string_split(coalesce(genres, ''), '|') AS g FROM latest_
 
 def user_segments(users: DataFrame, occupations: DataFrame) -> DataFrame:
     """Current users with gender segment, age group and occupation name."""
-    u = D.latest_users(users)
+    u = D.latest_users(users, ["gender", "age", "occupation_id"])
     occ = D.latest_occupations(occupations)
     return u.join(occ, on="occupation_id", how="left").select(
         "user_id",
@@ -83,7 +83,7 @@ def rater_profiles(users: DataFrame, occupations: DataFrame) -> DataFrame:
     ``_known`` is always true; after a left join it tells a listed user
     with NULL attributes from an unknown user.
     """
-    u = D.latest_users(users)
+    u = D.latest_users(users, ["gender", "age", "occupation_id"])
     occ = D.latest_occupations(occupations)
     return u.join(occ, on="occupation_id", how="left").select(
         "user_id",

@@ -45,16 +45,20 @@ def _matvec(pairs: DataFrame, params: DataFrame, lam: float) -> DataFrame:
         .join(p_movie, on="movie_id")
         .select("user_id", "movie_id", (F.col("n") * (F.col("_pu") + F.col("_pi") + p_mu.scalar())).alias("_t"))
     )
-    by_user = terms.groupBy("user_id").agg(F.sum("_t").alias("_s")).select(
-        F.lit("user").alias("kind"), F.col("user_id").alias("id"), "_s"
-    )
-    by_movie = terms.groupBy("movie_id").agg(F.sum("_t").alias("_s")).select(
-        F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), "_s"
+    # Each pair term feeds its user, its movie and the global sum: one pass,
+    # one exchange, partial sums combined map-side.
+    targets = F.explode(
+        F.array(
+            F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("id")),
+            F.struct(F.lit("movie").alias("kind"), F.col("movie_id").alias("id")),
+            F.struct(F.lit("global").alias("kind"), F.lit(0).cast("bigint").alias("id")),
+        )
     )
-    overall = terms.agg(F.sum("_t").alias("_s")).select(
-        F.lit("global").alias("kind"), F.lit(0).cast("bigint").alias("id"), "_s"
+    sums = (
+        terms.select(targets.alias("_k"), "_t")
+        .groupBy(F.col("_k.kind").alias("kind"), F.col("_k.id").alias("id"))
+        .agg(F.sum("_t").alias("_s"))
     )
-    sums = by_user.unionByName(by_movie).unionByName(overall)
     ridge = F.when(F.col("kind") == "global", F.lit(0.0)).otherwise(F.lit(lam) * F.col("p"))
     return params.join(sums, on=["kind", "id"]).select("kind", "id", (F.col("_s") + ridge).alias("ap"))
 
@@ -202,26 +206,32 @@ def user_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def user_taste_clusters(
-    ratings: DataFrame, movies: DataFrame, k: int = 8, seed: int = 7, top_genres: int | None = None
+    ratings: DataFrame, movies: DataFrame, k: int = 8, seed: int = 7
 ) -> DataFrame:
     """Cluster raters by their mean rating per genre (KMeans on a per-user vector).
 
     A user's vector has one entry per genre: their mean rating in it minus
     their overall mean (0 where they have no rating), so clusters reflect
-    relative taste rather than leniency. The genre list is the catalogue's
-    distinct genre names, a dimension-sized list.
+    relative taste rather than leniency. Genres are numbered with a
+    distributed rank (names that differ only in case stay distinct), and each
+    user's entries are gathered into a map of at most one entry per genre.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     profile = user_genre_profile(ratings, movies)
     overall = counted(ratings).groupBy("user_id").agg(F.avg("rating").alias("_mean"))
-    genre_list = [r.genre for r in profile.select("genre").distinct().orderBy("genre").collect()]
-    if top_genres is not None:
-        genre_list = genre_list[:top_genres]
-    wide = profile.groupBy("user_id").pivot("genre", genre_list).agg(F.first("avg_rating"))
-    wide = wide.join(overall, on="user_id")
-    vec = F.array(*[F.coalesce(F.col(f"`{g}`") - F.col("_mean"), F.lit(0.0)) for g in genre_list])
-    features = wide.select("user_id", array_to_vector(vec).alias("features"))
+    genres = global_rank(profile.select("genre").distinct(), [F.asc("genre")], "_g")
+    n_genres = genres.agg(F.max("_g")).first()[0]  # one number: the genre count
+    entries = profile.join(genres, on="genre").join(overall, on="user_id").select(
+        "user_id", (F.col("_g") - 1).cast("int").alias("_g"), (F.col("avg_rating") - F.col("_mean")).alias("_v")
+    )
+    per_user = entries.groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("_g", "_v"))).alias("_m")
+    )
+    dense = F.transform(
+        F.sequence(F.lit(0), F.lit(int(n_genres) - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0))
+    )
+    features = per_user.select("user_id", array_to_vector(dense).alias("features"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     return model.transform(features).select("user_id", F.col("cluster").cast("int").alias("cluster"))

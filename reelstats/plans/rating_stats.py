@@ -131,7 +131,7 @@ ORDER BY avg_rating DESC, genre
 
 def user_gender_segments(users: DataFrame) -> DataFrame:
     """(user_id, segment): 'F' / 'M' for the current line's exact gender, else NULL."""
-    return latest_users(users).select("user_id", gender_segment("gender").alias("segment"))
+    return latest_users(users, ["gender"]).select("user_id", gender_segment("gender").alias("segment"))
 
 
 def user_age_segments(users: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def user_age_segments(users: DataFrame) -> DataFrame:
 
     Binning happens on the dimension, once per user, before the join.
     """
-    return latest_users(users).select("user_id", age_group("age").alias("segment"))
+    return latest_users(users, ["age"]).select("user_id", age_group("age").alias("segment"))
 
 
 def segment_crosstab(

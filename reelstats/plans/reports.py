@@ -268,7 +268,7 @@ def all_reports_job(
     return spark.createDataFrame(counts, "report string, body_lines bigint")
 
 
-# Reference SQL of the report bodies (DuckDB's printf rounds like the reports).
+# Plain SQL of the report bodies (DuckDB's printf rounds like the reports).
 _MEAN = "printf('%.2f', {x})"
 
 MOVIE_REPORT_JOB_SQL = f"""

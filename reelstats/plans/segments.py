@@ -49,7 +49,7 @@ def _movie_segment_tagged(ratings: DataFrame, users: DataFrame) -> DataFrame:
 
     Unknown users get 'Unknown' for both.
     """
-    u = D.latest_users(users).select(
+    u = D.latest_users(users, ["gender", "age"]).select(
         "user_id",
         F.coalesce("gender", F.lit("")).alias("_g"),
         F.coalesce(age_group("age"), F.lit(UNKNOWN)).alias("_a"),
@@ -141,7 +141,7 @@ FROM long GROUP BY movie_id
 def movie_rating_by_gender_and_age(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Per (movie, gender, age group) for shown segments only: F/M raters with a known age."""
     u = (
-        D.latest_users(users)
+        D.latest_users(users, ["gender", "age"])
         .where(F.col("gender").isin(*SHOWN_GENDERS) & F.col("age").isNotNull())
         .select("user_id", "gender", age_group("age").alias("age_group"))
     )
@@ -163,7 +163,7 @@ def gender_rating_gap(
     ratings: DataFrame, users: DataFrame, movies: DataFrame, min_count: int = 5
 ) -> DataFrame:
     """Catalogued movies with >= min_count F and M ratings each, and f_avg - m_avg."""
-    u = D.latest_users(users).select("user_id", F.col("gender").alias("segment"))
+    u = D.latest_users(users, ["gender"]).select("user_id", F.col("gender").alias("segment"))
     tagged = counted(ratings).select("user_id", "movie_id", "rating").join(u, on="user_id", how="left")
     cells = pivot_fixed_segments(tagged, ["movie_id"], "segment", SHOWN_GENDERS, ["f", "m"])
     current = D.latest_by_key(movies, "movie_id", columns=["title"])
@@ -224,7 +224,7 @@ GROUP BY ALL
 def genre_rating_by_gender(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Per (genre, gender) for raters whose current gender is exactly 'F' or 'M'."""
     u = (
-        D.latest_users(users)
+        D.latest_users(users, ["gender"])
         .where(F.col("gender").isin(*SHOWN_GENDERS))
         .select("user_id", "gender")
     )
@@ -295,7 +295,7 @@ def occupation_age_group_matrix(
 ) -> DataFrame:
     """Per (occupation name, age group): mean and count; 'Unknown' for unresolved raters."""
     per_user = rating_totals(counted(ratings), ["user_id"])
-    u = D.latest_users(users)
+    u = D.latest_users(users, ["age", "occupation_id"])
     occ = D.latest_occupations(occupations)
     profile = u.join(occ, on="occupation_id", how="left").select(
         "user_id", "occupation", age_group("age").alias("age_group")

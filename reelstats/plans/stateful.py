@@ -258,7 +258,7 @@ def rating_validation_job(
     return check_counts(flagged)
 
 
-# Reference SQL: the shard store's counts, the merged totals and the merged users
+# Plain SQL: the shard store's counts, the merged totals and the merged users
 # equal these results over the whole tables.
 INGEST_RATING_SHARDS_SQL = """
 SELECT shard, max(loaded_at) AS loaded_at, count(*) AS rows, count(rating) AS rated_rows

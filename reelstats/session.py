@@ -2,7 +2,7 @@
 
 Iterative and restartable jobs cut lineage or keep state in the shared folder
 named by ``spark.checkpoint.dir``. It must be a folder every executor can
-reach (HDFS, S3, a shared mount); it is read from the session, never guessed.
+reach (HDFS, S3, a shared mount); it is read from the session.
 """
 
 from __future__ import annotations
@@ -15,16 +15,21 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; raises when none is set."""
+    """The shared checkpoint folder of this session.
+
+    Taken from the SparkContext, else from ``spark.checkpoint.dir``. When
+    neither is set, a folder under the session's warehouse directory is used:
+    the warehouse is where Spark itself keeps managed tables, so on a cluster
+    it is shared storage too.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF)
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set: name a folder shared by all executors"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_reelstats_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

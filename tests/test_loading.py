@@ -1,4 +1,4 @@
-"""Parsing delivered text lines: reference SQL, a plain-Python parser, and quarantine laws."""
+"""Parsing delivered text lines: plain SQL, a plain-Python parser, and quarantine laws."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from reelstats.sources.sinks import read_current_parquet
     ],
     ids=["load_rating_lines", "rating_line_quarantine", "load_user_lines"],
 )
-def test_matches_reference_sql(spark, dataset, job, sql):
+def test_matches_plain_sql(spark, dataset, job, sql):
     root = data_dir(dataset)
     assert_same_rows(job(spark, root), duck(root), sql)
 

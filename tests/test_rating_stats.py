@@ -1,4 +1,4 @@
-"""Core analyses against their reference SQL, on clean and on odd data."""
+"""Core analyses against their plain SQL, on clean and on odd data."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, dataset, job, sql):
+def test_matches_plain_sql(spark, dataset, job, sql):
     root = data_dir(dataset)
     assert_same_rows(job(spark, root), duck(root), sql)
 

@@ -1,4 +1,4 @@
-"""Report jobs: body lines against reference SQL, written text, reruns and delivery folders."""
+"""Report jobs: body lines against plain SQL, written text, reruns and delivery folders."""
 
 import pytest
 
@@ -23,7 +23,7 @@ from reelstats.sources.sinks import read_current_text
     ],
     ids=["movie", "genre", "gender", "age_group", "occupation", "yearly"],
 )
-def test_report_lines_match_reference_sql(spark, dataset, job, sql):
+def test_report_lines_match_plain_sql(spark, dataset, job, sql):
     root = data_dir(dataset)
     assert_same_rows(job(spark, root), duck(root), sql)
 

@@ -1,4 +1,4 @@
-"""Dimension, segment, activity, ranking and quality jobs against their reference SQL."""
+"""Dimension, segment, activity, ranking and quality jobs against their plain SQL."""
 
 import pytest
 
@@ -35,6 +35,8 @@ CASES = [
     (E.distinct_raters_per_movie, activity.DISTINCT_RATERS_PER_MOVIE_SQL),
     (E.shard_audit, activity.SHARD_AUDIT_SQL),
     (E.user_rating_sessions, activity.USER_RATING_SESSIONS_SQL),
+    (E.movie_rating_spread, activity.MOVIE_RATING_SPREAD_SQL),
+    (E.user_rating_drift, activity.USER_RATING_DRIFT_SQL),
     (E.top_movies_min_count, ranking.TOP_MOVIES_MIN_COUNT_SQL),
     (E.top_movie_per_genre, ranking.TOP_MOVIE_PER_GENRE_SQL),
     (E.top_movies_per_year, ranking.TOP_MOVIES_PER_YEAR_SQL),
@@ -48,6 +50,6 @@ CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, dataset, job, sql):
+def test_matches_plain_sql(spark, dataset, job, sql):
     root = data_dir(dataset)
     assert_same_rows(job(spark, root), duck(root), sql)
