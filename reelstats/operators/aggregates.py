@@ -86,19 +86,29 @@ def pivot_fixed_segments(
     return grouped.select(*keys, *cells)
 
 
-def collect_segment_map(df: DataFrame, keys: Sequence[str], segment: str, name: str) -> DataFrame:
-    """Gather a key's segments into one map segment -> (avg_rating, rating_count).
+def collect_segment_map(segment: str | Column, where: Column | None = None) -> Column:
+    """Aggregate expression: map segment -> (avg_rating, rating_count) over the group's rows.
 
-    Input holds one row per (key, segment) with ``avg_rating`` and
-    ``rating_count``; the number of segments per key is small and fixed by the
-    segment definition, so the map stays bounded.
+    Rows carry one (segment, avg_rating, rating_count) each; ``where`` keeps
+    only some of them (``collect_list`` skips the NULLs it leaves). Entries
+    are sorted by segment; the number of segments per group is small and
+    fixed by the segment definition, so the map stays bounded.
     """
+    seg = F.col(segment) if isinstance(segment, str) else segment
     entry = F.struct(
-        F.col(segment).alias("key"),
-        F.struct(
-            F.col("avg_rating").alias("avg_rating"), F.col("rating_count").alias("rating_count")
-        ).alias("value"),
-    )
-    return df.groupBy(*keys).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(entry))).alias(name)
+        seg.alias("key"),
+        F.struct(F.col("avg_rating").alias("avg_rating"), F.col("rating_count").alias("rating_count")).alias("value"),
     )
+    picked = entry if where is None else F.when(where, entry)
+    return F.map_from_entries(F.array_sort(F.collect_list(picked)))
+
+
+def mean_count_by_segment(df: DataFrame, key: str, segment: str | Column) -> DataFrame:
+    """``avg_rating`` and ``rating_count`` per (key, segment), hidden segments included."""
+    seg = F.col(segment) if isinstance(segment, str) else segment
+    return mean_count_by_key(df.withColumn("segment", seg), [key, "segment"])
+
+
+def filter_min_count(stats: DataFrame, min_count: int, count_col: str = "rating_count") -> DataFrame:
+    """HAVING: keep groups with at least ``min_count`` ratings (inclusive)."""
+    return stats.where(F.col(count_col) >= min_count)

@@ -64,12 +64,17 @@ def latest_movies(movies: DataFrame) -> DataFrame:
     )
 
 
+def explode_genres(df: DataFrame, genres: str = "genres") -> DataFrame:
+    """One row per element of the split genre string, with its 1-based position."""
+    keep = [c for c in df.columns if c != genres]
+    return df.select(*keep, F.posexplode(split_genres(genres)).alias("genre_pos", "genre")).select(
+        *keep, (F.col("genre_pos") + 1).cast("int").alias("genre_pos"), "genre"
+    )
+
+
 def movie_genres(movies: DataFrame) -> DataFrame:
     """(movie_id, genre_pos, genre): one row per element of the current genre list."""
-    current = latest_by_key(movies, "movie_id", columns=["genres"])
-    return current.select(
-        "movie_id", F.posexplode(split_genres("genres")).alias("genre_pos", "genre")
-    ).select("movie_id", (F.col("genre_pos") + 1).cast("int").alias("genre_pos"), "genre")
+    return explode_genres(latest_by_key(movies, "movie_id", columns=["genres"]))
 
 
 USER_COLUMNS = ["gender", "age", "occupation_id", "zip_code", "line_no"]

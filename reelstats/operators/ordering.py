@@ -68,3 +68,17 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     return ranked.withColumn(rank_col, F.col("_offset") + F.col("_local") + 1).drop(
         "_mid", "_part", "_local", "_offset"
     )
+
+
+def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Global ascending sort on the key columns (a range shuffle, then local sorts)."""
+    return df.orderBy(*[F.asc(k) for k in keys])
+
+
+def first_or_notice(lines: DataFrame, notice: str, column: str = "line") -> DataFrame:
+    """Exactly one row: the first value of ``column``, or ``notice`` when there is none.
+
+    A global aggregate always yields one row, so an empty input still gives
+    the notice without a separate emptiness check.
+    """
+    return lines.agg(F.coalesce(F.first(column), F.lit(notice)).alias(column))

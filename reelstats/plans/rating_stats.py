@@ -26,12 +26,19 @@ from reelstats.functions import (
 )
 from reelstats.operators.aggregates import (
     counted,
+    filter_min_count,
     merge_totals,
     pivot_fixed_segments,
     rating_totals,
     with_mean,
 )
-from reelstats.operators.dimensions import latest_users, movie_genres, user_occupation
+from reelstats.operators.dimensions import (
+    latest_users,
+    lookup_with_default,
+    movie_genres,
+    user_occupation,
+)
+from reelstats.operators.ordering import sort_by_key, sort_by_mean_desc
 from reelstats.plans.common_sql import (
     LATEST_MOVIES_CTE,
     LATEST_OCCUPATIONS_CTE,
@@ -76,7 +83,7 @@ def top_rated_movie(ratings: DataFrame, movies: DataFrame, min_count: int = 5) -
     Ties go to the lower movie_id, then to the later catalogue line. Zero rows
     when nothing qualifies. Planned as a bounded top-1 per task, no global sort.
     """
-    stats = with_mean(movie_totals(ratings)).where(F.col("rating_count") >= min_count)
+    stats = filter_min_count(with_mean(movie_totals(ratings)), min_count)
     rows = movies.select("movie_id", "title", "line_no").join(stats, on="movie_id")
     return (
         rows.orderBy(F.desc("avg_rating"), F.asc("movie_id"), F.desc("line_no"))
@@ -111,11 +118,8 @@ def genre_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Mean (over ratings, not movie means) and count per genre, best first."""
-    return (
-        with_mean(genre_totals(ratings, movies))
-        .select("genre", "avg_rating", "rating_count")
-        .orderBy(F.desc("avg_rating"), F.asc("genre"))
-    )
+    stats = with_mean(genre_totals(ratings, movies)).select("genre", "avg_rating", "rating_count")
+    return sort_by_mean_desc(stats, "genre")
 
 
 GENRE_RATING_STATS_SQL = with_ctes(LATEST_MOVIES_CTE, MOVIE_GENRES_CTE) + """
@@ -236,9 +240,7 @@ def occupation_totals(
     keys = list(keys or [])
     per_user = rating_totals(counted(ratings), ["user_id", *keys])
     occ = user_occupation(users, occupations)
-    resolved = per_user.join(occ, on="user_id", how="left").withColumn(
-        "occupation", F.coalesce("occupation", F.lit(UNKNOWN))
-    )
+    resolved = lookup_with_default(per_user, occ, "user_id", ["occupation"], UNKNOWN)
     return merge_totals(resolved, ["occupation", *keys])
 
 
@@ -246,11 +248,8 @@ def occupation_rating_stats(
     ratings: DataFrame, users: DataFrame, occupations: DataFrame
 ) -> DataFrame:
     """Mean and count per occupation name of the rater, best first."""
-    return (
-        with_mean(occupation_totals(ratings, users, occupations))
-        .select("occupation", "avg_rating", "rating_count")
-        .orderBy(F.desc("avg_rating"), F.asc("occupation"))
-    )
+    stats = with_mean(occupation_totals(ratings, users, occupations))
+    return sort_by_mean_desc(stats.select("occupation", "avg_rating", "rating_count"), "occupation")
 
 
 OCCUPATION_RATING_STATS_SQL = with_ctes(
@@ -276,7 +275,7 @@ def yearly_totals(ratings: DataFrame) -> DataFrame:
 
 def yearly_rating_stats(ratings: DataFrame) -> DataFrame:
     """Mean and count per UTC calendar year of the rating time, oldest first."""
-    return yearly_totals(ratings).orderBy("year")
+    return sort_by_key(yearly_totals(ratings), "year")
 
 
 YEARLY_RATING_STATS_SQL = f"""

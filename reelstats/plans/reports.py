@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions import AGE_LABELS, AGE_PREFIXES, format_cell, format_mean, render_line
-from reelstats.operators.ordering import global_rank
+from reelstats.operators.aggregates import filter_min_count
+from reelstats.operators.ordering import first_or_notice, global_rank
 from reelstats.plans import rating_stats as R
 from reelstats.sources.sinks import current_version, publish_text
 
@@ -58,7 +59,7 @@ def movie_report_lines(
         ),
     ).select(F.lit("movies").alias("section"), "rank", "line")
     top = (
-        rows.where(F.col("rating_count") >= min_count)
+        filter_min_count(rows, min_count)
         .orderBy(F.desc("avg_rating"), F.asc("movie_id"), F.desc("line_no"))
         .limit(1)
         .select(
@@ -72,7 +73,7 @@ def movie_report_lines(
         )
     )
     # A global aggregate always yields one row: the winner, or the notice.
-    best = top.agg(F.coalesce(F.first("line"), F.lit(notice)).alias("line")).select(
+    best = first_or_notice(top, notice).select(
         F.lit("best").alias("section"), F.lit(1).alias("rank"), "line"
     )
     return listing.unionByName(best)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelstats.functions import SHOWN_GENDERS, UNKNOWN, age_group, utc_year
 from reelstats.operators import dimensions as D
 from reelstats.operators.aggregates import (
+    collect_segment_map,
     counted,
     merge_totals,
     pivot_fixed_segments,
@@ -112,19 +113,10 @@ MOVIE_SEGMENT_LONG_SQL = _SEGMENT_TAGGED_SQL + "SELECT * FROM long"
 def movie_segment_map(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Per movie: a map of gender segment -> (mean, count) and one of age group -> (mean, count)."""
     long = movie_segment_long(ratings, users)
-    entry = F.struct(
-        F.col("segment").alias("key"),
-        F.struct("avg_rating", "rating_count").alias("value"),
-    )
-
-    def cells(kind: str):
-        # collect_list skips the NULLs of the other kind; a movie has a
-        # handful of segments, so each map is small.
-        picked = F.collect_list(F.when(F.col("segment_kind") == kind, entry))
-        return F.map_from_entries(F.array_sort(picked))
-
+    kind = F.col("segment_kind")
     return long.groupBy("movie_id").agg(
-        cells("gender").alias("gender_cells"), cells("age_group").alias("age_cells")
+        collect_segment_map("segment", kind == "gender").alias("gender_cells"),
+        collect_segment_map("segment", kind == "age_group").alias("age_cells"),
     )
 
 

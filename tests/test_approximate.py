@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from conftest import data_dir, duck
+from support import data_dir, duck
 from reelstats import entrypoints as E
 from reelstats.plans.common_sql import LATEST_MOVIES_CTE, MOVIE_GENRES_CTE, with_ctes
 

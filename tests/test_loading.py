@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck
+from support import assert_same_rows, data_dir, duck
 from reelstats import entrypoints as E
 from reelstats.plans import loading
 from reelstats.sources import raw_lines as RL

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from reelstats import entrypoints as E
 from reelstats.plans import models as M
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from support import assert_same_rows, data_dir, duck
 from reelstats import entrypoints as E
 from reelstats.functions import format_mean
 from reelstats.plans import reports as REP

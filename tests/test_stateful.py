@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck
+from support import assert_same_rows, data_dir, duck
 from reelstats import entrypoints as E
 from reelstats.plans import quality, stateful
 from reelstats.sources.sinks import read_current_parquet
