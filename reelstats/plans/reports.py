@@ -17,6 +17,7 @@ from reelstats.functions import AGE_LABELS, AGE_PREFIXES, format_cell, format_me
 from reelstats.operators.aggregates import filter_min_count
 from reelstats.operators.ordering import first_or_notice, global_rank
 from reelstats.plans import rating_stats as R
+from reelstats.session import materialize
 from reelstats.sources.sinks import current_version, publish_text
 
 REPORTS = ["movie", "genre", "gender", "age_group", "occupation", "yearly"]
@@ -234,8 +235,14 @@ def report_job(
     min_count: int = 5,
     notice: str = NO_BEST_MOVIE,
 ) -> DataFrame:
-    """Compute one report, write it under ``dest``, and return its body lines."""
-    body = report_body(report, ratings, movies, users, occupations, min_count, notice)
+    """Compute one report, write it under ``dest``, and return its body lines.
+
+    The body is computed once and kept in the shared checkpoint folder, so
+    the text written and the lines returned are the same rows.
+    """
+    body = materialize(
+        report_body(report, ratings, movies, users, occupations, min_count, notice), f"{report}-report-body"
+    )
     write_report(body, report, dest, min_count)
     return body
 
