@@ -21,8 +21,10 @@ Sinks:
 
 from __future__ import annotations
 
+import sys
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +34,10 @@ from reelstats.operators.dimensions import latest_movies, movie_genres
 from reelstats.plans.dimensions import enrich_ratings, rater_profiles
 from reelstats.sources.sinks import list_children, path_exists
 
+# Functions of this module run on executors; ship them by value so the
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts", "shard", "loaded_at"]
 _VERSION = "v="
 
@@ -242,3 +248,100 @@ def run_append(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+# ---------------------------------------------------------------- windows emitted once
+
+_WINDOW_OUTPUT = "window_start_s long, kind string, rating_count long, rating_sum double, late_rows long"
+_WINDOW_STATE = "rating_count long, rating_sum double, late_rows long, emitted boolean"
+
+
+def _daily_window_state(lateness_days: int):
+    def step(key, batches, state):
+        import pandas as pd
+
+        if key[0] is None or pd.isna(key[0]):
+            return  # rows without a time belong to no window
+        start = int(key[0])
+        deadline = start + DAY + lateness_days * DAY
+        if state.hasTimedOut:
+            count, total, late, _ = state.get
+            yield pd.DataFrame(
+                {"window_start_s": [start], "kind": ["window"], "rating_count": [count],
+                 "rating_sum": [total], "late_rows": [late]}
+            )
+            # Keep a marker so rows arriving later are recorded as late.
+            state.update((count, total, late, True))
+            return
+        count, total, late, emitted = state.get if state.exists else (0, 0.0, 0, False)
+        new_late = 0
+        seen = 0
+        for pdf in batches:
+            pdf = pdf[pdf["rating"].notna()]
+            seen += len(pdf)
+            on_time = pdf["arrived"].to_numpy() < deadline
+            count += int(on_time.sum())
+            total += float(pdf["rating"].to_numpy()[on_time].sum())
+            new_late += int((~on_time).sum())
+        if seen == 0 and not state.exists:
+            return  # only rows without a score: no window
+        if emitted:
+            if new_late:
+                yield pd.DataFrame(
+                    {"window_start_s": [start], "kind": ["late"], "rating_count": [0],
+                     "rating_sum": [0.0], "late_rows": [new_late]}
+                )
+            state.update((count, total, late, True))
+            return
+        late += new_late
+        if deadline * 1000 <= state.getCurrentWatermarkMs():
+            # Arrivals are already past the deadline: the window is final now.
+            yield pd.DataFrame(
+                {"window_start_s": [start], "kind": ["window"], "rating_count": [count],
+                 "rating_sum": [total], "late_rows": [late]}
+            )
+            state.update((count, total, late, True))
+            return
+        state.update((count, total, late, False))
+        state.setTimeoutTimestamp(deadline * 1000)
+
+    return step
+
+
+def daily_window_emissions(stream: DataFrame, lateness_days: int = 35) -> DataFrame:
+    """Each UTC day window emitted once, when arrivals pass its end + lateness.
+
+    The watermark follows ``loaded_at`` (arrival). A window's state collects
+    on-time and late rows; when the watermark passes the window's deadline
+    the window row (kind 'window') is emitted and never again. Rows for it
+    arriving afterwards are late by definition and are emitted as 'late'
+    records rather than dropped. State is one small row per window.
+    """
+    # No row filter before the state step: a filter would be pushed below the
+    # watermark and hide rows (such as end-of-input markers) from it.
+    rows = (
+        stream.withWatermark("loaded_at", "0 seconds")
+        .select(
+            (F.floor(F.col("ts") / DAY) * DAY).alias("window_start_s"),
+            "rating",
+            F.unix_seconds("loaded_at").alias("arrived"),
+            "loaded_at",
+        )
+    )
+    return rows.groupBy("window_start_s").applyInPandasWithState(
+        _daily_window_state(lateness_days),
+        _WINDOW_OUTPUT,
+        _WINDOW_STATE,
+        "append",
+        "EventTimeTimeout",
+    )
+
+
+def daily_windows_from_emissions(emitted: DataFrame) -> DataFrame:
+    """Final rows: each emitted window with the late records that followed it."""
+    totals = emitted.groupBy("window_start_s").agg(
+        F.sum(F.when(F.col("kind") == "window", F.col("rating_count"))).alias("rating_count"),
+        F.sum(F.when(F.col("kind") == "window", F.col("rating_sum"))).alias("rating_sum"),
+        F.sum("late_rows").alias("late_rows"),
+    )
+    return daily_windows_result(totals)
