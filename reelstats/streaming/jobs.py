@@ -345,3 +345,101 @@ def daily_windows_from_emissions(emitted: DataFrame) -> DataFrame:
         F.sum("late_rows").alias("late_rows"),
     )
     return daily_windows_result(totals)
+
+
+_TRENDING_OUTPUT = "window_start_s long, rank int, movie_id long, rating_count long"
+_TRENDING_STATE = "movie_ids array<long>, counts array<long>"
+
+
+def _weekly_trending_state(k: int, lateness_days: int, window_days: int):
+    def step(key, batches, state):
+        import numpy as np
+        import pandas as pd
+
+        if key[0] is None or pd.isna(key[0]):
+            return
+        start = int(key[0])
+        deadline = start + (window_days + lateness_days) * DAY
+        if state.exists:
+            ids, counts = state.get
+            tally = dict(zip(ids, counts))
+        else:
+            tally = {}
+        if state.hasTimedOut:
+            state.remove()
+            yield _ranked(start, tally, k)
+            return
+        for pdf in batches:
+            pdf = pdf[pdf["rating"].notna() & (pdf["arrived"] < deadline)]
+            if len(pdf):
+                movies, n = np.unique(pdf["movie_id"].to_numpy(), return_counts=True)
+                for m, c in zip(movies.tolist(), n.tolist()):
+                    tally[m] = tally.get(m, 0) + c
+        if not tally:
+            return  # nothing counts in this window (yet)
+        if deadline * 1000 <= state.getCurrentWatermarkMs():
+            if state.exists:
+                state.remove()
+            yield _ranked(start, tally, k)
+            return
+        state.update((list(tally.keys()), list(tally.values())))
+        state.setTimeoutTimestamp(deadline * 1000)
+
+    return step
+
+
+def _ranked(start: int, tally: dict, k: int):
+    import pandas as pd
+
+    best = sorted(tally.items(), key=lambda mc: (-mc[1], mc[0]))[:k]
+    return pd.DataFrame(
+        {
+            "window_start_s": [start] * len(best),
+            "rank": list(range(1, len(best) + 1)),
+            "movie_id": [m for m, _ in best],
+            "rating_count": [c for _, c in best],
+        }
+    )
+
+
+def weekly_trending_emissions(
+    stream: DataFrame, k: int = 10, lateness_days: int = 35, window_days: int = 7
+) -> DataFrame:
+    """Top k movies of each 7-day window (sliding by a day), emitted once per window.
+
+    A rating is routed to the windows starting on its UTC day and the six
+    days before; each window's state keeps a count per movie of rows that
+    arrived before the window end + lateness. When the arrival watermark
+    passes that deadline, the window's top k is emitted and its state is
+    dropped; nothing arriving later can count in it. State per window is one
+    count per movie rated in it.
+    """
+    rows = stream.withWatermark("loaded_at", "0 seconds").select(
+        "movie_id",
+        "rating",
+        "loaded_at",
+        F.unix_seconds("loaded_at").alias("arrived"),
+        F.explode_outer(
+            F.sequence(
+                F.floor(F.col("ts") / DAY) * DAY - (window_days - 1) * DAY,
+                F.floor(F.col("ts") / DAY) * DAY,
+                F.lit(DAY).cast("bigint"),
+            )
+        ).alias("window_start_s"),
+    )
+    return rows.groupBy("window_start_s").applyInPandasWithState(
+        _weekly_trending_state(k, lateness_days, window_days),
+        _TRENDING_OUTPUT,
+        _TRENDING_STATE,
+        "append",
+        "EventTimeTimeout",
+    )
+
+
+def trending_from_emissions(emitted: DataFrame) -> DataFrame:
+    return emitted.select(
+        F.timestamp_seconds("window_start_s").alias("window_start"),
+        F.col("rank").cast("int").alias("rank"),
+        "movie_id",
+        "rating_count",
+    )
