@@ -83,3 +83,18 @@ def test_drop_reports_strict_mode_fails(spark):
 def test_drop_reports_cover_all_six(spark):
     out = E.drop_reports_job(spark, data_dir("sf0.01"))
     assert {r.report for r in out.select("report").distinct().collect()} == set(REP.REPORTS)
+
+
+def test_all_reports_completes_a_report_stopped_mid_write(spark, scratch_dir):
+    import os
+
+    root = data_dir("sf0.001")
+    # A version folder without its success marker, as a stopped write leaves it.
+    stopped = f"{scratch_dir}/genre/v-0000000000000-stopped"
+    os.makedirs(stopped)
+    with open(f"{stopped}/part-00000.txt", "w") as f:
+        f.write("half a report\n")
+    out = {r.report: r.body_lines for r in E.all_reports_job(spark, root, scratch_dir).collect()}
+    assert out["genre"] == E.genre_report_job(spark, root).count()
+    lines = [r.value for r in read_current_text(spark, f"{scratch_dir}/genre").collect()]
+    assert "half a report" not in lines and lines[0] == REP.HEADERS["genre"]
