@@ -6,8 +6,9 @@
   per-partition group limit before the shuffle, so only k rows per group and
   partition cross the network.
 * ``global_rank`` numbers a whole DataFrame 1..N in a total order with a range
-  shuffle: each partition is numbered locally and shifted by the row counts of
-  the partitions before it (a table with one row per partition).
+  shuffle: the sorted rows are written once, numbered within their partition,
+  and shifted by the row counts of the partitions before it (a table with one
+  row per partition).
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.session import materialize
+
 # monotonically_increasing_id puts the partition index in the upper 31 bits
 # and the record number within the partition in the lower 33 bits.
 _ROW_BITS = 33
@@ -46,27 +49,28 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     """Add 1-based positions in a total order, distributed.
 
     ``order`` must be a total order (end with a unique key) so the numbering
-    is deterministic.
+    is deterministic. The sorted rows are written once with their partition
+    and place in it; offsets and ranks both come from what was written, so
+    they agree however a later read is split.
     """
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", _ROW_BITS)).withColumn(
-        "_local", F.col("_mid") - F.shiftleft(F.col("_part"), _ROW_BITS)
+    placed = materialize(
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_mid", _ROW_BITS))
+        .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), _ROW_BITS))
+        .drop("_mid"),
+        "ranked",
     )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: its offset is the number of rows in earlier ones.
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
-    ranked = tagged.join(F.broadcast(offsets), on="_part", how="inner")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    ranked = placed.join(F.broadcast(offsets), on="_part", how="inner")
     return ranked.withColumn(rank_col, F.col("_offset") + F.col("_local") + 1).drop(
-        "_mid", "_part", "_local", "_offset"
+        "_part", "_local", "_offset"
     )
 
 
