@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import language, licences, mixing, quality, toxicity
+from reelstats.llm import (
+    bpe,
+    fingerprints,
+    language,
+    licences,
+    likelihood,
+    mixing,
+    near_duplicates,
+    quality,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,7 +37,8 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each document and whether the base rule and the learned rules keep it."""
-    judged = quality.judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    judged = quality.judge(documents, quality.train(documents, _table(spark, folder, "labels"))).drop("text")
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *[c for c in judged.columns if c not in first])
 
@@ -55,3 +68,38 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "held_out", F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), "n_tokens", "passages",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def rank_table(name: str = "byte_bpe_multi_50k.tiktoken", folder: str | None = None) -> bytes:
+    """A rank file of the folder, by default the one that TOKENIZER_DIR names, read on the driver."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each text's byte-pair tokens and of the text decoded from them."""
+    ranks = rank_table()
+    encoded = bpe.encode_documents(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    decoded = bpe.decode_documents(encoded.drop("text"), ranks)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of each text, learned from the documents outside fold 2 of 7."""
+    return likelihood.score_documents(_table(spark, folder, "documents"), fold(7) == 2, rank_table())
+
+
+def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each text and of an edited copy, and how alike they are."""
+    documents = _table(spark, folder, "documents")
+    return fingerprints.compare_edited(documents, fingerprints.rarity(documents))

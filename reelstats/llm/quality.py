@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelstats.llm import words as W
-from reelstats.session import materialize
 
 #: Characters that count as symbols.
 SYMBOLS = "#*$%&|<>"
@@ -26,7 +26,6 @@ MOST_LABELLED = 20_000
 LEAST_WORDS, MOST_REPEATED = 10, 20
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_exclaims", "n_lines", "n_distinct")
-STATS_SCHEMA = "doc_id long, " + ", ".join(f"{c} long" for c in _COUNTS)
 
 #: Shares that conditions may test, by name.
 FEATURES = {
@@ -93,13 +92,18 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out["n_repeat_words"][k] = repeated_words(words)
             out["n_lines"][k], out["n_dup_lines"][k] = _lines(data[offsets[k] : offsets[k + 1]])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()), *(pa.array(out[c]) for c in _COUNTS)], ["doc_id", *_COUNTS]
+            [*batch.columns, *(pa.array(out[c]) for c in _COUNTS)], [*batch.schema.names, *_COUNTS]
         )
 
 
 def measure(documents: DataFrame) -> DataFrame:
-    """Counts of each text (STATS_SCHEMA), one row per row; null texts count as empty."""
-    return documents.select("doc_id", "text").mapInArrow(_measure, STATS_SCHEMA)
+    """`documents` with counts of each text (_COUNTS) in place of any columns of these names.
+
+    Null texts count as empty.
+    """
+    kept = documents.drop(*_COUNTS)
+    added = StructType.fromDDL(", ".join(f"{c} long" for c in _COUNTS))
+    return kept.mapInArrow(_measure, StructType(kept.schema.fields + added.fields))
 
 
 @dataclass(frozen=True)
@@ -199,29 +203,28 @@ def verdict(rules: Sequence[Rule]) -> Column:
     return F.lit(True) if out is None else out.otherwise(True)
 
 
-def labelled_features(stats: DataFrame, labels: DataFrame, most: int = MOST_LABELLED):
-    """Feature table and bad-quality flags of at most `most` labelled documents."""
+def train(documents: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> list[Rule]:
+    """Rules learned from `labels` (doc_id, quality: 0 is bad) of at most `most` documents."""
     chosen = (
         labels.where("quality is not null and doc_id is not null")
         .groupBy("doc_id").agg(F.min("quality").alias("quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     )
     columns = [F.coalesce(F.expr(e), F.lit(0.0)).alias(k) for k, e in FEATURES.items()]
-    rows = stats.join(chosen, "doc_id").orderBy("doc_id", *_COUNTS).limit(2 * most)
-    rows = rows.select(*columns, "quality").toPandas()
-    return {k: rows[k].to_numpy(float) for k in FEATURES}, rows["quality"].to_numpy() == 0
+    rows = measure(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    rows = rows.orderBy("doc_id", *_COUNTS).limit(most).select(*columns, "quality").toPandas()
+    return learn_rules({k: rows[k].to_numpy(float) for k in FEATURES}, rows["quality"].to_numpy() == 0)
 
 
-def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Counts and verdict for each row of `documents` (doc_id, text).
+def judge(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """`documents` with the counts of each text (see `measure`), base_failed and kept.
 
     base_failed: fewer than LEAST_WORDS words, or over MOST_REPEATED percent of them in repeated
-    five-word windows; null and empty texts fail. kept: not base_failed and not rejected by the
-    rules learned from `labels` (doc_id, quality: 0 is bad). Without labels only the base decides.
+    five-word windows; null and empty texts fail. kept: not base_failed and rejected by no rule.
+    Without rules, as where nothing is labelled, only the base decides.
     """
-    stats = materialize(measure(documents), "text-stats")
-    rules = learn_rules(*labelled_features(stats, labels))
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")
     )
-    return stats.withColumn("base_failed", failed).withColumn("kept", ~failed & verdict(rules))
+    judged = measure(documents.drop("base_failed", "kept"))
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & verdict(rules))
