@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm import totals
@@ -25,6 +25,8 @@ from reelstats.llm import words as W
 WINDOW = 64
 #: A window is selected if it is the rarest in so many of its neighbourhoods.
 OFTEN = 16
+#: Texts under SHORT bytes have too few windows; theirs are of SMALL bytes, the best of every NEAR.
+SHORT, SMALL, NEAR = 512, 16, 4
 #: Steps of entropy that are told apart, from 0 to the 6 bits of 64 different bytes.
 STEPS = 1024
 #: Bits of a filter, bits set for a window, and windows in a full filter.
@@ -119,29 +121,38 @@ def _select(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> Iterato
         yield own
 
 
-def fingerprints(texts: list[str], ranks: np.ndarray) -> list[np.ndarray]:
-    """The chained filters of each text, one row of bytes per filter; none for an empty text.
+def _hash_windows(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        hashes = np.full(len(starts), np.uint64(size))
+        for k in range(size):
+            hashes += W._BYTE_VALUE[data[starts + k]] * _POWERS[k]
+        return W.mix(hashes)
 
-    A text shorter than a window is one feature as a whole.
-    """
+
+def _short_features(data: np.ndarray) -> np.ndarray:
+    """Hashes of the small windows with the most different bytes among their neighbours."""
+    size = min(SMALL, len(data))
+    windows = np.sort(np.lib.stride_tricks.sliding_window_view(data, size), axis=1)
+    repeated = (windows[:, 1:] == windows[:, :-1]).sum(axis=1)
+    keys = repeated << 16 | np.arange(len(windows))
+    near = np.lib.stride_tricks.sliding_window_view(keys, min(NEAR, len(keys)))
+    return _hash_windows(data, np.unique(near.min(axis=1)) & 0xFFFF, size)
+
+
+def fingerprints(texts: list[str], ranks: np.ndarray) -> list[np.ndarray]:
+    """The chained filters of each text, one row of bytes per filter; none for an empty text."""
     data, offsets = W.utf8(pa.array(texts, pa.large_string()))
     out = []
     for first, last in W.groups(offsets):
         part, at = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         chosen = list(_select(part, at, ranks))
-        starts = np.concatenate([np.zeros(0, np.int64), *chosen])
-        with np.errstate(over="ignore"):
-            hashes = np.zeros(len(starts), np.uint64)
-            for k in range(WINDOW):
-                hashes += W._BYTE_VALUE[part[starts + k]] * _POWERS[k]
-            hashes = W.mix(hashes)
+        hashes = _hash_windows(part, np.concatenate([np.zeros(0, np.int64), *chosen]), WINDOW)
         done = 0
         for k, own in enumerate(chosen):
             features = hashes[done : done + len(own)]
             done += len(own)
-            if not len(own) and at[k + 1] > at[k]:
-                whole = hashlib.blake2b(part[at[k] : at[k + 1]].tobytes(), digest_size=8).digest()
-                features = np.frombuffer(whole, np.uint64)
+            if 0 < at[k + 1] - at[k] < SHORT:
+                features = np.concatenate([_short_features(part[at[k] : at[k + 1]]), features])
             out.append(_filters(features))
     return out
 

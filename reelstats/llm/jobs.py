@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm import (
+    archives,
     bpe,
     fingerprints,
     language,
@@ -18,6 +19,7 @@ from reelstats.llm import (
     quality,
     toxicity,
 )
+from reelstats.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +105,11 @@ def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of each text and of an edited copy, and how alike they are."""
     documents = _table(spark, folder, "documents")
     return fingerprints.compare_edited(documents, fingerprints.rarity(documents))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """What the WARC archives of all pages hold, read back from them."""
+    target = scratch_path(spark, "archives")
+    index = archives.write_archives(_table(spark, folder, "pages"), target)
+    records = archives.read_records(index, target, with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

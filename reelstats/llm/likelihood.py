@@ -1,8 +1,9 @@
 """Language-model scores: the likelihood of a text over all ways to write it in subword pieces.
 
 The pieces are those of an existing byte-level vocabulary. How often each is used in the training
-texts gives its probability. A word's probability sums over every split into pieces; a forward
-recursion over its bytes does so in linear time, in logarithms. Words are independent, and an end
+texts' words gives its probability. A word's probability sums over every split into pieces; a forward
+recursion over its bytes does so in linear time, in logarithms. A word of the training texts is one
+more piece as a whole, weighted by how often it occurs there. Words are independent, and an end
 token closes each text, so a text's score is the sum over its words and its end.
 
 Scores are computed once per distinct word. The most frequent words travel to the texts; the rarer
@@ -67,14 +68,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_pieces(ranks: bytes, size: int):
+    """Uses of each piece in the distinct training words, as new words resemble the rare ones."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, counts = encoder_of(ranks), np.zeros(size + 1, np.int64)
         for word, times in _rows(batches):
             if word == END:
-                counts[size] += times
+                counts[size] += 1
             elif times:
                 for piece in encoder.encode_bytes(b" " + word):
-                    counts[piece] += times
+                    counts[piece] += 1
         yield totals.vector_rows(counts, totals.task_number())
 
     return run
@@ -110,20 +113,27 @@ def log_marginal(data: bytes, encoder: Encoder, scores: list[float]) -> float:
     return most + log(sum([exp(x - most) for x in arriving[-1]]))
 
 
-def _score_words(ranks: bytes, scores: np.ndarray):
-    """Both parts of a word's score: log10 of its count plus 1, and of its marginal probability."""
-    known = scores.tolist()
+def _score_words(ranks: bytes, scores: np.ndarray, n: int, distinct: int):
+    """Both parts of a word's score: log10 of its count plus 1, and of its marginal probability.
+
+    New words are as likely as distinct ones among all (the Witten-Bell estimate); that share of the
+    probability goes to words spelled in pieces, the rest to whole words.
+    """
+    known, spelled = scores.tolist(), distinct / max(1, n + distinct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(ranks)
         for batch in batches:
-            marginal = [
-                (known[-1] if word == END else log_marginal(b" " + word, encoder, known)) / log(10)
-                for word in batch.column("word").to_pylist()
-            ]
-            base = np.log10(batch.column("times").to_numpy() + 1.0)
+            words, times = batch.column("word").to_pylist(), batch.column("times").to_numpy()
+            marginal = np.array(
+                [known[-1] if word == END else log_marginal(b" " + word, encoder, known) for word in words]
+            )
+            if n:
+                with np.errstate(divide="ignore"):
+                    marginal = np.logaddexp(np.log(spelled) + marginal, np.log((1 - spelled) * times / n))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(base), pa.array(marginal, pa.float64())], ["word", "times", "base", "score"]
+                [*batch.columns, pa.array(np.log10(times + 1.0)), pa.array(marginal / log(10))],
+                ["word", "times", "base", "score"],
             )
 
     return run
@@ -177,8 +187,8 @@ def score_documents(documents: DataFrame, held_out: Column, ranks: bytes) -> Dat
 
     n_tokens: words and the end. n_known: those that occur in training texts. train_tokens: all
     tokens there. base_score: log10 probability under single word counts, with 1 added to each.
-    score: log10 of the marginal probability over all splits into the pieces of `ranks`, the content
-    of a rank file. A null or empty text is its end token alone.
+    score: log10 of the marginal probability over all splits into known words and the pieces of
+    `ranks`, the content of a rank file. A null or empty text is its end token alone.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out"))
     counted = documents.select("text", "held_out").mapInArrow(_count_words, _COUNTS)
@@ -188,7 +198,7 @@ def score_documents(documents: DataFrame, held_out: Column, ranks: bytes) -> Dat
     size = 1 + max(encoder_of(ranks).tokens)
     uses = totals.total(counted.mapInArrow(_count_pieces(ranks, size), totals.SCHEMA), size + 1) + SMOOTHING
     scores = np.log(uses / uses.sum())
-    words = materialize(counted.mapInArrow(_score_words(ranks, scores), _SCORES), "word-scores")
+    words = materialize(counted.mapInArrow(_score_words(ranks, scores, n, distinct), _SCORES), "word-scores")
 
     sent = words.orderBy(F.desc("times"), "word").limit(MOST_SENT).toPandas()
     places = {bytes(word): k for k, word in enumerate(sent["word"])}
