@@ -1,11 +1,12 @@
 """Byte-level byte-pair encoding by a finite-state transducer, and streaming decoding.
 
 Merging pairs by rank gives the only sequence of tokens in which every neighbouring pair, merged on
-its own, stays as it is. So the merges compile into a machine that reads bytes. Its states are sets
-of open ends: a place in the trie of token bytes, and the token before it. After each byte exactly
-one token can end there, which the transition names. States and transitions are built when first
-met. Once a single open end is left, all tokens up to there are certain and are emitted; no open end
-is longer than the longest token, so neither is what has to be held back.
+its own, stays as it is. So the merges compile into a machine whose states are the last token
+written. It looks ahead as far as a token goes on, at most the length of the longest one, and writes
+the longest token that stays as it is behind the last. Which one that is depends on the state and the
+longest token ahead alone; these transitions are made deterministic one by one, when first met. Now
+and then a token leads to a place where none can follow. It is taken back for the next shorter one,
+and the place is never tried again, so the work stays in proportion to the text.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ import codecs
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,9 @@ PATTERN = (
     r" ?\p{L}++|'(?:s|t|re|ve|m|ll|d)| ?\p{N}++| ?[^\p{White_Space}\p{L}\p{N}]++"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Transitions, and tokens of pieces of up to LONGEST characters, kept before starting anew.
-MOST_KEPT, LONGEST = 300_000, 48
-#: Bytes after which certain tokens are emitted, and token ids that the decoder reads at once.
+#: Transitions, and tokens of space-separated parts of up to LONGEST characters, that are kept.
+MOST_KEPT, LONGEST = 200_000, 48
+#: Token ids that the decoder reads at once.
 CHUNK = 1 << 16
 
 
@@ -49,41 +49,22 @@ class Encoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._child: dict[int, int] = {}  # (node, byte) to node; the root is 0
         self._token: list[int] = [-1]
-        self._inner: list[bool] = [True]  # whether longer tokens go on from here
         for token, rank in ranks.items():
             node = 0
             for byte in token:
-                self._inner[node] = True
-                key = node << 8 | byte
-                if key not in self._child:
-                    self._child[key] = len(self._token)
+                node = self._child.setdefault(node << 8 | byte, len(self._token))
+                if node == len(self._token):
                     self._token.append(-1)
-                    self._inner.append(False)
-                node = self._child[key]
             self._token[node] = rank
-        self._stable: dict[tuple[int, int], bool] = {}
         self._length = {rank: len(token) for token, rank in ranks.items()}
-        self._pieces: dict[str, tuple[int, ...]] = {}
-        self._spaced: dict[str, tuple[int, ...]] = {}
-        self._forget()
+        self._next: dict[tuple[int, int], int] = {}
+        self._parts: dict[str, bytes] = {}
 
     @property
     def trie(self) -> tuple[dict[int, int], list[int]]:
         """Next node by node << 8 | byte, from the root 0, and the token that ends at each node or -1."""
         return self._child, self._token
 
-    def _forget(self) -> None:
-        self._numbers: dict[tuple, int] = {}
-        self._states: list[tuple] = []
-        self._next: dict[int, tuple[int, int]] = {}
-        self._number(((-1, 0),))  # the start is state 0
-
-    def _number(self, state: tuple) -> int:
-        if state not in self._numbers:
-            self._numbers[state] = len(self._states)
-            self._states.append(state)
-        return self._numbers[state]
-
     def merge(self, data: bytes) -> list[int]:
         """Tokens of a few bytes, by merging the pair of lowest rank again and again."""
         parts = [data[k : k + 1] for k in range(len(data))]
@@ -96,93 +77,91 @@ class Encoder:
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
         return [self.ranks[part] for part in parts]
 
-    def stable(self, left: int, right: int) -> bool:
-        """Whether two neighbouring tokens stay as they are when their bytes are merged anew."""
-        key = (left, right)
-        if key not in self._stable:
-            if len(self._stable) >= 4 * MOST_KEPT:
-                self._stable.clear()
-            whole = self.tokens[right] if left < 0 else self.tokens[left] + self.tokens[right]
-            self._stable[key] = self.merge(whole) == ([right] if left < 0 else [left, right])
-        return self._stable[key]
-
-    def _step(self, state: int, byte: int) -> tuple[int, int]:
-        """The state after one more byte, and the token that ends with it."""
-        after, ending = [], -1
-        for before, node in self._states[state]:
-            node = self._child.get(node << 8 | byte, -1)
-            if node < 0:
-                continue
-            if self._inner[node]:
-                after.append((before, node))
-            token = self._token[node]
-            if token >= 0 and ending < 0 and self.stable(before, token):
-                ending = token
-        return self._number((*after, (ending, 0))), ending
-
-    def _certain(self, endings: list[int]) -> list[int]:
-        """Tokens up to the last byte read, from the token that ends at each."""
-        out, at = [], len(endings)
-        while at:
-            out.append(endings[at - 1])
-            at -= self._length[endings[at - 1]]
-        return out[::-1]
+    def shorter(self, token: int) -> int:
+        """The longest token that `token` begins with, other than itself; -1 if there is none."""
+        data, node, found = self.tokens[token], 0, -1
+        for byte in data[:-1]:
+            node = self._child[node << 8 | byte]
+            if self._token[node] >= 0:
+                found = self._token[node]
+        return found
+
+    def follow(self, last: int, ahead: int) -> int:
+        """The longest token at the beginning of `ahead` that stays as it is behind `last`, or -1.
+
+        At the start of a piece `last` is -1.
+        """
+        key = (last, ahead)
+        if key not in self._next:
+            if len(self._next) >= MOST_KEPT:
+                self._next.clear()
+            token = ahead
+            before, kept = (b"", []) if last < 0 else (self.tokens[last], [last])
+            while token >= 0 and self.merge(before + self.tokens[token]) != [*kept, token]:
+                token = self.shorter(token)
+            self._next[key] = token
+        return self._next[key]
 
     def encode_bytes(self, data: bytes) -> list[int]:
         """Tokens of one piece of text."""
-        if len(self._next) > MOST_KEPT:
-            self._forget()
-        state, known = 0, self._next
+        child, token_at, length, known = self._child, self._token, self._length, self._next
         out: list[int] = []
-        endings: list[int] = []
-        for start in range(0, len(data), CHUNK):
-            for byte in data[start : start + CHUNK]:
-                key = state << 8 | byte
-                found = known.get(key)
-                if found is None:
-                    found = known[key] = self._step(state, byte)
-                state, ending = found
-                endings.append(ending)
-            if len(self._states[state]) == 1:
-                out += self._certain(endings)
-                endings.clear()
-        return out + self._certain(endings)
-
-    def _encode_pieces(self, text: str) -> tuple[int, ...]:
-        """Tokens of a text, each match of PATTERN encoded separately."""
-        known, out = self._pieces, []
+        closed: set[int] = set()  # places where no token can follow
+        place, last, end = 0, -1, len(data)
+        while place < end:
+            node, token = 0, -1
+            for at in range(place, end):
+                node = child.get(node << 8 | data[at], -1)
+                if node < 0:
+                    break
+                if token_at[node] >= 0:
+                    token = token_at[node]
+            while True:
+                found = known.get((last, token))
+                token = self.follow(last, token) if found is None else found
+                if token >= 0 and place + length[token] in closed:
+                    token = self.shorter(token)
+                    if token >= 0:
+                        continue
+                if token >= 0:
+                    break
+                closed.add(place)
+                taken = out.pop()
+                place -= length[taken]
+                last, token = (out[-1] if out else -1), self.shorter(taken)
+            out.append(token)
+            last = token
+            place += length[token]
+        return out
+
+    def _encode_pieces(self, text: str) -> bytes:
+        out = array("i")
         for piece in _SPLIT.findall(text):
-            tokens = known.get(piece)
-            if tokens is None:
-                tokens = tuple(self.encode_bytes(piece.encode()))
-                if len(piece) <= LONGEST:
-                    if len(known) >= MOST_KEPT:
-                        known.clear()
-                    known[piece] = tokens
-            out.append(tokens)
-        return tuple(chain.from_iterable(out))
-
-    def encode(self, text: str) -> Iterable[int]:
-        """Tokens of a whole text.
-
-        A match of PATTERN never goes on from other characters to a space. So texts whose spaces
-        all follow such characters are cut before every space, and most parts are known already.
+            out.extend(self.encode_bytes(piece.encode()))
+        return out.tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
+        """Tokens of a whole text, each match of PATTERN encoded separately.
+
+        No match goes on from another character to a space. So texts whose spaces all follow such
+        characters are cut before every space, and most parts are known already.
         """
         if _AFTER_SPACE.search(text):
-            return self._encode_pieces(text)
+            return np.frombuffer(self._encode_pieces(text), np.int32)
         first, *parts = text.split(" ")
-        known = self._spaced
+        known, long = self._parts, {}
         new = {part for part in set(parts) if part not in known}
         if len(known) + len(new) > MOST_KEPT:
             known.clear()
             new = set(parts)
         for part in new:
-            known[part] = self._encode_pieces(" " + part)
-        return chain(self._encode_pieces(first), chain.from_iterable(map(known.__getitem__, parts)))
+            (known if len(part) <= LONGEST else long)[part] = self._encode_pieces(" " + part)
+        find = (lambda part: known.get(part) or long[part]) if long else known.__getitem__
+        return np.frombuffer(self._encode_pieces(first) + b"".join(map(find, parts)), np.int32)
 
 
-_AFTER_SPACE = regex.compile(r"\p{White_Space} ")
 _SPLIT = regex.compile(PATTERN)
+_AFTER_SPACE = regex.compile(r"\p{White_Space} ")
 
 
 @lru_cache(maxsize=2)
@@ -217,15 +196,11 @@ def encode_documents(documents: DataFrame, ranks: bytes) -> DataFrame:
         encoder = encoder_of(ranks)
         for batch in batches:
             _, offsets = W.utf8(batch.column("text"))
-            for first, last in W.groups(offsets, 4 * W.PIECE):
+            for first, last in W.groups(offsets, 2 * W.PIECE):
                 part = batch.slice(first, last - first)
-                ids, ends = array("i"), [0]
-                for text in part.column("text"):
-                    ids.extend(encoder.encode(text.as_py() or ""))
-                    ends.append(len(ids))
-                column = pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32())
-                )
+                ids = [encoder.encode(text.as_py() or "") for text in part.column("text")]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, "ids"])
 
     return kept.mapInArrow(run, schema)

@@ -31,6 +31,8 @@ SIMILAR = 80
 SLOTS = 1 << 18
 #: Parts of the value range in which the suffix filter compares counts.
 PARTS = 64
+#: Slots of the table that says which sets are wanted; it lets some others pass, the more it is full.
+WANTED = 1 << 21
 #: Hubs of each list in the first round; they double each round.
 HUBS = 4
 #: Lists are expanded in full once that gives fewer than so many pairs for each row.
@@ -110,19 +112,39 @@ def _list_prefixes(counts: np.ndarray, similar: int):
     return run
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of _SETS; documents whose id stands for another text's class are left out."""
-    for batch in batches:
-        wanted, out = batch.column("digest").to_pylist(), []
-        for k, own, digest in _shingle_sets(batch.column("text")):
-            if digest == wanted[k]:
-                parts = np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=PARTS)
-                out.append((digest, len(own), own.tobytes(), parts.astype(np.int32).tobytes()))
-        columns = zip(*out, strict=True) if out else ([], [], [], [])
-        kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["digest", "size", "shingles", "parts"]
-        )
+def _wanted_slot(digest: int) -> int:
+    return digest >> 20 & WANTED - 1
+
+
+def _full_sets(wanted: bytes):
+    """Rows of _SETS for texts whose digest may be wanted, one per class and task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen, seen = np.unpackbits(np.frombuffer(wanted, np.uint8)), set()
+        for batch in batches:
+            out = []
+            for _, own, digest in _shingle_sets(batch.column("text")):
+                if len(own) and chosen[_wanted_slot(digest)] and digest not in seen:
+                    seen.add(digest)
+                    parts = np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=PARTS)
+                    out.append((digest, len(own), own.tobytes(), parts.astype(np.int32).tobytes()))
+            columns = zip(*out, strict=True) if out else ([], [], [], [])
+            kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["digest", "size", "shingles", "parts"]
+            )
+
+    return run
+
+
+def _sets_of(documents: DataFrame, digests: DataFrame) -> DataFrame:
+    """Full sets of at least the given classes (digest). No text is moved to find them."""
+    slot = F.shiftright("digest", 20).bitwiseAND(F.lit(WANTED - 1))
+    slots = digests.select(slot.cast("int").alias("slot")).distinct().toPandas()["slot"].to_numpy()
+    wanted = np.zeros(WANTED, np.uint8)
+    wanted[slots] = 1
+    sets = documents.select("text").mapInArrow(_full_sets(np.packbits(wanted).tobytes()), _SETS)
+    return materialize(sets.dropDuplicates(["digest"]), "shingle-sets")
 
 
 def _similar_enough(overlap, sizes, similar: int):
@@ -151,22 +173,34 @@ def _check(similar: int, exact: bool):
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
-    """The pairs (a, b, sizes and first common places) that are similar enough."""
+def _candidates(pairs: DataFrame, similar: int, complete: bool) -> DataFrame:
+    """Distinct pairs (a, b) that may be similar enough by what their lists say.
+
+    If each pair comes from `complete` lists, its first common place bounds the overlap, and so does
+    the number of common shingles among those listed.
+    """
     smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    pairs = pairs.where(100 * smaller >= similar * larger)
+    if not complete:
+        return pairs.select("a", "b").distinct()
     rest = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    left = (
-        pairs.where(100 * smaller >= similar * larger)
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.min("place_a").alias("place_a"), F.min("place_b").alias("place_b"))
-        .where(_similar_enough(rest, F.col("size_a") + F.col("size_b"), similar))
+    unlisted = F.ceil(larger * similar / 100) - 1
+    sizes = F.col("size_a") + F.col("size_b")
+    return (
+        pairs.groupBy("a", "b", "size_a", "size_b")
+        .agg(F.min("place_a").alias("place_a"), F.min("place_b").alias("place_b"), F.count(F.lit(1)).alias("common"))
+        .where(_similar_enough(F.least(rest, F.col("common") + unlisted), sizes, similar))
         .select("a", "b")
     )
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
+    """The pairs (a, b) that are similar enough: by counts in parts of the sets, then by the sets."""
     for column, exact in (("parts", False), ("shingles", True)):
         of = lambda name, to: sets.select(F.col("digest").alias(to), F.col(column).alias(name))
-        left = left.join(of("left", "a"), "a").join(of("right", "b"), "b")
-        left = left.select("a", "b", "left", "right").mapInArrow(_check(similar, exact), "a long, b long")
-    return left
+        pairs = pairs.join(of("left", "a"), "a").join(of("right", "b"), "b")
+        pairs = pairs.select("a", "b", "left", "right").mapInArrow(_check(similar, exact), "a long, b long")
+    return pairs
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -192,9 +226,9 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _link_classes(entries: DataFrame, sets: DataFrame, similar: int) -> DataFrame | None:
+def _link_classes(entries: DataFrame, documents: DataFrame, similar: int) -> DataFrame | None:
     """Root of every class that is linked with another one; None if there is no entry."""
-    roots, links, round_ = None, None, 0
+    roots, links, sets, round_ = None, None, None, 0
     while True:
         if roots is None:
             rows = entries.withColumn("root", F.col("digest"))
@@ -227,6 +261,9 @@ def _link_classes(entries: DataFrame, sets: DataFrame, similar: int) -> DataFram
             *[F.when(F.col("a") < F.col("b"), F.col(x)).otherwise(F.col(y)).alias(x)
               for x, y in (("a", "b"), ("b", "a"), ("size_a", "size_b"), ("size_b", "size_a"), ("place_a", "place_b"), ("place_b", "place_a"))]
         )
+        pairs = materialize(_candidates(pairs, similar, full), "candidates")
+        if sets is None:  # what later rounds compare is in these lists, too
+            sets = _sets_of(documents, pairs.selectExpr("explode(array(a, b)) digest") if full else rows)
         new = materialize(_verified(pairs, sets, similar), "links")
         links = new if links is None else links.union(new)
         roots = components(links)
@@ -256,10 +293,7 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
     entries = materialize(entries.dropDuplicates(["shingle", "digest"]), "shared-shingles")
 
     classes = sizes.where("size > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    wanted = classes.join(entries.select("digest").distinct(), "digest").withColumnRenamed("first", "doc_id")
-    sets = usable.join(wanted, "doc_id").select("text", "digest").mapInArrow(_full_sets, _SETS)
-    sets = materialize(sets.dropDuplicates(["digest"]), "shingle-sets")
-    roots = _link_classes(entries, sets, similar)
+    roots = _link_classes(entries, usable, similar)
 
     groups = classes.withColumn("component", F.col("first"))
     if roots is not None:
