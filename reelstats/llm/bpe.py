@@ -31,7 +31,7 @@ PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Transitions, and tokens of space-separated parts of up to LONGEST characters, that are kept.
-MOST_KEPT, LONGEST = 200_000, 48
+MOST_KEPT, LONGEST = 500_000, 48
 #: Token ids that the decoder reads at once.
 CHUNK = 1 << 16
 
@@ -57,7 +57,10 @@ class Encoder:
                     self._token.append(-1)
             self._token[node] = rank
         self._length = {rank: len(token) for token, rank in ranks.items()}
-        self._next: dict[tuple[int, int], int] = {}
+        self._most = max(self._length.values())
+        self._made_of: dict[int, tuple[int, int]] = {}
+        self._shorter: dict[int, int] = {}
+        self._next: dict[int, int] = {}  # (last token or -1, longest ahead) to the next token
         self._parts: dict[str, bytes] = {}
 
     @property
@@ -65,39 +68,56 @@ class Encoder:
         """Next node by node << 8 | byte, from the root 0, and the token that ends at each node or -1."""
         return self._child, self._token
 
-    def merge(self, data: bytes) -> list[int]:
-        """Tokens of a few bytes, by merging the pair of lowest rank again and again."""
-        parts = [data[k : k + 1] for k in range(len(data))]
-        while len(parts) > 1:
-            ranks = [self.ranks.get(a + b, 1 << 60) for a, b in zip(parts, parts[1:])]
-            lowest = min(ranks)
-            if lowest == 1 << 60:
-                break
-            k = ranks.index(lowest)
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
-        return [self.ranks[part] for part in parts]
+    def _halves(self, token: int) -> tuple[int, int]:
+        """The two tokens that were merged last to make `token`; a single byte is both itself."""
+        if token not in self._made_of:
+            data = self.tokens[token]
+            parts = [data[k : k + 1] for k in range(len(data))]
+            while len(parts) > 2:
+                ranks = [self.ranks.get(a + b, 1 << 60) for a, b in zip(parts, parts[1:])]
+                k = ranks.index(min(ranks))
+                parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            self._made_of[token] = self.ranks[parts[0]], self.ranks[parts[-1]]
+        return self._made_of[token]
+
+    def stable(self, left: int, right: int) -> bool:
+        """Whether two neighbouring tokens stay as they are when their bytes are merged anew.
+
+        Goes back through the merges at their border, the latest first. The two tokens that meet
+        there would have been merged if that came before the merge just undone, or, for one that
+        begins at the border, at the same rank: equal pairs are merged from left to right.
+        """
+        tokens, ranks, limit = self.tokens, self.ranks, 1 << 60
+        while True:
+            if ranks.get(tokens[left] + tokens[right], 1 << 60) < limit:
+                return False
+            last_left, last_right = len(tokens[left]) == 1, len(tokens[right]) == 1
+            if last_left and last_right:
+                return True
+            if last_right or (not last_left and left > right):
+                left, limit = self._halves(left)[1], left
+            else:
+                right, limit = self._halves(right)[0], right + 1
 
     def shorter(self, token: int) -> int:
         """The longest token that `token` begins with, other than itself; -1 if there is none."""
-        data, node, found = self.tokens[token], 0, -1
-        for byte in data[:-1]:
-            node = self._child[node << 8 | byte]
-            if self._token[node] >= 0:
-                found = self._token[node]
-        return found
+        if token not in self._shorter:
+            data = self.tokens[token]
+            parts = (self.ranks.get(data[:k], -1) for k in range(len(data) - 1, 0, -1))
+            self._shorter[token] = next((part for part in parts if part >= 0), -1)
+        return self._shorter[token]
 
     def follow(self, last: int, ahead: int) -> int:
         """The longest token at the beginning of `ahead` that stays as it is behind `last`, or -1.
 
         At the start of a piece `last` is -1.
         """
-        key = (last, ahead)
+        key = last << 32 | ahead
         if key not in self._next:
             if len(self._next) >= MOST_KEPT:
                 self._next.clear()
             token = ahead
-            before, kept = (b"", []) if last < 0 else (self.tokens[last], [last])
-            while token >= 0 and self.merge(before + self.tokens[token]) != [*kept, token]:
+            while last >= 0 <= token and not self.stable(last, token):
                 token = self.shorter(token)
             self._next[key] = token
         return self._next[key]
@@ -105,19 +125,25 @@ class Encoder:
     def encode_bytes(self, data: bytes) -> list[int]:
         """Tokens of one piece of text."""
         child, token_at, length, known = self._child, self._token, self._length, self._next
+        if data in self.ranks:
+            return [self.ranks[data]]
         out: list[int] = []
         closed: set[int] = set()  # places where no token can follow
+        longest: dict[int, int] = {}
         place, last, end = 0, -1, len(data)
         while place < end:
-            node, token = 0, -1
-            for at in range(place, end):
-                node = child.get(node << 8 | data[at], -1)
-                if node < 0:
-                    break
-                if token_at[node] >= 0:
-                    token = token_at[node]
+            token = longest.get(place, -1)
+            if token < 0:
+                node = 0
+                for byte in data[place : place + self._most]:
+                    node = child.get(node << 8 | byte, -1)
+                    if node < 0:
+                        break
+                    if token_at[node] >= 0:
+                        token = token_at[node]
+                longest[place] = token
             while True:
-                found = known.get((last, token))
+                found = known.get(last << 32 | token)
                 token = self.follow(last, token) if found is None else found
                 if token >= 0 and place + length[token] in closed:
                     token = self.shorter(token)
@@ -135,10 +161,11 @@ class Encoder:
         return out
 
     def _encode_pieces(self, text: str) -> bytes:
-        out = array("i")
+        out = []
         for piece in _SPLIT.findall(text):
-            out.extend(self.encode_bytes(piece.encode()))
-        return out.tobytes()
+            known = self._parts.get(piece[1:]) if piece[0] == " " else None
+            out.append(known or array("i", self.encode_bytes(piece.encode())).tobytes())
+        return b"".join(out)
 
     def encode(self, text: str) -> np.ndarray:
         """Tokens of a whole text, each match of PATTERN encoded separately.
