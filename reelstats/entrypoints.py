@@ -281,36 +281,41 @@ def rating_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def _report(spark: SparkSession, root: str, report: str, min_count: int = 5) -> DataFrame:
+def _report(
+    spark: SparkSession, root: str, report: str, out_dir: str | None, min_count: int = 5
+) -> DataFrame:
+    """One report; in ``out_dir`` it replaces the one written there before."""
     t = TableSet(spark, root)
-    dest = scratch_path(spark, f"{report}_report")
+    dest = out_dir or scratch_path(spark, f"{report}_report")
     return reports.report_job(
         report, t.ratings, t.movies, t.users, t.occupations, dest, min_count
     )
 
 
-def movie_report_job(spark: SparkSession, root: str, min_count: int = 5) -> DataFrame:
-    return _report(spark, root, "movie", min_count)
+def movie_report_job(
+    spark: SparkSession, root: str, min_count: int = 5, out_dir: str | None = None
+) -> DataFrame:
+    return _report(spark, root, "movie", out_dir, min_count)
 
 
-def genre_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root, "genre").select("rank", "line")
+def genre_report_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _report(spark, root, "genre", out_dir).select("rank", "line")
 
 
-def gender_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root, "gender").select("rank", "line")
+def gender_report_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _report(spark, root, "gender", out_dir).select("rank", "line")
 
 
-def age_group_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root, "age_group").select("rank", "line")
+def age_group_report_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _report(spark, root, "age_group", out_dir).select("rank", "line")
 
 
-def occupation_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root, "occupation").select("rank", "line")
+def occupation_report_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _report(spark, root, "occupation", out_dir).select("rank", "line")
 
 
-def yearly_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root, "yearly").select("rank", "line")
+def yearly_report_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _report(spark, root, "yearly", out_dir).select("rank", "line")
 
 
 def all_reports_job(
@@ -333,13 +338,19 @@ def drop_load_job(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
 
 def drop_reports_job(
-    spark: SparkSession, root: str, folder: str | None = None, strict: bool = False
+    spark: SparkSession,
+    root: str,
+    folder: str | None = None,
+    strict: bool = False,
+    out_dir: str | None = None,
 ) -> DataFrame:
     raw = TableSet(spark, root).raw_lines
     if folder is None:
         # The first delivery folder by name (one aggregate value).
         folder = raw.select(F.min(folder_name("file"))).first()[0]
-    return deliveries.drop_reports_job(raw, folder, scratch_path(spark, "drop_reports"), strict)
+    return deliveries.drop_reports_job(
+        raw, folder, out_dir or scratch_path(spark, "drop_reports"), strict
+    )
 
 
 # ---------------------------------------------------------------- approximate
@@ -365,7 +376,8 @@ def approx_rating_quantiles_by_genre(spark: SparkSession, root: str) -> DataFram
 def sampled_yearly_stats(
     spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
-    return approximate.sampled_yearly_stats(TableSet(spark, root).ratings, fraction, seed)
+    ratings = approximate.with_row_place(TableSet(spark, root).ratings)
+    return approximate.sampled_yearly_stats(ratings, fraction, seed)
 
 
 # ---------------------------------------------------------------- maintained tables

@@ -1,8 +1,8 @@
 """Approximate statistics with stated error bounds, cheaper than exact answers.
 
-* Distinct raters per movie: HyperLogLog++ (``approx_count_distinct``) with a
-  1% relative standard deviation; sketches merge map-side, so a hot movie
-  costs one fixed-size sketch per task.
+* Distinct raters per movie: HyperLogLog sketches that start small and grow
+  with a movie's raters, up to a fixed size; they merge map-side, so a hot
+  movie costs one sketch per task and a rarely rated one a few bytes.
 * Median per movie: the Greenwald-Khanna sketch of ``percentile_approx``
   with a rank error of n / accuracy.
 * Quartiles per genre: scores take few distinct values, so the exact
@@ -11,7 +11,7 @@
 * Heavy hitters: per-movie counts are a map-side combined hash aggregate
   (one pass over ratings; memory bounded by the distinct movies per task)
   and the threshold comes from a scalar subquery over those counts.
-* Sampled yearly stats: Bernoulli row sample with a seed.
+* Sampled yearly stats: each row is drawn by a hash of its place and a seed.
 """
 
 from __future__ import annotations
@@ -24,10 +24,11 @@ from reelstats.operators.aggregates import counted
 from reelstats.operators.dimensions import movie_genres
 
 
-def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct raters per movie (relative standard deviation ``rsd``)."""
+def approx_distinct_raters_per_movie(ratings: DataFrame, log2_slots: int = 14) -> DataFrame:
+    """Estimated distinct raters per movie (standard error about 0.8% with 2^14 slots)."""
     return counted(ratings).groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_raters")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_slots))
+        .cast("double").alias("approx_raters")
     )
 
 
@@ -73,10 +74,21 @@ def rating_quantiles_by_genre(
     return running.groupBy("genre").agg(F.max("_total").cast("bigint").alias("rating_count"), *picks)
 
 
+def with_row_place(rows: DataFrame) -> DataFrame:
+    """Rows read from files, with ``_place``: a hash of the file's name and the row's number in it."""
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    return rows.select("*", place.alias("_place"))
+
+
 def sampled_yearly_stats(ratings: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Per UTC year: estimated count (sampled / fraction) and mean, from a row sample."""
-    rows = counted(ratings).where(F.col("ts").isNotNull()).select("ts", "rating")
-    sample = rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Per UTC year: estimated count (sampled / fraction) and mean, from a row sample.
+
+    A row is in the sample if a hash of ``_place`` (see :func:`with_row_place`)
+    and the seed falls below ``fraction``, so the sample is the same however
+    the files are split into tasks.
+    """
+    drawn = F.pmod(F.xxhash64("_place", F.lit(seed)), F.lit(1 << 40)) < int(fraction * (1 << 40))
+    sample = counted(ratings).where(F.col("ts").isNotNull() & drawn).select("ts", "rating")
     return sample.groupBy(utc_year("ts").alias("year")).agg(
         (F.count(F.lit(1)) / F.lit(fraction)).alias("est_count"),
         F.avg("rating").alias("est_avg"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from reelstats.plans import reports as REP
 from reelstats.plans.loading import BadLinesError
+from reelstats.session import materialize
 from reelstats.sources import raw_lines as RL
 from reelstats.sources.sinks import list_children, path_exists
 
@@ -83,7 +84,8 @@ def drop_load_job(raw: DataFrame, out_dir: str) -> DataFrame:
     pending = raw.withColumn("_folder", RL.folder_name("file")).join(
         done.withColumnRenamed("folder", "_folder"), on="_folder", how="left_anti"
     ).drop("_folder")
-    parsed = parse_folders(pending)
+    # Lines are parsed once; the tables, the quarantine and the counts all come from that.
+    parsed = {k: materialize(df, f"parsed-{k}") for k, df in parse_folders(pending).items()}
     counts = line_counts(parsed)
     if counts.limit(1).count():
         batch = f"b{uuid.uuid4().hex[:16]}"
@@ -109,7 +111,7 @@ def folder_tables(raw: DataFrame, folder: str, strict: bool = False) -> dict[str
     In strict mode any bad line fails with nothing written.
     """
     lines = raw.where(RL.folder_name("file") == folder)
-    parsed = parse_folders(lines)
+    parsed = {k: materialize(df, f"parsed-{k}") for k, df in parse_folders(lines).items()}
     if strict:
         for kind, df in parsed.items():
             if df.where(F.col("status") == "bad").limit(1).count():

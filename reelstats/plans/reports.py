@@ -10,6 +10,8 @@ that order, so no step gathers a report into one task.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from reelstats.operators.aggregates import filter_min_count
 from reelstats.operators.ordering import first_or_notice, global_rank
 from reelstats.plans import rating_stats as R
 from reelstats.session import materialize
-from reelstats.sources.sinks import current_version, publish_text
+from reelstats.sources.sinks import mark_version, publish_text, version_made_from
 
 REPORTS = ["movie", "genre", "gender", "age_group", "occupation", "yearly"]
 
@@ -256,26 +258,42 @@ def all_reports_job(
     min_count: int = 5,
     notice: str = NO_BEST_MOVIE,
 ) -> DataFrame:
-    """Write the six reports into ``out_dir/<report>``; skip those already complete.
+    """Write the six reports into ``out_dir/<report>``, each replacing an earlier one.
 
-    A report is complete when a version with its success marker exists, so a
-    rerun after a stop writes only the missing reports. Returns one row per
+    Every report is marked with a digest of the tables and parameters it was
+    made from. A report whose newest version has the same digest is complete
+    and is kept, so a rerun after a stop writes only the missing ones, and a
+    run over changed tables or parameters writes all. Returns one row per
     report with its number of body lines, read from the published text.
     """
     spark = ratings.sparkSession
+    tables = [ratings, movies, users, occupations]
+    inputs = _digest(tables, min_count, notice, *HEADERS.values())
     counts = []
     for report in REPORTS:
         dest = f"{out_dir.rstrip('/')}/{report}"
-        path = current_version(spark, dest)
+        path = version_made_from(spark, dest, inputs)
         if path is None:
             body = report_body(report, ratings, movies, users, occupations, min_count, notice)
             path = write_report(body, report, dest, min_count)
+            mark_version(spark, path, inputs)
         total = spark.read.text(path).count()
         headers = 3 if report == "movie" else 1  # the header lines and the blank separator
         counts.append((report, total - headers))
     return spark.createDataFrame(counts, "report string, body_lines bigint")
 
 
+def _digest(tables: list[DataFrame], *parameters: object) -> str:
+    """Hex digest of parameters and of all rows of the tables, in whatever order they come."""
+    parts = [repr(parameters)]
+    for table in tables:
+        row = F.xxhash64(*table.columns)
+        parts.append(repr(tuple(table.agg(
+            F.count(F.lit(1)), F.sum(F.shiftright(row, 20)), F.sum(row.bitwiseAND(F.lit(0xFFFFF)))
+        ).first())))
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:32]
+
+
 # Plain SQL of the report bodies (DuckDB's printf rounds like the reports).
 _MEAN = "printf('%.2f', {x})"
 

@@ -20,7 +20,12 @@ from pyspark.sql import functions as F
 from reelstats.operators.dimensions import latest_by_key
 from reelstats.plans.quality import check_counts, rating_checks
 from reelstats.sources import raw_lines as RL
-from reelstats.sources.sinks import list_children, path_exists, publish_parquet
+from reelstats.sources.sinks import (
+    list_children,
+    path_exists,
+    publish_parquet,
+    read_current_parquet,
+)
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts", "shard", "loaded_at"]
 
@@ -200,40 +205,46 @@ def movie_stats_merge(
 # ---------------------------------------------------------------- user upsert
 
 
-def merge_user_lines(users: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Newest line per user_id across old rows and newly delivered good lines.
+_USER_COLUMNS = ["user_id", "gender", "age", "occupation_id", "zip_code"]
 
-    Old rows order by line_no; every new line is newer than every old one
-    and new lines order by (file, line_no).
+
+def merge_user_lines(
+    users: DataFrame, new_lines: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
+    """Newest line per user_id across old rows, newly delivered good lines and a stored table.
+
+    Old rows order by line_no; every delivered line is newer than every old
+    one, and delivered lines order by (file, line_no), whichever run merged
+    them. That place is kept with each row, so the result can be merged again.
     """
-    old = users.select(
-        "user_id", "gender", "age", "occupation_id", "zip_code",
-        F.struct(F.lit(0).alias("tier"), F.lit("").alias("file"), F.col("line_no")).alias("_order"),
-        F.lit("old").alias("source"),
-    )
-    new = new_lines.select(
-        "user_id", "gender", "age", "occupation_id", "zip_code",
-        F.struct(F.lit(1).alias("tier"), F.col("file"), F.col("line_no")).alias("_order"),
-        F.lit("new").alias("source"),
+
+    def placed(rows: DataFrame, tier: int, file, source: str) -> DataFrame:
+        place = F.struct(F.lit(tier).alias("tier"), file.alias("file"), F.col("line_no"))
+        return rows.select(*_USER_COLUMNS, place.alias("place"), F.lit(source).alias("source"))
+
+    lines = placed(users, 0, F.lit(""), "old").unionByName(
+        placed(new_lines, 1, F.col("file"), "new")
     )
+    if stored is not None:
+        lines = lines.unionByName(stored.where("source = 'new'"))
+    columns = [*_USER_COLUMNS[1:], "source", "place"]
     return latest_by_key(
-        old.unionByName(new),
-        "user_id",
-        order_col="_order",
-        columns=["gender", "age", "occupation_id", "zip_code", "source"],
+        lines.withColumn("_order", F.col("place")), "user_id", order_col="_order", columns=columns
     )
 
 
 def user_dimension_upsert(users: DataFrame, raw: DataFrame, table_dir: str) -> DataFrame:
     """Merge good lines of delivered ``users.txt`` files into the user dimension.
 
-    The merged table is published as a new version under ``table_dir``; the
-    merge is deterministic, so running it again yields the same table.
+    The table under ``table_dir`` holds what earlier deliveries brought; the
+    new lines are merged into it and the result is published as its new
+    version. Merging the same delivery again changes nothing.
     """
+    spark = users.sparkSession
     new_lines = RL.good_rows(RL.parse_user_lines(raw), "users")
-    merged = merge_user_lines(users, new_lines)
-    path = publish_parquet(merged, f"{table_dir.rstrip('/')}/users")
-    return users.sparkSession.read.parquet(path)
+    dest = f"{table_dir.rstrip('/')}/users"
+    merged = merge_user_lines(users, new_lines, read_current_parquet(spark, dest))
+    return spark.read.parquet(publish_parquet(merged, dest)).select(*_USER_COLUMNS, "source")
 
 
 # ---------------------------------------------------------------- validation

@@ -24,12 +24,10 @@ BAD_QUOTE = "bad_quote"
 
 _INT = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# A quoted field runs to its closing quote ("" inside is a quote); an
-# unquoted field does not start with a quote and runs to the next comma.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
-_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*\z"
-# A comma outside quotes: an even number of quotes follows it.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Each field with the comma before it, the line given a comma in front. A field
+# that starts with a quote runs to its closing quote ("" inside is a quote); any
+# other runs to the next comma. Possessive, so a field of any length needs no stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
 
 
 def file_name(path: str | Column = "file") -> Column:
@@ -65,14 +63,16 @@ def _to_double(c: Column) -> Column:
     return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
-def _quoted_fields(text: Column) -> Column:
-    """Split on commas outside quotes and unquote each field."""
-    parts = F.split(text, _SEPARATOR, -1)
+def _raw_fields(text: Column) -> Column:
+    """Fields as written; they join up to the text again only if every quote is closed."""
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
+
+
+def _unquoted(fields: Column) -> Column:
     return F.transform(
-        parts,
+        fields,
         lambda x: F.when(
-            x.startswith('"'),
-            F.regexp_replace(F.regexp_replace(x, r'\A"|"\z', ""), '""', '"'),
+            x.startswith('"'), F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
         ).otherwise(x),
     )
 
@@ -124,8 +124,9 @@ def parse_movie_lines(raw: DataFrame) -> DataFrame:
     Columns: file, line_no, line, status, reason, movie_id, title, genres.
     """
     lines = _prepared(raw, file_name("file") == "movies.txt")
-    well_quoted = F.col("_text").rlike(_QUOTED_LINE)
-    lines = lines.withColumn("_p", F.when(well_quoted, _quoted_fields(F.col("_text")))).select(
+    lines = lines.withColumn("_raw", _raw_fields(F.col("_text")))
+    well_quoted = F.array_join("_raw", ",") == F.col("_text")
+    lines = lines.withColumn("_p", F.when(well_quoted, _unquoted(F.col("_raw")))).select(
         "*",
         _to_long(F.trim(F.get("_p", 0))).alias("movie_id"),
         F.get("_p", 1).alias("title"),
@@ -188,8 +189,9 @@ def parse_occupation_lines(raw: DataFrame) -> DataFrame:
     Columns: file, line_no, line, status, reason, occupation_id, occupation.
     """
     lines = _prepared(raw, file_name("file") == "occupation.txt")
-    well_quoted = F.col("_text").rlike(_QUOTED_LINE)
-    lines = lines.withColumn("_p", F.when(well_quoted, _quoted_fields(F.col("_text")))).select(
+    lines = lines.withColumn("_raw", _raw_fields(F.col("_text")))
+    well_quoted = F.array_join("_raw", ",") == F.col("_text")
+    lines = lines.withColumn("_p", F.when(well_quoted, _unquoted(F.col("_raw")))).select(
         "*",
         _to_int(F.trim(F.get("_p", 0))).alias("occupation_id"),
         F.get("_p", 1).alias("occupation"),

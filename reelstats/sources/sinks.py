@@ -65,6 +65,17 @@ def current_version(spark: SparkSession, dest: str) -> str | None:
     return None
 
 
+def mark_version(spark: SparkSession, path: str, inputs: str) -> None:
+    """Record in a complete version what it was made from; readers skip such files."""
+    write_marker(spark, f"{path}/_inputs_{inputs}")
+
+
+def version_made_from(spark: SparkSession, dest: str, inputs: str) -> str | None:
+    """Path of the newest complete version under ``dest`` if it was made from ``inputs``."""
+    path = current_version(spark, dest)
+    return path if path and path_exists(spark, f"{path}/_inputs_{inputs}") else None
+
+
 def publish_text(lines: DataFrame, dest: str, order_cols: list[str] | None = None) -> str:
     """Write a one-column string DataFrame as a new version of a UTF-8 text report.
 

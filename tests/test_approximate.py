@@ -90,3 +90,10 @@ def test_sampled_yearly_within_bounds_and_repeatable(spark):
         assert abs(r.est_avg - m) <= 5 * s / math.sqrt(n * p) + 0.01
     again = sorted(tuple(r) for r in E.sampled_yearly_stats(spark, root, p, 7).collect())
     assert again == sorted(tuple(r) for r in out)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        split = sorted(tuple(r) for r in E.sampled_yearly_stats(spark, root, p, 7).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert split == again

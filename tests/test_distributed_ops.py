@@ -2,12 +2,18 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.ordering import global_rank, top_k_per_group
 from reelstats.plans.activity import user_rating_sessions
 
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+}
+
 
 def test_global_rank_equals_row_number_over_many_partitions(spark):
     rnd = random.Random(5)
@@ -19,6 +25,22 @@ def test_global_rank_equals_row_number_over_many_partitions(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("settings", [{}, SMALL_PARTITIONS], ids=["default", "small"])
+def test_global_rank_numbers_a_million_wide_rows(spark, settings):
+    """Every rank from 1 to the number of rows, once, however Spark sizes the partitions."""
+    n, before = 1_000_000, {k: spark.conf.get(k, None) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        wide = spark.range(n).select("id", F.xxhash64("id").alias("draw"), F.sha2(F.col("id").cast("string"), 256).alias("pad"))
+        ranked = global_rank(wide, [F.asc("draw"), F.asc("id")])
+        got = ranked.agg(F.count("pad"), F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+        assert tuple(got) == (n, n, 1, n)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def test_top_k_per_group_keeps_ties_in_key_order(spark):
     rows = [(g, i, (i * 7) % 5) for g in range(4) for i in range(30)]
     df = spark.createDataFrame(rows, "g int, id int, v int").repartition(5)

@@ -143,3 +143,21 @@ def test_load_writes_typed_rows_and_quarantine(spark, scratch_dir):
     assert typed.count() > 0 and quarantine.count() > 0
     assert set(quarantine.select("reason").distinct().toPandas().reason) <= {"field_count", "bad_number"}
     assert typed.where(F.col("rating").isNull()).count() == 0
+
+
+def test_quotes_open_a_field_only_at_its_start(spark):
+    """Invented lines: quotes inside a field, very long quoted fields, unclosed and trailing text."""
+    long = "x, " * 40_000
+    lines = {
+        '7,12" Single (1990),Drama': ("good", '12" Single (1990)'),
+        f'8,"{long}""{long}",Drama': ("good", f'{long}"{long}'),
+        '9,"' + '""' * 30_000 + '",Drama': ("good", '"' * 30_000),
+        f'10,"{long},Drama': ("bad", None),
+        '11,"Tide" x,Drama': ("bad", None),
+        '12,"",': ("good", ""),
+        ',"Tide",Drama': ("bad", "Tide"),
+        "13," + "," * 20_000: ("bad", ""),
+    }
+    raw = spark.createDataFrame([("d/movies.txt", k, x) for k, x in enumerate(lines)], "file string, line_no long, line string")
+    got = {r.line: (r.status, r.title) for r in RL.parse_movie_lines(raw).collect()}
+    assert got == lines

@@ -7,6 +7,7 @@ from reelstats import entrypoints as E
 from reelstats.functions import format_mean
 from reelstats.plans import reports as REP
 from reelstats.plans import deliveries
+from reelstats.plans.loading import BadLinesError
 from reelstats.sources.sinks import read_current_text
 
 
@@ -62,6 +63,28 @@ def test_all_reports_rerun_writes_nothing_new(spark, scratch_dir):
     assert first["yearly"] == E.yearly_report_job(spark, root).count()
 
 
+def test_all_reports_replace_those_of_other_inputs(spark, scratch_dir):
+    """Changed ratings and a changed minimum count both give new reports in the same folder."""
+    t = E.TableSet(spark, data_dir("sf0.001"))
+    half = t.ratings.where("movie_id % 2 = 0")
+    run = lambda ratings, n: {
+        r.report: r.body_lines
+        for r in REP.all_reports_job(ratings, t.movies, t.users, t.occupations, scratch_dir, n).collect()
+    }
+    few, all_ = run(half, 5), run(t.ratings, 5)
+    assert few["movie"] < all_["movie"] == E.movie_report_job(spark, t.root).count()
+    run(t.ratings, 10**9)
+    assert read_current_text(spark, scratch_dir + "/movie").where(f"value = '{REP.NO_BEST_MOVIE}'").count() == 1
+
+
+def test_report_replaces_the_one_in_its_folder(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    E.movie_report_job(spark, root, min_count=5, out_dir=scratch_dir)
+    E.movie_report_job(spark, root, min_count=10**9, out_dir=scratch_dir)
+    lines = [r.value for r in read_current_text(spark, scratch_dir).collect()]
+    assert lines[-1] == REP.NO_BEST_MOVIE
+
+
 def test_drop_load_is_idempotent_and_counts_every_line(spark, scratch_dir):
     root = data_dir("odd")
     first = E.drop_load_job(spark, root, scratch_dir)
@@ -76,7 +99,7 @@ def test_drop_load_is_idempotent_and_counts_every_line(spark, scratch_dir):
 
 
 def test_drop_reports_strict_mode_fails(spark):
-    with pytest.raises(Exception):
+    with pytest.raises(BadLinesError):
         E.drop_reports_job(spark, data_dir("sf0.01"), strict=True)
 
 

@@ -57,6 +57,19 @@ def test_user_upsert_prefers_new_lines(spark, scratch_dir):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
 
 
+def test_user_upsert_keeps_earlier_deliveries(spark, scratch_dir):
+    """Invented lines: three deliveries, the last one an old one that comes again."""
+    users = spark.createDataFrame(
+        [(k, "F", 30, 1, "01234", k) for k in (1, 2, 3)],
+        "user_id long, gender string, age int, occupation_id int, zip_code string, line_no long",
+    )
+    line = lambda drop, text: [(f"drop_{drop}/users.txt", 1, text)]
+    for delivery in (line(1, "2,M,41,2,1"), line(2, "3,M,42,2,1"), line(3, "2,M,43,2,1"), line(1, "2,M,41,2,1")):
+        raw = spark.createDataFrame(delivery, "file string, line_no long, line string")
+        out = stateful.user_dimension_upsert(users, raw, scratch_dir)
+    assert {r.user_id: (r.age, r.source) for r in out.collect()} == {1: (30, "old"), 2: (43, "new"), 3: (42, "new")}
+
+
 def test_validation_writes_quarantine_and_clean(spark, scratch_dir):
     root = data_dir("odd")
     counts = E.rating_validation(spark, root, scratch_dir)
