@@ -34,9 +34,9 @@ PARTS = 64
 #: Slots of the table that says which sets are wanted; it lets some others pass, the more it is full.
 WANTED = 1 << 21
 #: Hubs of each list in the first round; they double each round.
-HUBS = 4
-#: Lists are expanded in full once that gives fewer than so many pairs for each row.
-PAIRS_PER_ROW = 8
+HUBS = 32
+#: Lists are expanded in full once that gives fewer than so many pairs for each row listed at first.
+PAIRS_PER_ROW = 32
 
 _SIZES = "doc_id long, size long, digest long, " + totals.SCHEMA
 _ENTRIES = "shingle long, digest long, size int, place int"
@@ -151,23 +151,19 @@ def _similar_enough(overlap, sizes, similar: int):
     return (100 + similar) * overlap >= similar * sizes
 
 
-def _check(similar: int, exact: bool):
-    """Keep pairs whose sets overlap enough, or, if not `exact`, may do so by their parts."""
+def _check(similar: int):
+    """Keep pairs whose sets overlap enough; most others show it by the counts in their parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = np.uint64 if exact else np.int32
         for batch in batches:
-            left, right = batch.column("left"), batch.column("right")
             kept = np.zeros(batch.num_rows, bool)
-            for k in range(batch.num_rows):
-                a = np.frombuffer(left[k].as_buffer(), kind)
-                b = np.frombuffer(right[k].as_buffer(), kind)
-                if exact:
-                    both = np.sort(np.concatenate([a, b]))
-                    overlap, sizes = int((both[1:] == both[:-1]).sum()), len(a) + len(b)
-                else:
-                    overlap, sizes = int(np.minimum(a, b).sum()), int(a.sum() + b.sum())
-                kept[k] = _similar_enough(overlap, sizes, similar)
+            columns = (batch.column(c) for c in ("parts_a", "parts_b", "shingles_a", "shingles_b"))
+            for k, row in enumerate(zip(*columns, strict=True)):
+                parts = [np.frombuffer(x.as_buffer(), np.int32) for x in row[:2]]
+                sizes = int(parts[0].sum() + parts[1].sum())
+                if _similar_enough(int(np.minimum(*parts).sum()), sizes, similar):
+                    both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in row[2:]]))
+                    kept[k] = _similar_enough(int((both[1:] == both[:-1]).sum()), sizes, similar)
             yield batch.select(["a", "b"]).filter(pa.array(kept))
 
     return run
@@ -195,22 +191,20 @@ def _candidates(pairs: DataFrame, similar: int, complete: bool) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
-    """The pairs (a, b) that are similar enough: by counts in parts of the sets, then by the sets."""
-    for column, exact in (("parts", False), ("shingles", True)):
-        of = lambda name, to: sets.select(F.col("digest").alias(to), F.col(column).alias(name))
-        pairs = pairs.join(of("left", "a"), "a").join(of("right", "b"), "b")
-        pairs = pairs.select("a", "b", "left", "right").mapInArrow(_check(similar, exact), "a long, b long")
-    return pairs
+    """The pairs (a, b) whose sets are similar enough."""
+    for side in ("a", "b"):
+        own = sets.select(F.col("digest").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("parts", "shingles")])
+        pairs = pairs.join(own, side)
+    return pairs.mapInArrow(_check(similar), "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
     """The least node (root) that each node of `links` (a, b) reaches, for every node.
 
     Each round ties the larger neighbours of a node, then the smaller ones, to the least of them.
-    The links become stars around the roots in a few rounds.
+    In a few rounds the links are stars: no root is tied to another node, no other node to two roots.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b")
-    before = None
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
@@ -219,16 +213,15 @@ def components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("root"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
         links = materialize(small.union(least).where("a != b").distinct(), "stars")
-        now = links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if now == before:
-            roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-            return roots.union(links.select("b", "b").distinct())
-        before = now
+        ends = links.selectExpr("a node", "1 tied", "0 root").union(links.selectExpr("b", "0", "1"))
+        ends = ends.groupBy("node").agg(F.sum("tied").alias("tied"), F.max("root").alias("root"))
+        if not ends.where("tied + root > 1").limit(1).count():
+            return links.selectExpr("a node", "b root").union(links.select("b", "b").distinct())
 
 
 def _link_classes(entries: DataFrame, documents: DataFrame, similar: int) -> DataFrame | None:
     """Root of every class that is linked with another one; None if there is no entry."""
-    roots, links, sets, round_ = None, None, None, 0
+    roots, links, sets, round_, most = None, None, None, 0, 0
     while True:
         if roots is None:
             rows = entries.withColumn("root", F.col("digest"))
@@ -244,7 +237,8 @@ def _link_classes(entries: DataFrame, documents: DataFrame, similar: int) -> Dat
         if not load[0]:
             return roots
         rows = materialize(rows.join(lists.select("shingle"), "shingle", "left_semi"), "open-lists")
-        full = load[1] <= PAIRS_PER_ROW * load[0]
+        most = most or PAIRS_PER_ROW * load[0]
+        full = load[1] <= most
         side = lambda name, table: table.select(
             "shingle", F.col("digest").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("size", "place", "root")]
         )
