@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reelstats.operators.aggregates import counted
 from reelstats.operators.dimensions import latest_by_key
 from reelstats.operators.ordering import global_rank
+from reelstats.plans.quality import latest_rating_per_user_movie
 from reelstats.session import materialize
 
 
@@ -64,7 +65,7 @@ def _matvec(pairs: DataFrame, params: DataFrame, lam: float) -> DataFrame:
 
 
 def fit_biases(
-    rows: DataFrame, lam: float = 10.0, tol: float = 1e-11, max_iter: int = 300
+    rows: DataFrame, lam: float = 10.0, tol: float = 1e-8, max_iter: int = 300
 ) -> tuple[float, DataFrame, DataFrame]:
     """Fit mu, (user_id, b_u) and (movie_id, b_i) on rows with user_id, movie_id, rating.
 
@@ -72,8 +73,9 @@ def fit_biases(
     their diagonal (N for mu, n_u + lambda, n_i + lambda). The parameter
     vector is a DataFrame of (kind, id) rows; each iteration is one
     distributed matrix-vector product, written to the shared checkpoint
-    folder so the plan never grows, plus one aggregate of scalars. Stops when the residual norm falls below ``tol`` times the
-    norm of the right-hand side.
+    folder so the plan never grows, plus one aggregate of scalars. Stops when
+    the residual norm falls below ``tol`` times the norm of the right-hand
+    side; raises ``RuntimeError`` if ``max_iter`` steps don't get there.
     """
     pairs = materialize(_pair_totals(rows), "bias-pairs")
     per_user = pairs.groupBy("user_id").agg(F.sum("s").alias("c"), F.sum("n").alias("cnt"))
@@ -110,6 +112,8 @@ def fit_biases(
             r_next.alias("r"),
             (r_next / F.col("d") + F.lit(beta) * F.col("p")).alias("p"),
         )
+    else:
+        raise RuntimeError(f"biases did not converge in {max_iter} steps")
     params = materialize(params.select("kind", "id", "x"), "bias-solution")
     mu = params.where(F.col("kind") == "global").first().x
     b_user = params.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.col("x").alias("b_u"))
@@ -127,13 +131,6 @@ def rating_bias_model(ratings: DataFrame, lam: float = 10.0) -> DataFrame:
     return glob.unionByName(users).unionByName(movies)
 
 
-def _latest_per_pair(rows: DataFrame) -> DataFrame:
-    best = rows.groupBy("user_id", "movie_id").agg(
-        F.max_by(F.struct("ts", "rating"), F.struct("ts", "rating")).alias("_l")
-    )
-    return best.select("user_id", "movie_id", F.col("_l.ts").alias("ts"), F.col("_l.rating").alias("rating"))
-
-
 def rating_prediction_model(
     ratings: DataFrame, cutoff_ts: int = 1704067200, lam: float = 10.0
 ) -> DataFrame:
@@ -144,8 +141,8 @@ def rating_prediction_model(
     occur in training. Predictions are clipped to the score scale.
     """
     rows = counted(ratings).where(F.col("ts").isNotNull())
-    train = _latest_per_pair(rows.where(F.col("ts") < cutoff_ts))
-    test = _latest_per_pair(rows.where(F.col("ts") >= cutoff_ts))
+    train = latest_rating_per_user_movie(rows.where(F.col("ts") < cutoff_ts))
+    test = latest_rating_per_user_movie(rows.where(F.col("ts") >= cutoff_ts))
     mu, b_user, b_movie = fit_biases(train, lam)
     scored = test.join(b_user, on="user_id").join(b_movie, on="movie_id")
     predicted = F.least(F.greatest(F.lit(mu) + F.col("b_u") + F.col("b_i"), F.lit(0.5)), F.lit(5.0))

@@ -70,11 +70,13 @@ FROM t GROUP BY user_id, movie_id HAVING count(*) >= 2
 
 def latest_rating_per_user_movie(ratings: DataFrame) -> DataFrame:
     """One current rating per (user, movie): latest time, greatest score at that time."""
-    latest = _timed(ratings).groupBy("user_id", "movie_id").agg(
-        F.max_by(F.struct("ts", "rating"), F.struct("ts", "rating")).alias("_l")
+    # Plain columns in each aggregate keep both hash-based; one exchange serves the two.
+    per_time = (
+        _timed(ratings).repartition("user_id", "movie_id")
+        .groupBy("user_id", "movie_id", "ts").agg(F.max("rating").alias("rating"))
     )
-    return latest.select(
-        "user_id", "movie_id", F.col("_l.rating").alias("rating"), F.col("_l.ts").alias("ts")
+    return per_time.groupBy("user_id", "movie_id").agg(
+        F.max_by("rating", "ts").alias("rating"), F.max("ts").alias("ts")
     )
 
 

@@ -18,9 +18,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Taken from the SparkContext, else from ``spark.checkpoint.dir``. When
-    neither is set, a folder under the session's warehouse directory is used:
-    the warehouse is where Spark itself keeps managed tables, so on a cluster
-    it is shared storage too.
+    neither is set, a local session uses a folder under its warehouse; any
+    other raises ``RuntimeError``, as executors may not share that folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -28,6 +27,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_reelstats_checkpoints"
     sc.setCheckpointDir(configured)

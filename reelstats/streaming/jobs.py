@@ -15,17 +15,17 @@ Sinks:
   ``foreachBatch``. Each micro-batch writes version ``<batch id>`` from the
   previous version plus the batch's updated keys; a replayed batch finds its
   version already committed and skips, so every batch applies exactly once;
+* window totals are kept the same way, and each window is emitted once, when
+  arrivals pass its deadline;
 * row streams (de-duplicated or enriched ratings) append to a Parquet file
   sink, which is exactly-once with its checkpoint.
 """
 
 from __future__ import annotations
 
-import sys
 import uuid
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,10 +34,6 @@ from reelstats.operators.dimensions import latest_movies, movie_genres
 from reelstats.plans.dimensions import enrich_ratings, rater_profiles
 from reelstats.sources.sinks import list_children, path_exists
 
-# Functions of this module run on executors; ship them by value so the
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts", "shard", "loaded_at"]
 _VERSION = "v="
 
@@ -98,77 +94,77 @@ def _timed(stream: DataFrame) -> DataFrame:
     return stream.where(F.col("rating").isNotNull() & F.col("ts").isNotNull())
 
 
-def daily_window_stream(stream: DataFrame, lateness_days: int = 35) -> DataFrame:
-    """Per UTC day window of ts: on-time count and rating sum, and late rows.
+def daily_window_totals(rows: DataFrame, before: int = 0, lateness_days: int = 35) -> DataFrame:
+    """Per UTC day of ts: on-time count and rating sum, late rows, and the window's deadline.
 
-    A row is on time when its ``loaded_at`` is before window end + lateness.
-    The test is per row, so the running totals do not depend on how rows
-    are split into micro-batches, and late rows are counted, not dropped.
+    A row is on time when it arrives before its window's end + lateness; rows
+    that arrive out of order are taken to arrive at ``before``, the latest
+    arrival of earlier batches.
     """
-    rows = _timed(stream).select(
-        (F.floor(F.col("ts") / DAY) * DAY).alias("_start"),
-        "rating",
-        F.unix_seconds("loaded_at").alias("_arrived"),
-    )
-    on_time = F.col("_arrived") < F.col("_start") + DAY + lateness_days * DAY
-    return rows.groupBy("_start").agg(
+    start = F.floor(F.col("ts") / DAY) * DAY
+    arrived = F.greatest(F.unix_seconds("loaded_at"), F.lit(before))
+    rows = _timed(rows).select(start.alias("window_start_s"), "rating", arrived.alias("_arrived"))
+    rows = rows.withColumn("deadline", F.col("window_start_s") + (1 + lateness_days) * DAY)
+    on_time = F.col("_arrived") < F.col("deadline")
+    return rows.groupBy("window_start_s", "deadline").agg(
         F.count(F.when(on_time, 1)).alias("rating_count"),
-        F.sum(F.when(on_time, F.col("rating"))).alias("rating_sum"),
+        F.coalesce(F.sum(F.when(on_time, F.col("rating"))), F.lit(0.0)).alias("rating_sum"),
         F.count(F.when(~on_time, 1)).alias("late_rows"),
-    ).withColumnRenamed("_start", "window_start_s")
+    )
 
 
-def daily_windows_result(totals: DataFrame) -> DataFrame:
-    """Final rows from the upserted totals of :func:`daily_window_stream`."""
-    start = F.timestamp_seconds("window_start_s")
-    return totals.select(
-        start.alias("window_start"),
+def daily_windows_result(emitted: DataFrame) -> DataFrame:
+    """One row per day from the emitted totals: the window's own, and late rows that followed it."""
+    count = F.sum("rating_count")
+    return emitted.groupBy("window_start_s").agg(
+        count.cast("bigint").alias("rating_count"),
+        F.when(count > 0, F.sum("rating_sum") / count).alias("avg_rating"),
+        F.sum("late_rows").cast("bigint").alias("late_rows"),
+    ).select(
+        F.timestamp_seconds("window_start_s").alias("window_start"),
         F.timestamp_seconds(F.col("window_start_s") + DAY).alias("window_end"),
-        F.col("rating_count").cast("bigint").alias("rating_count"),
-        F.when(F.col("rating_count") > 0, F.col("rating_sum") / F.col("rating_count")).alias(
-            "avg_rating"
-        ),
-        F.col("late_rows").cast("bigint").alias("late_rows"),
+        "rating_count",
+        "avg_rating",
+        "late_rows",
     )
 
 
-def weekly_movie_window_stream(
-    stream: DataFrame, lateness_days: int = 35, window_days: int = 7
+def weekly_movie_totals(
+    rows: DataFrame, before: int = 0, lateness_days: int = 35, window_days: int = 7
 ) -> DataFrame:
     """Per (7-day window sliding by a day, movie): rows counted within the lateness.
 
     Each rating belongs to the ``window_days`` windows starting on the UTC
-    midnights of its day and the days before; it counts in a window when
-    its ``loaded_at`` is before that window's end + lateness.
+    midnights of its day and the days before. Ratings are counted per movie,
+    day and arrival first, and only those counts are copied to the windows.
     """
-    rows = _timed(stream).select(
-        "movie_id",
-        (F.floor(F.col("ts") / DAY) * DAY).alias("_day"),
-        F.unix_seconds("loaded_at").alias("_arrived"),
-    )
-    starts = rows.select(
-        "movie_id",
-        "_arrived",
-        F.explode(
-            F.sequence(F.col("_day") - (window_days - 1) * DAY, F.col("_day"), F.lit(DAY))
-        ).alias("window_start_s"),
-    )
-    counted_rows = starts.where(
-        F.col("_arrived") < F.col("window_start_s") + (window_days + lateness_days) * DAY
-    )
-    return counted_rows.groupBy("window_start_s", "movie_id").agg(
-        F.count(F.lit(1)).alias("rating_count")
+    arrived = F.greatest(F.unix_seconds("loaded_at"), F.lit(before))
+    day = (F.floor(F.col("ts") / DAY) * DAY).alias("_day")
+    counts = _timed(rows).groupBy("movie_id", day, arrived.alias("_arrived")).count()
+    first = F.col("_day") - (window_days - 1) * DAY
+    return (
+        counts.withColumn("window_start_s", F.explode(F.sequence(first, F.col("_day"), F.lit(DAY))))
+        .withColumn("deadline", F.col("window_start_s") + (window_days + lateness_days) * DAY)
+        .where("_arrived < deadline")
+        .groupBy("window_start_s", "deadline", "movie_id")
+        .agg(F.sum("count").alias("rating_count"))
     )
 
 
-def weekly_trending_result(totals: DataFrame, k: int = 10) -> DataFrame:
-    """Top k movies per window from the upserted totals of :func:`weekly_movie_window_stream`."""
-    from reelstats.operators.ordering import top_k_per_group
+def top_of_closed(k: int = 10):
+    """Keep the ``k`` most rated movies of windows that close, and all of those still open."""
+    order = Window.partitionBy("window_start_s").orderBy(F.desc("rating_count"), F.asc("movie_id"))
 
-    ranked = top_k_per_group(
-        totals, ["window_start_s"], [F.desc("rating_count"), F.asc("movie_id")], k
-    )
-    return ranked.select(
+    def keep(totals: DataFrame) -> DataFrame:
+        ranked = totals.withColumn("rank", F.row_number().over(order))
+        return ranked.where(f"not closed or rank <= {k}")
+
+    return keep
+
+
+def weekly_trending_result(emitted: DataFrame) -> DataFrame:
+    """(window_start, rank, movie_id, rating_count) of the emitted windows."""
+    return emitted.select(
         F.timestamp_seconds("window_start_s").alias("window_start"),
         "rank",
         "movie_id",
@@ -252,194 +248,54 @@ def run_append(
 
 # ---------------------------------------------------------------- windows emitted once
 
-_WINDOW_OUTPUT = "window_start_s long, kind string, rating_count long, rating_sum double, late_rows long"
-_WINDOW_STATE = "rating_count long, rating_sum double, late_rows long, emitted boolean"
-
-
-def _daily_window_state(lateness_days: int):
-    def step(key, batches, state):
-        import pandas as pd
-
-        if key[0] is None or pd.isna(key[0]):
-            return  # rows without a time belong to no window
-        start = int(key[0])
-        deadline = start + DAY + lateness_days * DAY
-        if state.hasTimedOut:
-            count, total, late, _ = state.get
-            yield pd.DataFrame(
-                {"window_start_s": [start], "kind": ["window"], "rating_count": [count],
-                 "rating_sum": [total], "late_rows": [late]}
-            )
-            # Keep a marker so rows arriving later are recorded as late.
-            state.update((count, total, late, True))
-            return
-        count, total, late, emitted = state.get if state.exists else (0, 0.0, 0, False)
-        new_late = 0
-        seen = 0
-        for pdf in batches:
-            pdf = pdf[pdf["rating"].notna()]
-            seen += len(pdf)
-            on_time = pdf["arrived"].to_numpy() < deadline
-            count += int(on_time.sum())
-            total += float(pdf["rating"].to_numpy()[on_time].sum())
-            new_late += int((~on_time).sum())
-        if seen == 0 and not state.exists:
-            return  # only rows without a score: no window
-        if emitted:
-            if new_late:
-                yield pd.DataFrame(
-                    {"window_start_s": [start], "kind": ["late"], "rating_count": [0],
-                     "rating_sum": [0.0], "late_rows": [new_late]}
-                )
-            state.update((count, total, late, True))
-            return
-        late += new_late
-        if deadline * 1000 <= state.getCurrentWatermarkMs():
-            # Arrivals are already past the deadline: the window is final now.
-            yield pd.DataFrame(
-                {"window_start_s": [start], "kind": ["window"], "rating_count": [count],
-                 "rating_sum": [total], "late_rows": [late]}
-            )
-            state.update((count, total, late, True))
-            return
-        state.update((count, total, late, False))
-        state.setTimeoutTimestamp(deadline * 1000)
-
-    return step
-
-
-def daily_window_emissions(stream: DataFrame, lateness_days: int = 35) -> DataFrame:
-    """Each UTC day window emitted once, when arrivals pass its end + lateness.
-
-    The watermark follows ``loaded_at`` (arrival). A window's state collects
-    on-time and late rows; when the watermark passes the window's deadline
-    the window row (kind 'window') is emitted and never again. Rows for it
-    arriving afterwards are late by definition and are emitted as 'late'
-    records rather than dropped. State is one small row per window.
+
+def window_batches(work_dir: str, totals, keep=None):
+    """A ``foreachBatch`` function that keeps window totals and emits each window once.
+
+    ``totals(rows, before)`` sums a batch per window; its result has
+    window_start_s, deadline, perhaps movie_id, and sums. A version holds the
+    sums of the windows still open and those that close with its batch, when
+    an arrival reaches their deadline. Its name ends in the latest arrival so
+    far. One write commits all of it, and only sums are carried over.
     """
-    # No row filter before the state step: a filter would be pushed below the
-    # watermark and hide rows (such as end-of-input markers) from it.
-    rows = (
-        stream.withWatermark("loaded_at", "0 seconds")
-        .select(
-            (F.floor(F.col("ts") / DAY) * DAY).alias("window_start_s"),
-            "rating",
-            F.unix_seconds("loaded_at").alias("arrived"),
-            "loaded_at",
-        )
-    )
-    return rows.groupBy("window_start_s").applyInPandasWithState(
-        _daily_window_state(lateness_days),
-        _WINDOW_OUTPUT,
-        _WINDOW_STATE,
-        "append",
-        "EventTimeTimeout",
-    )
+    base = work_dir.rstrip("/")
+    keys = {"window_start_s", "deadline", "movie_id"}
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        versions = committed_versions(spark, base)
+        if any(_batch_of(v) == batch_id for v in versions):
+            return  # this batch was applied before a restart
+        earlier = [v for v in versions if _batch_of(v) < batch_id]
+        before = int(earlier[-1].rsplit(".", 1)[1]) if earlier else 0
+        arrived = max(before, batch.agg(F.max(F.unix_seconds("loaded_at"))).first()[0] or 0)
+        rows = totals(batch, before)
+        if earlier:
+            still_open = spark.read.parquet(f"{base}/{earlier[-1]}").where("not closed")
+            rows = rows.unionByName(still_open.select(rows.columns))
+        own_keys = [c for c in rows.columns if c in keys]
+        sums = [F.sum(c).alias(c) for c in rows.columns if c not in keys]
+        rows = rows.groupBy(*own_keys).agg(*sums).withColumn("closed", F.col("deadline") <= arrived)
+        target = f"{base}/{_VERSION}{batch_id}.{uuid.uuid4().hex[:8]}.{arrived}"
+        (keep(rows) if keep else rows).write.mode("errorifexists").parquet(target)
 
-def daily_windows_from_emissions(emitted: DataFrame) -> DataFrame:
-    """Final rows: each emitted window with the late records that followed it."""
-    totals = emitted.groupBy("window_start_s").agg(
-        F.sum(F.when(F.col("kind") == "window", F.col("rating_count"))).alias("rating_count"),
-        F.sum(F.when(F.col("kind") == "window", F.col("rating_sum"))).alias("rating_sum"),
-        F.sum("late_rows").alias("late_rows"),
-    )
-    return daily_windows_result(totals)
-
-
-_TRENDING_OUTPUT = "window_start_s long, rank int, movie_id long, rating_count long"
-_TRENDING_STATE = "movie_ids array<long>, counts array<long>"
-
-
-def _weekly_trending_state(k: int, lateness_days: int, window_days: int):
-    def step(key, batches, state):
-        import numpy as np
-        import pandas as pd
-
-        if key[0] is None or pd.isna(key[0]):
-            return
-        start = int(key[0])
-        deadline = start + (window_days + lateness_days) * DAY
-        if state.exists:
-            ids, counts = state.get
-            tally = dict(zip(ids, counts))
-        else:
-            tally = {}
-        if state.hasTimedOut:
-            state.remove()
-            yield _ranked(start, tally, k)
-            return
-        for pdf in batches:
-            pdf = pdf[pdf["rating"].notna() & (pdf["arrived"] < deadline)]
-            if len(pdf):
-                movies, n = np.unique(pdf["movie_id"].to_numpy(), return_counts=True)
-                for m, c in zip(movies.tolist(), n.tolist()):
-                    tally[m] = tally.get(m, 0) + c
-        if not tally:
-            return  # nothing counts in this window (yet)
-        if deadline * 1000 <= state.getCurrentWatermarkMs():
-            if state.exists:
-                state.remove()
-            yield _ranked(start, tally, k)
-            return
-        state.update((list(tally.keys()), list(tally.values())))
-        state.setTimeoutTimestamp(deadline * 1000)
-
-    return step
-
-
-def _ranked(start: int, tally: dict, k: int):
-    import pandas as pd
-
-    best = sorted(tally.items(), key=lambda mc: (-mc[1], mc[0]))[:k]
-    return pd.DataFrame(
-        {
-            "window_start_s": [start] * len(best),
-            "rank": list(range(1, len(best) + 1)),
-            "movie_id": [m for m, _ in best],
-            "rating_count": [c for _, c in best],
-        }
-    )
+    return apply
 
 
-def weekly_trending_emissions(
-    stream: DataFrame, k: int = 10, lateness_days: int = 35, window_days: int = 7
-) -> DataFrame:
-    """Top k movies of each 7-day window (sliding by a day), emitted once per window.
-
-    A rating is routed to the windows starting on its UTC day and the six
-    days before; each window's state keeps a count per movie of rows that
-    arrived before the window end + lateness. When the arrival watermark
-    passes that deadline, the window's top k is emitted and its state is
-    dropped; nothing arriving later can count in it. State per window is one
-    count per movie rated in it.
-    """
-    rows = stream.withWatermark("loaded_at", "0 seconds").select(
-        "movie_id",
-        "rating",
-        "loaded_at",
-        F.unix_seconds("loaded_at").alias("arrived"),
-        F.explode_outer(
-            F.sequence(
-                F.floor(F.col("ts") / DAY) * DAY - (window_days - 1) * DAY,
-                F.floor(F.col("ts") / DAY) * DAY,
-                F.lit(DAY).cast("bigint"),
-            )
-        ).alias("window_start_s"),
-    )
-    return rows.groupBy("window_start_s").applyInPandasWithState(
-        _weekly_trending_state(k, lateness_days, window_days),
-        _TRENDING_OUTPUT,
-        _TRENDING_STATE,
-        "append",
-        "EventTimeTimeout",
+def run_windows(
+    stream: DataFrame, work_dir: str, checkpoint: str, totals, keep=None, available_now: bool = True
+) -> StreamingQuery:
+    """Start a query that emits each window of the stream once (see :func:`window_batches`)."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        window_batches(work_dir, totals, keep)
     )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
-def trending_from_emissions(emitted: DataFrame) -> DataFrame:
-    return emitted.select(
-        F.timestamp_seconds("window_start_s").alias("window_start"),
-        F.col("rank").cast("int").alias("rank"),
-        "movie_id",
-        "rating_count",
-    )
+def read_windows(spark: SparkSession, work_dir: str) -> DataFrame:
+    """All rows emitted so far."""
+    base = work_dir.rstrip("/")
+    versions = [f"{base}/{v}" for v in committed_versions(spark, base)]
+    return spark.read.parquet(*versions).where("closed")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from support import data_dir
 from reelstats import entrypoints as E
-from reelstats.plans import models as M
+from reelstats.plans.quality import latest_rating_per_user_movie
 
 
 def exact_biases(pdf, lam):
@@ -44,7 +44,7 @@ def test_prediction_beats_movie_mean_on_later_ratings(spark):
     out = E.rating_prediction_model(spark, root).toPandas()
     assert len(out) > 0 and np.isfinite(out.predicted).all()
     ratings = spark.read.parquet(root + "/ratings.parquet").where("rating IS NOT NULL AND ts IS NOT NULL")
-    train = M._latest_per_pair(ratings.where(F.col("ts") < 1704067200))
+    train = latest_rating_per_user_movie(ratings.where(F.col("ts") < 1704067200))
     means = train.groupBy("movie_id").agg(F.avg("rating").alias("m")).toPandas()
     joined = out.merge(means, on="movie_id")
     rmse = np.sqrt(((out.actual - out.predicted) ** 2).mean())
