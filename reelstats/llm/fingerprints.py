@@ -212,7 +212,7 @@ def with_followers(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.select("doc_id").approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.1 / parts)
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    splits = [-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     place = Bucketizer(splits=splits, inputCol="at", outputCol="place", handleInvalid="keep")
     rows = rows.withColumn("at", F.coalesce(F.col("doc_id").cast("double"), F.lit(-float("inf"))))
     rows = place.transform(rows).withColumn("draw", F.xxhash64("text"))

@@ -29,13 +29,13 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 #: Shares that conditions may test, by name.
 FEATURES = {
-    "symbol_share": "n_symbols / word_chars",
-    "upper_share": "n_upper / word_chars",
-    "exclaim_share": "n_exclaims / n_words",
-    "repeat_share": "n_repeat_words / n_words",
-    "duplicate_line_share": "n_dup_lines / n_lines",
-    "distinct_share": "n_distinct / n_words",
-    "word_length": "word_chars / n_words",
+    "symbol_share": "try_divide(n_symbols, word_chars)",
+    "upper_share": "try_divide(n_upper, word_chars)",
+    "exclaim_share": "try_divide(n_exclaims, n_words)",
+    "repeat_share": "try_divide(n_repeat_words, n_words)",
+    "duplicate_line_share": "try_divide(n_dup_lines, n_lines)",
+    "distinct_share": "try_divide(n_distinct, n_words)",
+    "word_length": "try_divide(word_chars, n_words)",
     "words": "double(n_words)",
 }
 

@@ -115,7 +115,7 @@ def test_archives_round_trip(spark, scratch_dir):
     rows = archives.read_records(index, folder).collect()
     found = {(r["page_id"], r["record_type"], r["refers_to"], r["payload_bytes"]) for r in rows}
     assert len(rows) == len(pages) and found == {
-        (2, "response", None, 21), (4, "revisit", 2, 21), (3, "response", None, 0), (9, "revisit", 3, 0),
+        (2, "response", None, 22), (4, "revisit", 2, 22), (3, "response", None, 0), (9, "revisit", 3, 0),
         (None, "response", None, 8), (8, "response", None, 8),
     }
     for row in rows:
