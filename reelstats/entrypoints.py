@@ -29,6 +29,7 @@ from reelstats.plans import (
     stateful,
 )
 from reelstats.session import scratch_path
+from reelstats.sources import text
 from reelstats.sources.raw_lines import folder_name
 from reelstats.sources.tables import TableSet
 
@@ -332,6 +333,28 @@ def all_reports_job(
     )
 
 
+def text_file_reports(
+    spark: SparkSession,
+    ratings: str | list[str],
+    movies: str,
+    users: str,
+    occupations: str,
+    out_dir: str,
+    min_count: int = 5,
+    headers: dict[str, str] | None = None,
+) -> DataFrame:
+    """The six reports straight from delivered text files, given by path."""
+    return reports.all_reports_job(
+        text.scan_ratings(spark, ratings),
+        text.scan_movies(spark, movies),
+        text.scan_users(spark, users),
+        text.scan_occupations(spark, occupations),
+        out_dir,
+        min_count,
+        headers=headers,
+    )
+
+
 def drop_load_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     raw = TableSet(spark, root).raw_lines
     return deliveries.drop_load_job(raw, out_dir or scratch_path(spark, "drop_load"))

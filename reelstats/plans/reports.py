@@ -188,8 +188,11 @@ def report_body(
     return body.select(F.lit("body").alias("section"), "rank", "line")
 
 
-def _text_lines(spark: SparkSession, report: str, body: DataFrame, min_count: int) -> DataFrame:
+def _text_lines(
+    spark: SparkSession, report: str, body: DataFrame, min_count: int, headers: dict[str, str] | None
+) -> DataFrame:
     """All lines of the report file with ordering keys (_part, _rank)."""
+    headers = HEADERS | (headers or {})
 
     def single(text: str, part: int) -> DataFrame:
         return spark.range(1).select(
@@ -204,15 +207,15 @@ def _text_lines(spark: SparkSession, report: str, body: DataFrame, min_count: in
             F.lit(4).alias("_part"), F.col("rank").alias("_rank"), "line"
         )
         parts = [
-            single(HEADERS["movie"], 0),
+            single(headers["movie"], 0),
             listing,
             single("", 2),
-            single(HEADERS["best"].format(min_count=min_count), 3),
+            single(headers["best"].format(min_count=min_count), 3),
             best,
         ]
     else:
         parts = [
-            single(HEADERS[report], 0),
+            single(headers[report], 0),
             body.select(F.lit(1).alias("_part"), F.col("rank").alias("_rank"), "line"),
         ]
     out = parts[0]
@@ -221,9 +224,14 @@ def _text_lines(spark: SparkSession, report: str, body: DataFrame, min_count: in
     return out
 
 
-def write_report(body: DataFrame, report: str, dest: str, min_count: int = 5) -> str:
-    """Publish the report text as a new complete version under ``dest``; returns its path."""
-    lines = _text_lines(body.sparkSession, report, body, min_count)
+def write_report(
+    body: DataFrame, report: str, dest: str, min_count: int = 5, headers: dict[str, str] | None = None
+) -> str:
+    """Publish the report text as a new complete version under ``dest``; returns its path.
+
+    ``headers`` replaces header lines of ``HEADERS`` by report name.
+    """
+    lines = _text_lines(body.sparkSession, report, body, min_count, headers)
     return publish_text(lines, dest, order_cols=["_part", "_rank"])
 
 
@@ -257,6 +265,7 @@ def all_reports_job(
     out_dir: str,
     min_count: int = 5,
     notice: str = NO_BEST_MOVIE,
+    headers: dict[str, str] | None = None,
 ) -> DataFrame:
     """Write the six reports into ``out_dir/<report>``, each replacing an earlier one.
 
@@ -268,18 +277,18 @@ def all_reports_job(
     """
     spark = ratings.sparkSession
     tables = [ratings, movies, users, occupations]
-    inputs = _digest(tables, min_count, notice, *HEADERS.values())
+    inputs = _digest(tables, min_count, notice, *(HEADERS | (headers or {})).items())
     counts = []
     for report in REPORTS:
         dest = f"{out_dir.rstrip('/')}/{report}"
         path = version_made_from(spark, dest, inputs)
         if path is None:
             body = report_body(report, ratings, movies, users, occupations, min_count, notice)
-            path = write_report(body, report, dest, min_count)
+            path = write_report(body, report, dest, min_count, headers)
             mark_version(spark, path, inputs)
         total = spark.read.text(path).count()
-        headers = 3 if report == "movie" else 1  # the header lines and the blank separator
-        counts.append((report, total - headers))
+        extra = 3 if report == "movie" else 1  # the header lines and the blank separator
+        counts.append((report, total - extra))
     return spark.createDataFrame(counts, "report string, body_lines bigint")
 
 

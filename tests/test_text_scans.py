@@ -4,9 +4,13 @@ import os
 
 import pytest
 
+from reelstats import entrypoints as E
+from reelstats.functions import AGE_LABELS
 from reelstats.plans import rating_stats as R
 from reelstats.plans import reports as REP
+from reelstats.plans.reports import HEADERS
 from reelstats.sources import text
+from reelstats.sources.sinks import read_current_text
 
 # Made-up delivery files for the test: duplicate ids, unknown keys, an empty
 # genre field, a gender outside F/M, an unlisted occupation and year edges.
@@ -120,3 +124,47 @@ def test_utc_year_around_the_epoch(spark):
     df = spark.createDataFrame([(1, 1, 4.0, -1), (1, 2, 4.0, 0)], "user_id long, movie_id long, rating double, ts long")
     years = sorted(r.year for r in R.yearly_rating_stats(df).collect())
     assert years == [1969, 1970]
+
+
+def test_six_reports_from_text_files(spark, scratch_dir):
+    """Invented deliveries; the whole text of each report is written out by hand."""
+    files = {
+        "ratings_1.txt": "1,10,4.0,1577836800\r\n2,10,3.0,1577836800\r\n1,20,5.0,1609459200",
+        "ratings_2.txt": "3,10,4.5,1609459200\r\n9,20,2.0,1609459200",
+        "movies.txt": '10,Alpha: Part II (2001),Drama|Noir\r\n20,"Beta, The (2002)",Drama\r\n30,Unrated (2003),Noir',
+        "users.txt": "1,F,17,1,01234\r\n2,M,35,2,20000\r\n3,F,60,7,30000",
+        "occupation.txt": "1,Baker\r\n2,Pilot",
+    }
+    for name, content in files.items():
+        with open(f"{scratch_dir}/{name}", "w", newline="") as f:
+            f.write(content)
+    at = lambda name: f"{scratch_dir}/{name}"
+    E.text_file_reports(
+        spark, [at("ratings_1.txt"), at("ratings_2.txt")], at("movies.txt"), at("users.txt"),
+        at("occupation.txt"), at("out"), min_count=3, headers={"yearly": "By year"},
+    )
+    age = lambda *cells: ", ".join(f"{label}: {cell}" for label, cell in zip(AGE_LABELS, cells, strict=True))
+    want = {
+        "movie": [
+            HEADERS["movie"], "MovieID: 10, Title: Alpha: Part II (2001), Avg: 3.83, Count: 3",
+            "MovieID: 20, Title: Beta, The (2002), Avg: 3.50, Count: 2", "",
+            HEADERS["best"].format(min_count=3), "Title: Alpha: Part II (2001), Avg: 3.83, Count: 3",
+        ],
+        "genre": [HEADERS["genre"], "Genre: Noir, Avg: 3.83, Count: 3", "Genre: Drama, Avg: 3.70, Count: 5"],
+        "gender": [
+            HEADERS["gender"], "MovieID: 10, Title: Alpha: Part II (2001), F: 4.25(2), M: 3.00(1)",
+            "MovieID: 20, Title: Beta, The (2002), F: 5.00(1), M: N/A",
+        ],
+        "age_group": [
+            HEADERS["age_group"],
+            "MovieID: 10, Title: Alpha: Part II (2001), " + age("4.00(1)", "N/A", "N/A", "3.00(1)", "N/A", "4.50(1)"),
+            "MovieID: 20, Title: Beta, The (2002), " + age("5.00(1)", *["N/A"] * 5),
+        ],
+        "occupation": [
+            HEADERS["occupation"], "Occupation: Baker, Avg: 4.50, Count: 2",
+            "Occupation: Unknown, Avg: 3.25, Count: 2", "Occupation: Pilot, Avg: 3.00, Count: 1",
+        ],
+        "yearly": ["By year", "Year: 2020, Avg: 3.50, Count: 2", "Year: 2021, Avg: 3.83, Count: 3"],
+    }
+    for report, lines in want.items():
+        assert [r.value for r in read_current_text(spark, at(f"out/{report}")).collect()] == lines, report
