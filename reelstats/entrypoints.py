@@ -202,8 +202,11 @@ def shard_audit(spark: SparkSession, root: str) -> DataFrame:
     return activity.shard_audit(TableSet(spark, root).ratings)
 
 
-def user_rating_sessions(spark: SparkSession, root: str, gap: int = 1800) -> DataFrame:
-    return activity.user_rating_sessions(TableSet(spark, root).ratings, gap)
+def user_rating_sessions(
+    spark: SparkSession, root: str, gap: int = 1800, work_dir: str | None = None
+) -> DataFrame:
+    work_dir = work_dir or scratch_path(spark, "sessions")
+    return activity.user_rating_sessions(TableSet(spark, root).ratings, gap, work_dir=work_dir)
 
 
 # ---------------------------------------------------------------- ranking

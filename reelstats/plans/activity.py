@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelstats.functions import utc_date, utc_month, utc_month_start, utc_year
 from reelstats.operators.aggregates import counted, rating_totals, with_mean
 from reelstats.plans.common_sql import UTC_MONTH_SQL, UTC_YEAR_SQL
+from reelstats.sources.sinks import inputs_digest, resumable
 
 
 def _rated_with_time(ratings: DataFrame) -> DataFrame:
@@ -210,7 +211,9 @@ FROM ratings GROUP BY shard
 """
 
 
-def user_rating_sessions(ratings: DataFrame, gap: int = 1800, bucket_seconds: int = 86400) -> DataFrame:
+def user_rating_sessions(
+    ratings: DataFrame, gap: int = 1800, bucket_seconds: int = 86400, work_dir: str | None = None
+) -> DataFrame:
     """Sessions per user: runs of ratings with no gap longer than ``gap`` seconds.
 
     A heavy rater's history is not sorted in one task. Rows are split into
@@ -218,7 +221,12 @@ def user_rating_sessions(ratings: DataFrame, gap: int = 1800, bucket_seconds: in
     bucket's first row starts a session only if the previous non-empty bucket
     of the user ended more than ``gap`` earlier. Bucket summaries (one row per
     user and day) carry the open session across bucket boundaries.
+
+    With ``work_dir`` the marked rows and the sessions are kept there. A run
+    that stopped goes on from what is complete, if ratings and gap are still
+    the same.
     """
+    inputs = inputs_digest([ratings], gap, bucket_seconds) if work_dir else ""
     rows = _rated_with_time(ratings).select(
         "user_id",
         "movie_id",
@@ -235,6 +243,8 @@ def user_rating_sessions(ratings: DataFrame, gap: int = 1800, bucket_seconds: in
         "_open_local",
         F.max("_local_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)),
     )
+    if work_dir:
+        marked = resumable(marked, f"{work_dir}/marked", inputs)
     buckets = marked.groupBy("user_id", "_bucket").agg(
         F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.max("_local_start").alias("_last_local")
     )
@@ -261,11 +271,12 @@ def user_rating_sessions(ratings: DataFrame, gap: int = 1800, bucket_seconds: in
     located = marked.join(buckets, on=["user_id", "_bucket"]).withColumn(
         "session_start", F.coalesce("_open_local", "_carry_in")
     )
-    return located.groupBy("user_id", "session_start").agg(
+    sessions = located.groupBy("user_id", "session_start").agg(
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("ratings"),
         F.countDistinct("movie_id").alias("distinct_movies"),
     )
+    return resumable(sessions, f"{work_dir}/sessions", inputs) if work_dir else sessions
 
 
 USER_RATING_SESSIONS_SQL = """

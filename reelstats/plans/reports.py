@@ -10,8 +10,6 @@ that order, so no step gathers a report into one task.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,12 @@ from reelstats.operators.aggregates import filter_min_count
 from reelstats.operators.ordering import first_or_notice, global_rank
 from reelstats.plans import rating_stats as R
 from reelstats.session import materialize
-from reelstats.sources.sinks import mark_version, publish_text, version_made_from
+from reelstats.sources.sinks import (
+    inputs_digest,
+    mark_version,
+    publish_text,
+    version_made_from,
+)
 
 REPORTS = ["movie", "genre", "gender", "age_group", "occupation", "yearly"]
 
@@ -277,7 +280,7 @@ def all_reports_job(
     """
     spark = ratings.sparkSession
     tables = [ratings, movies, users, occupations]
-    inputs = _digest(tables, min_count, notice, *(HEADERS | (headers or {})).items())
+    inputs = inputs_digest(tables, min_count, notice, *(HEADERS | (headers or {})).items())
     counts = []
     for report in REPORTS:
         dest = f"{out_dir.rstrip('/')}/{report}"
@@ -292,17 +295,6 @@ def all_reports_job(
     return spark.createDataFrame(counts, "report string, body_lines bigint")
 
 
-def _digest(tables: list[DataFrame], *parameters: object) -> str:
-    """Hex digest of parameters and of all rows of the tables, in whatever order they come."""
-    parts = [repr(parameters)]
-    for table in tables:
-        row = F.xxhash64(*table.columns)
-        parts.append(repr(tuple(table.agg(
-            F.count(F.lit(1)), F.sum(F.shiftright(row, 20)), F.sum(row.bitwiseAND(F.lit(0xFFFFF)))
-        ).first())))
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:32]
-
-
 # Plain SQL of the report bodies (DuckDB's printf rounds like the reports).
 _MEAN = "printf('%.2f', {x})"
 

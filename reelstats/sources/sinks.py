@@ -15,10 +15,12 @@ works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
 
@@ -65,6 +67,16 @@ def current_version(spark: SparkSession, dest: str) -> str | None:
     return None
 
 
+def inputs_digest(tables: list[DataFrame], *parameters: object) -> str:
+    """Hex digest of parameters and of all rows of the tables, in whatever order they come."""
+    parts = [repr(parameters)]
+    for table in tables:
+        row = F.xxhash64(*table.columns)
+        sums = F.sum(F.shiftright(row, 20)), F.sum(row.bitwiseAND(F.lit(0xFFFFF)))
+        parts.append(repr(tuple(table.agg(F.count(F.lit(1)), *sums).first())))
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:32]
+
+
 def mark_version(spark: SparkSession, path: str, inputs: str) -> None:
     """Record in a complete version what it was made from; readers skip such files."""
     write_marker(spark, f"{path}/_inputs_{inputs}")
@@ -100,6 +112,16 @@ def publish_parquet(df: DataFrame, dest: str, partition_by: list[str] | None = N
     return path
 
 
+def resumable(df: DataFrame, dest: str, inputs: str) -> DataFrame:
+    """``df`` as a table under ``dest``, taken from there if it was made from the same inputs."""
+    spark = df.sparkSession
+    path = version_made_from(spark, dest, inputs)
+    if path is None:
+        path = publish_parquet(df, dest)
+        mark_version(spark, path, inputs)
+    return spark.read.parquet(path)
+
+
 def read_current_text(spark: SparkSession, dest: str) -> DataFrame | None:
     path = current_version(spark, dest)
     return None if path is None else spark.read.text(path)

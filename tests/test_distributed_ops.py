@@ -1,5 +1,6 @@
 """Distributed building blocks against single-machine answers on invented rows."""
 
+import os
 import random
 
 import pytest
@@ -86,3 +87,17 @@ def test_sessions_chain_across_day_buckets(spark):
     )
     got = sorted(tuple(r) for r in user_rating_sessions(df, 1800).collect())
     assert got == plain_sessions(events, 1800)
+
+
+def test_sessions_resume_from_what_is_complete(spark, scratch_dir):
+    """Made-up ratings: the second run finds only the marked rows, the third has one rating more."""
+    rows = [(u, m, 4.0, 1000 * m) for u in range(3) for m in range(6)]
+    table = lambda rows: spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long")
+    run = lambda rows: sorted(map(tuple, user_rating_sessions(table(rows), 1800, work_dir=scratch_dir).collect()))
+    first = run(rows)
+    written = {name: os.listdir(f"{scratch_dir}/{name}") for name in ("marked", "sessions")}
+    (version,) = written["sessions"]
+    os.remove(f"{scratch_dir}/sessions/{version}/_SUCCESS")  # as if stopped before the last step ended
+    assert run(rows) == first == plain_sessions([(u, m, ts) for u, m, _, ts in rows], 1800)
+    assert os.listdir(f"{scratch_dir}/marked") == written["marked"]
+    assert len(run([*rows, (9, 1, 4.0, 5)])) == len(first) + 1
