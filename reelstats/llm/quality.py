@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelstats.llm import totals
 from reelstats.llm import words as W
 
 #: Characters that count as symbols.
 SYMBOLS = "#*$%&|<>"
-#: Labelled rows that the rules are learned from; the first by a hash of doc_id if there are more.
+#: Labelled documents that the rules are learned from, chosen by a hash of doc_id if there are more.
 MOST_LABELLED = 20_000
 #: Fewest words of a document, and the largest share (%) of words in repeated five-word windows.
 LEAST_WORDS, MOST_REPEATED = 10, 20
@@ -204,15 +205,13 @@ def verdict(rules: Sequence[Rule]) -> Column:
 
 
 def train(documents: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> list[Rule]:
-    """Rules learned from `labels` (doc_id, quality: 0 is bad) of at most `most` documents."""
-    chosen = (
-        labels.where("quality is not null and doc_id is not null")
-        .groupBy("doc_id").agg(F.min("quality").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    )
+    """Rules learned from `labels` (doc_id, quality: 0 is bad) of about `most` documents."""
+    known = labels.where("quality is not null and doc_id is not null")
+    known = known.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    chosen = totals.bounded_sample(known, "doc_id", most)
     columns = [F.coalesce(F.expr(e), F.lit(0.0)).alias(k) for k, e in FEATURES.items()]
     rows = measure(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    rows = rows.orderBy("doc_id", *_COUNTS).limit(most).select(*columns, "quality").toPandas()
+    rows = rows.dropDuplicates(["doc_id"]).select("doc_id", *columns, "quality").toPandas().sort_values("doc_id")
     return learn_rules({k: rows[k].to_numpy(float) for k in FEATURES}, rows["quality"].to_numpy() == 0)
 
 

@@ -65,3 +65,9 @@ def task_number() -> int:
 def columns_of(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[pa.Array, ...]]:
     for batch in batches:
         yield tuple(batch.column(name) for name in names)
+
+
+def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """About `most` rows, or all if there are fewer, chosen by a hash of `key`; no row is sorted."""
+    share = min(1.0, most / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int(share * (1 << 40)))

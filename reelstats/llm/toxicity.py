@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelstats.llm import totals
 from reelstats.llm import words as W
 
 #: Labelled documents of each class that the scores are learned from.
 PER_CLASS = 8_000
-#: Pseudo-count of the Dirichlet prior, spread over the tokens as they occur in all labelled text.
-PRIOR = 500.0
-#: Tokens with a score of their own, and the log-likelihood ratio that they need at least.
-MOST_TOKENS, SURE = 50_000, 25.0
+#: Pseudo-count of the symmetric Dirichlet prior: rarely seen tokens stay near even odds.
+PRIOR = 1.0
+#: Tokens with a score of their own; the log-likelihood ratio and the log-odds that they need at least.
+MOST_TOKENS, SURE, LEAST = 50_000, 25.0, 3.0
 #: Score of all other tokens, as a share of the mean learned score: passages end after a few.
 OTHERS = 0.1
 
@@ -108,14 +109,15 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, flo
 def train(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
     """Token scores and calibration from `documents` (doc_id, text) and `labels` (doc_id, toxic).
 
-    At most `per_class` documents of each class are used, the first by a hash of doc_id. Documents
-    with contradicting labels count as toxic.
+    About `per_class` documents of each class are used, chosen by a hash of doc_id. Documents with
+    contradicting labels count as toxic.
     """
     one = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(
         F.max("toxic").alias("toxic")
     )
-    parts = [one.where(f"toxic = {k}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
+    parts = [totals.bounded_sample(one.where(f"toxic = {k}"), "doc_id", per_class) for k in (0, 1)]
     chosen = documents.select("doc_id", "text").join(F.broadcast(parts[0].unionByName(parts[1])), "doc_id")
+    chosen = chosen.dropDuplicates(["toxic", "text"])  # copies would vouch for each other's words
     tokens = F.regexp_extract_all(F.translate("text", _UPPER, _UPPER.lower()), F.lit(TOKEN), F.lit(0))
     # A token counts once per document, so that one long document can't teach much by itself.
     counted = (
@@ -126,16 +128,15 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -
     )
     sums = counted.agg(F.sum("bad"), F.sum("good")).first()
     bad, good = sums[0] or 0.0, sums[1] or 0.0
-    prior = PRIOR * (F.col("bad") + F.col("good")) / max(1.0, bad + good)
-    a, b = F.col("bad") + prior, F.col("good") + prior
-    odds = F.log(a / (bad + PRIOR - a)) - F.log(b / (good + PRIOR - b))
+    a, b = F.col("bad") + PRIOR, F.col("good") + PRIOR
+    odds = F.log(a / b) + float(np.log((good + PRIOR) / (bad + PRIOR)))
     share = bad / max(1.0, bad + good)
     both = F.col("bad") + F.col("good")
     gain = lambda n, part: F.when(n > 0, n * F.log(n / (both * max(part, 1e-9)))).otherwise(0.0)
     ratio = 2 * (gain(F.col("bad"), share) + gain(F.col("good"), 1 - share))
     scored = (
         counted.withColumn("score", odds).withColumn("ratio", ratio)
-        .where((F.col("score") > 0) & (F.col("ratio") >= SURE))
+        .where((F.col("score") >= LEAST) & (F.col("ratio") >= SURE))
         .orderBy(F.desc("ratio"), "token").limit(MOST_TOKENS)
         .select("token", "score").toPandas()
     )
