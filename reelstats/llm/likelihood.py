@@ -182,6 +182,19 @@ def _partial(columns: list) -> pa.RecordBatch:
     )
 
 
+def _most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """At most `most` rows, all those whose count (times) is above some level; no row is sorted."""
+    level = F.floor(F.log2(F.col("times") + 1.0) * 16)
+    sizes = words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    total, lowest = 0, None
+    for row in sizes:
+        total += row["count"]
+        if total > most:
+            break
+        lowest = row["level"]
+    return words.where(F.lit(False) if lowest is None else level >= lowest)
+
+
 def score_documents(documents: DataFrame, held_out: Column, ranks: bytes) -> DataFrame:
     """Scores of each row of `documents` (doc_id, text), learned from those not `held_out`.
 
@@ -200,7 +213,7 @@ def score_documents(documents: DataFrame, held_out: Column, ranks: bytes) -> Dat
     scores = np.log(uses / uses.sum())
     words = materialize(counted.mapInArrow(_score_words(ranks, scores, n, distinct), _SCORES), "word-scores")
 
-    sent = words.orderBy(F.desc("times"), "word").limit(MOST_SENT).toPandas()
+    sent = _most_frequent(words, MOST_SENT).toPandas()
     places = {bytes(word): k for k, word in enumerate(sent["word"])}
     arrays = (sent["times"].to_numpy() > 0, sent["base"].to_numpy(float), sent["score"].to_numpy(float))
     partial = documents.mapInArrow(_sum_sent(places, *arrays), _PARTIAL).alias("d")
