@@ -74,10 +74,13 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    vectors: list[np.ndarray], labels: np.ndarray, classes: int, *, alpha: float = 2.0, beta: float = 1.0,
+    vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int, *, alpha: float = 2.0, beta: float = 1.0,
     l1: float = 0.02, l2: float = 0.1, passes: int = 3, seed: int = 5,
 ) -> np.ndarray:
-    """Weights (class, slot) by follow-the-regularised-leader with per-coordinate rates."""
+    """Weights (class, slot) by follow-the-regularised-leader with per-coordinate rates.
+
+    A vector is given by its slots that aren't 0 and their values.
+    """
     z, n = np.zeros((classes, SLOTS)), np.zeros((classes, SLOTS))
 
     def weights(slots) -> np.ndarray:
@@ -88,8 +91,8 @@ def fit(
     random = np.random.default_rng(seed)
     for _ in range(passes):
         for k in random.permutation(len(vectors)):
-            slots = np.flatnonzero(vectors[k])
-            values, w = vectors[k][slots], weights(slots)
+            slots, values = vectors[k]
+            w = weights(slots)
             error = _softmax(w @ values)
             error[labels[k]] -= 1.0
             gradient = error[:, None] * values
@@ -144,12 +147,11 @@ def train(documents: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageMod
     labels = rows["lang"].map({name: k for k, name in enumerate(languages)}).to_numpy()
     vectors = []
     for slots, counts in zip(rows["slots"], rows["counts"], strict=True):
-        dense = np.zeros(SLOTS)
-        dense[np.frombuffer(slots, np.uint16)] = np.frombuffer(counts, np.uint32)
-        vectors.append(_vector(dense, idf))
+        own = np.frombuffer(slots, np.uint16)
+        vectors.append((own, _vector(np.frombuffer(counts, np.uint32), idf[own])))
     aside = np.arange(len(rows)) % 5 == 4
     weights = fit([v for v, a in zip(vectors, aside, strict=True) if not a], labels[~aside], len(languages))
-    scores = np.array([weights @ v for v, a in zip(vectors, aside, strict=True) if a])
+    scores = np.array([weights[:, own] @ v for (own, v), a in zip(vectors, aside, strict=True) if a])
     return LanguageModel(languages, idf, weights, calibrate(scores, labels[aside]))
 
 
