@@ -160,6 +160,9 @@ class Encoder:
             place += length[token]
         return out
 
+    def forget_parts(self) -> None:
+        self._parts.clear()
+
     def _encode_pieces(self, text: str) -> bytes:
         out = []
         for piece in _SPLIT.findall(text):
@@ -229,6 +232,7 @@ def encode_documents(documents: DataFrame, ranks: bytes) -> DataFrame:
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, "ids"])
+        encoder.forget_parts()  # the worker lives on and may do other work next
 
     return kept.mapInArrow(run, schema)
 
