@@ -34,9 +34,9 @@ PARTS = 64
 #: Slots of the table that says which sets are wanted; it lets some others pass, the more it is full.
 WANTED = 1 << 21
 #: Hubs of each list in the first round; they double each round.
-HUBS = 32
+HUBS = 20
 #: Lists are expanded in full once that gives fewer than so many pairs for each row listed at first.
-PAIRS_PER_ROW = 32
+PAIRS_PER_ROW = 36
 
 _SIZES = "doc_id long, size long, digest long, " + totals.SCHEMA
 _ENTRIES = "shingle long, digest long, size int, place int"
