@@ -40,6 +40,8 @@ PAIRS_PER_ROW = 36
 
 _SIZES = "doc_id long, size long, digest long, " + totals.SCHEMA
 _ENTRIES = "shingle long, digest long, size int, place int"
+#: Columns of a pair, each with that of the other side.
+_SIDES = [(f"{name}{x}", f"{name}{y}") for name in ("", "size_") for x, y in ("ab", "ba")]
 _SETS = "digest long, size int, shingles binary, parts binary"
 
 
@@ -67,7 +69,10 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(counts, _slots(own), 1)
         ids, empty = batch.column("doc_id").cast(pa.int64()), [None] * batch.num_rows
         yield pa.RecordBatch.from_arrays(
-            [ids, pa.array(sizes), pa.array(digests), pa.array(empty, pa.int32()), pa.array(empty, pa.int32()), pa.array(empty, pa.binary())],
+            [
+                ids, pa.array(sizes), pa.array(digests),
+                *(pa.array(empty, kind) for kind in (pa.int32(), pa.int32(), pa.binary())),
+            ],
             names,
         )
     rows = totals.vector_rows(counts, totals.task_number())
@@ -230,7 +235,12 @@ def _link_classes(entries: DataFrame, documents: DataFrame, similar: int) -> Dat
             rows = rows.withColumn("root", F.coalesce("root", "digest"))
         lists = (
             rows.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("shingle").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count(F.lit(1)).alias("groups"))
+            .groupBy("shingle")
+            .agg(
+                F.sum("n").alias("n"),
+                F.sum(F.col("n") * F.col("n")).alias("within"),
+                F.count(F.lit(1)).alias("groups"),
+            )
             .where("groups > 1")
         )
         load = lists.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
@@ -251,10 +261,9 @@ def _link_classes(entries: DataFrame, documents: DataFrame, similar: int) -> Dat
                 .select("shingle", "hub.*")
             )
         pairs = side("a", hubs).join(side("b", rows), "shingle").where("root_a != root_b")
-        pairs = pairs.where("a < b") if full else pairs.select(
-            *[F.when(F.col("a") < F.col("b"), F.col(x)).otherwise(F.col(y)).alias(x)
-              for x, y in (("a", "b"), ("b", "a"), ("size_a", "size_b"), ("size_b", "size_a"), ("place_a", "place_b"), ("place_b", "place_a"))]
-        )
+        # A hub may come first or second; the smaller digest is a in either case.
+        swapped = [F.when(F.col("a") < F.col("b"), F.col(x)).otherwise(F.col(y)).alias(x) for x, y in _SIDES]
+        pairs = pairs.where("a < b") if full else pairs.select(*swapped)
         pairs = materialize(_candidates(pairs, similar, full), "candidates")
         if sets is None:  # what later rounds compare is in these lists, too
             sets = _sets_of(documents, pairs.selectExpr("explode(array(a, b)) digest") if full else rows)

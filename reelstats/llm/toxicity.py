@@ -146,7 +146,7 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -
     other = -OTHERS * float(scores.mean()) if len(scores) else -1.0
     draft = ToxicityModel(hashes[order], scores, other, 1.0, 0.0, 1.0, 0.0)
     seen = score_documents(chosen, draft).select("toxic", "best", "n_tokens").toPandas()
-    return calibrate(draft, seen["best"].to_numpy(float), seen["n_tokens"].to_numpy(float), seen["toxic"].to_numpy(float))
+    return calibrate(draft, *(seen[c].to_numpy(float) for c in ("best", "n_tokens", "toxic")))
 
 
 def calibrate(model: ToxicityModel, best: np.ndarray, n: np.ndarray, toxic: np.ndarray) -> ToxicityModel:

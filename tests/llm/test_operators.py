@@ -168,19 +168,19 @@ def test_settle_keeps_the_sum_and_the_chances():
 
 
 @pytest.fixture(scope="module")
-def reference():
+def library():
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     ranks = bpe.parse_ranks(rank_table())
     return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-def test_transducer_equals_merging(reference):
+def test_transducer_equals_merging(library):
     encoder, draw = bpe.encoder_of(rank_table()), random.Random(8)
     texts = ["".join(draw.choices("aeinrst  \n\t'é語🙂0129.,!\x1c\x85", k=draw.randint(0, 40))) for _ in range(3000)]
     texts += [x for x in odd_texts() if x] + ["".join(draw.choices("abcde", k=70_000))]
     for text in texts:
         ids = list(encoder.encode(text))
-        assert ids == reference.encode_ordinary(text)
+        assert ids == library.encode_ordinary(text)
         assert "".join(bpe.decode(ids, encoder.tokens)) == text
 
 
@@ -190,11 +190,11 @@ def test_decoder_waits_for_whole_characters(monkeypatch):
     assert list(bpe.decode([0, 1, 2, 3], tokens)) == ["a", "", "語", "�", ""]
 
 
-def test_documents_round_trip(odd, empty, reference):
+def test_documents_round_trip(odd, empty, library):
     encoded = bpe.encode_documents(odd, rank_table())
     for row in bpe.decode_documents(encoded, rank_table()).collect():
         assert row["decoded"] == (row["text"] or "") and row["n_words"] == 5
-        assert row["ids"] == reference.encode_ordinary(row["text"] or "")
+        assert row["ids"] == library.encode_ordinary(row["text"] or "")
     assert bpe.encode_documents(empty, rank_table()).count() == 0
 
 
