@@ -298,12 +298,16 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
     classes = sizes.where("size > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
     roots = _link_classes(entries, usable, similar)
 
-    groups = classes.withColumn("component", F.col("first"))
+    groups = classes.selectExpr("digest class", "first component")
     if roots is not None:
-        linked = classes.join(roots.withColumnRenamed("node", "digest"), "digest")
-        least = linked.groupBy("root").agg(F.min("first").alias("component"))
-        groups = classes.join(linked.join(least, "root").select("digest", "component"), "digest", "left")
-    groups = groups.select(F.col("digest").alias("class"), F.coalesce("component", "first").alias("component"))
+        # Each class with its root, or itself, and then with the least document of that root.
+        both = classes.selectExpr("digest", "first", "cast(null as long) root").union(
+            roots.selectExpr("node", "cast(null as long)", "root")
+        )
+        rooted = both.groupBy("digest").agg(F.min("first").alias("first"), F.min("root").alias("root"))
+        rooted = rooted.withColumn("root", F.coalesce("root", "digest"))
+        least = rooted.groupBy("root").agg(F.min("first").alias("component"))
+        groups = rooted.join(least, "root").selectExpr("digest class", "component")
     own = (F.col("digest") == F.col("class")) & (F.col("size") > 0) & F.col("doc_id").isNotNull()
     return sizes.join(groups, own, "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
