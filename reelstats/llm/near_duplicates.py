@@ -126,7 +126,8 @@ def _full_sets(wanted: bytes):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen, seen = np.unpackbits(np.frombuffer(wanted, np.uint8)), set()
-        for batch in batches:
+        small = (b.slice(k, 1000) for b in batches for k in range(0, b.num_rows, 1000))  # sets outweigh texts
+        for batch in small:
             out = []
             for _, own, digest in _shingle_sets(batch.column("text")):
                 if len(own) and chosen[_wanted_slot(digest)] and digest not in seen:
