@@ -35,7 +35,11 @@ BITS, SET_BITS, FULL = 2048, 5, 160
 _COUNT = np.arange(WINDOW + 2)
 #: c log2 c for each count c, as whole numbers so that sums are exact.
 _TERM = np.round(_COUNT * np.log2(np.maximum(_COUNT, 1)) * (1 << 16)).astype(np.int64)
+#: What one more occurrence adds to the term of a count.
+_GAIN = np.diff(_TERM)
 _TOP = int(_TERM[WINDOW])
+#: Bytes compared at once, few enough to stay in a processor's cache.
+_NEARBY = 1 << 16
 _POWERS = np.full(WINDOW, 0xD1342543DE82EF95, np.uint64)
 _POWERS[0] = 1
 with np.errstate(over="ignore"):
@@ -50,47 +54,42 @@ def _step_of(sums: np.ndarray) -> np.ndarray:
 def window_entropies(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Entropy step of the window that begins at each byte; windows may run out of their text.
 
-    Moving on by one byte changes the counts of two values only. How often a value occurs in a
-    window is the distance between two places in the list of all its occurrences.
+    Moving on by one byte changes the counts of two values only: the one that enters is compared with
+    the 63 bytes before it, the one that leaves with the 63 after it.
     """
     n = len(data)
     if n < WINDOW:
         return np.zeros(0, np.int64)
-    order = np.argsort(data, kind="stable")
-    value = data[order].astype(np.int64) * n
-    keys, rank = value + order, np.arange(n)
-    before, after = np.empty(n, np.int64), np.empty(n, np.int64)
-    before[order] = rank - np.searchsorted(keys, value + np.maximum(order - WINDOW, 0))
-    after[order] = np.searchsorted(keys, value + np.minimum(order + WINDOW, n)) - rank
-    change = _TERM[before + 1] - _TERM[before]
-    leaving = after[:-WINDOW]
-    change[WINDOW:] += _TERM[leaving - 1] - _TERM[leaving]
+    before, after = np.zeros(n, np.uint8), np.zeros(n, np.uint8)
+    for first in range(0, n, _NEARBY):
+        last = min(n, first + _NEARBY)
+        for k in range(1, WINDOW):
+            start = max(first, k)
+            same = (data[start:last] == data[start - k : last - k]).view(np.uint8)
+            before[start:last] += same
+            after[start - k : last - k] += same
+    change = _GAIN[before]
+    change[WINDOW:] -= _GAIN[after[:-WINDOW]]
     change[WINDOW:][data[WINDOW:] == data[:-WINDOW]] = 0
     return _step_of(np.cumsum(change)[WINDOW - 1 :])
 
 
-def _block_entropies(data: np.ndarray) -> np.ndarray:
-    """Entropy steps of the windows that begin at every 64th byte."""
-    blocks = np.sort(data[: len(data) // WINDOW * WINDOW].reshape(-1, WINDOW), axis=1)
-    edge = np.ones((len(blocks), WINDOW + 1), bool)
-    edge[:, 1:-1] = blocks[:, 1:] != blocks[:, :-1]
-    row, place = np.nonzero(edge)
-    same = row[1:] == row[:-1]
-    terms = np.where(same, _TERM[np.where(same, np.diff(place), 0)], 0)
-    return _step_of(np.bincount(row[:-1], terms, len(blocks)).astype(np.int64)) if len(blocks) else row
-
-
 def _histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(STEPS, np.int64)
     for batch in batches:
         data, offsets = W.utf8(batch.column("text"))
-        for k in range(0, len(data), W.PIECE):
-            counts += np.bincount(_block_entropies(data[k : k + W.PIECE]), minlength=STEPS)
+        for first, last in W.groups(offsets):
+            part, at = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+            steps = window_entropies(part, at)
+            inside = np.ones(len(steps), bool)
+            crossing = (at[1:-1, None] - np.arange(1, WINDOW)).ravel()
+            inside[crossing[(crossing >= 0) & (crossing < len(steps))]] = False
+            counts += np.bincount(steps[inside], minlength=STEPS)
     yield totals.vector_rows(counts, totals.task_number())
 
 
 def rarity(documents: DataFrame) -> np.ndarray:
-    """Rank of each entropy step, the rarest first, counted over all texts of `documents`.
+    """Rank of each entropy step, the rarest first, counted over every window of all texts.
 
     Windows of one or two different bytes say nothing; their steps rank last.
     """

@@ -307,6 +307,22 @@ def test_entropies_of_all_windows():
         assert abs(found[start] - entropy / 6 * fingerprints.STEPS) <= 1.01
 
 
+def test_rarity_counts_every_window(spark):
+    """Also where texts are short, and however rows are dealt to batches."""
+    texts = [prose(200 + k, 5 + 7 * (k % 9), "abcdefghijklmnopqrstuvwxyz"[: 3 + k % 20]) for k in range(120)] + [None, ""]
+    counts = np.zeros(fingerprints.STEPS, np.int64)
+    for text in texts:
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        for start in range(len(data) - 63):
+            counts[fingerprints.window_entropies(data[start : start + 64], np.array([0, 64]))[0]] += 1
+    expected = np.empty(fingerprints.STEPS, np.int64)
+    expected[np.argsort(counts, kind="stable")] = np.arange(fingerprints.STEPS)
+    expected[: fingerprints.STEPS // 6] = fingerprints.STEPS
+    documents = spark.createDataFrame([(text,) for text in texts], "text string")
+    for parts in (1, 7):
+        assert (fingerprints.rarity(documents.repartition(parts)) == expected).all()
+
+
 def test_fingerprints_follow_edits(odd, empty):
     ranks = fingerprints.rarity(odd)
     found = {r["doc_id"]: r for r in fingerprints.compare_edited(odd, ranks).collect()}
