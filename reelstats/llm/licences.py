@@ -1,11 +1,18 @@
 """Licence scans by digest: canonical texts are hashed and joined to the digests of known licences.
 
-Canonical form: lower case, no copyright lines, one spelling for words with several, and single
+Canonical form: lower case, no copyright statements, one spelling for words with several, and single
 spaces in place of punctuation and white space. Only built-in column functions are used.
+
+Long texts are in the folder licence_texts, one file per licence: its titles, its terms and what may
+follow them. Lines of %% part these three, lines of %| part alternatives. Titles and endings may be
+left out.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +24,8 @@ SPELLINGS = (
     ("acknowledgement", "acknowledgment"),
     ("favour", "favor"),
     ("https", "http"),
-    ("copyright holders", "copyright holder"),
     ("copyright owner", "copyright holder"),
+    ("copyright holders", "copyright holder"),
 )
 
 #: Licence names as notices write them, by SPDX identifier.
@@ -51,7 +58,23 @@ NOTICES = (
     "This work is licensed under the {}",
 )
 
-#: Full texts, without their copyright lines.
+#: Lines that state a copyright: with a sign, a year or a holder. Licence terms also have lines that
+#: begin with the word, or with (c) as a list mark.
+STATEMENT = (
+    r"^[\s*#/;-]*(?:(?i:copyright|\(c\))[\s:,]*(?i:\(c\)|©|[\[<{(]*(?:year|yyyy|\d{4}))|©"
+    r"|Copyright:?\s+(?:by\s+)?(?!(?:Licen[cs]e|Notice|Holder|Owner|Law|Act|Treaty)s?\b)\p{Lu}"
+    r"|(?i:all rights reserved)\W*$)"
+)
+#: Lines with an address of the Free Software Foundation, which differs between copies of one text.
+ADDRESS = r"^\W*(?:51 Franklin St|59 Temple Pl|675 Mass Ave|https?://fsf\.org/\W*$)"
+
+#: Other titles of the short texts below; each may also stand without one.
+TITLES = {
+    "MIT": ("", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"),
+}
+
+#: Short texts, without their copyright lines.
 TEXTS = {
     "MIT": """MIT License
 
@@ -91,30 +114,51 @@ License.""",
 }
 
 
-def canonical_line(line: Column) -> Column:
-    """A line without what may differ between two copies of one licence; empty for copyright lines."""
-    plain = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+def _one_spelling(plain: Column) -> Column:
     for spelling, word in SPELLINGS:
         plain = F.replace(plain, F.lit(spelling), F.lit(word))
-    return F.when(line.rlike(r"(?i)^[\s*#/;-]*(?:copyright\b|\(c\)|©)"), "").otherwise(plain)
+    return plain
+
+
+def canonical_line(line: Column) -> Column:
+    """A line without what may differ between two copies of one licence; empty for copyright statements."""
+    plain = _one_spelling(F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")))
+    return F.when(line.rlike(STATEMENT) | line.rlike(ADDRESS), "").otherwise(plain)
 
 
 def canonical_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(text, "\n"), canonical_line), lambda line: line != "")
 
 
+def _whole(lines: Column) -> Column:
+    """The lines as one text; words that a line break parted get their one spelling here."""
+    return _one_spelling(F.array_join(lines, " "))
+
+
 def _parts(lines: Column) -> Column:
     """The whole text and each line, with their digests."""
     part = lambda whole, text: F.struct(F.lit(whole).alias("whole"), F.sha2(text, 256).alias("digest"))
-    whole = F.array(part(True, F.array_join(lines, " ")))
+    whole = F.array(part(True, _whole(lines)))
     return F.concat(whole, F.transform(lines, lambda line: part(False, line)))
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """SPDX identifier and text of every known way to write a whole licence."""
+    texts = list(TEXTS.items())
+    for key, titles in TITLES.items():
+        texts += [(key, f"{title}\n{TEXTS[key].removeprefix('MIT License')}") for title in titles]
+    for file in files("reelstats.llm").joinpath("licence_texts").iterdir():
+        heads, terms, ends = (x.split("\n%|\n") for x in file.read_text("utf-8").split("\n%%\n"))
+        ways = product({"", *heads}, terms, {"", *ends})
+        texts += [(file.name.removesuffix(".txt"), "\n".join(way)) for way in ways]
+    return texts
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """One row per known notice or text: its digest and the licence's SPDX identifier."""
     texts = [(key, notice.format(name)) for key, names in NAMES.items() for name in names for notice in NOTICES]
-    rows = spark.createDataFrame(texts + list(TEXTS.items()), "licence string, text string")
-    whole = F.array_join(canonical_lines(F.col("text")), " ")
+    rows = spark.createDataFrame(texts + full_texts(), "licence string, text string")
+    whole = _whole(canonical_lines(F.col("text")))
     return rows.groupBy(F.sha2(whole, 256).alias("digest")).agg(
         F.min("licence").alias("licence")
     )

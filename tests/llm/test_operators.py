@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -364,6 +365,22 @@ def test_licences_by_canonical_text(spark, odd, empty):
     assert licences.scan_licences(empty, known).count() == 0
 
 
+def test_every_licence_by_its_full_text(spark):
+    """With a made-up holder; lines may begin with the word copyright wherever they are broken."""
+    longest = {}
+    for key, text in licences.full_texts():
+        longest[key] = max(longest.get(key, ""), text, key=len)
+    assert set(longest) == set(licences.NAMES)
+    texts = [(key, "Copyright (c) 2020 Somebody\nAll rights reserved.\n\n" + text) for key, text in longest.items()]
+    for key in ("ISC", "MIT", "BSD-2-Clause", "BSD-3-Clause", *(k for k in longest if k.startswith("CC-"))):
+        texts += [(key, "Copyright Somebody\n" + textwrap.fill(longest[key], width, break_long_words=False)) for width in (50, 72)]
+    isc = licences.TEXTS["ISC"].replace("\n", " ").replace("above copyright", "above\ncopyright")
+    texts.append(("ISC", "ISC License\n\nCopyright 2020, Somebody\n\n" + isc))
+    rows = [(k, text, None, None) for k, (_, text) in enumerate(texts)]
+    found = licences.scan_licences(spark.createDataFrame(rows, DOCUMENTS), licences.known_licences(spark)).collect()
+    assert {r["doc_id"]: r["licence"] for r in found} == {k: key for k, (key, _) in enumerate(texts)}
+
+
 def test_text_counts(odd):
     for row in quality.measure(odd).collect():
         text = row["text"] or ""
