@@ -91,14 +91,14 @@ def tokens_of(column: pa.Array) -> Iterator[np.ndarray]:
     yield from (tokens for _, tokens in W.texts_as_words(column, lower=True, inside=_LETTERS))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and shift of a logistic curve, by Newton's method with a weak ridge."""
+def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 50) -> tuple[float, float]:
+    """Slope and shift of a logistic curve over weighted points, by Newton's method with a weak ridge."""
     w, design = np.zeros(2), np.column_stack([x, np.ones_like(x)])
     ridge = np.diag([0.01, 0.01])
     for _ in range(steps):
         p = 1.0 / (1.0 + np.exp(-np.clip(design @ w, -30, 30)))
         move = np.linalg.solve(
-            design.T @ (design * (p * (1 - p))[:, None]) + ridge, design.T @ (y - p) - ridge @ w
+            design.T @ (design * (weight * p * (1 - p))[:, None]) + ridge, design.T @ (weight * (y - p)) - ridge @ w
         )
         w = w + move
         if np.abs(move).max() < 1e-8:
@@ -146,11 +146,19 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -
     other = -OTHERS * float(scores.mean()) if len(scores) else -1.0
     draft = ToxicityModel(hashes[order], scores, other, 1.0, 0.0, 1.0, 0.0)
     seen = score_documents(chosen, draft).select("toxic", "best", "n_tokens").toPandas()
-    return calibrate(draft, *(seen[c].to_numpy(float) for c in ("best", "n_tokens", "toxic")))
+    # A class that was sampled counts as much as all its labels, so scores mean the same at every size.
+    labelled, sampled = (
+        {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
+        for rows in (one, parts[0].unionByName(parts[1]))
+    )
+    weight = seen["toxic"].map({k: labelled[k] / n for k, n in sampled.items()})
+    return calibrate(draft, *(x.to_numpy(float) for x in (seen["best"], seen["n_tokens"], seen["toxic"], weight)))
 
 
-def calibrate(model: ToxicityModel, best: np.ndarray, n: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-    """Fit the extreme-value scale on clean texts, then the chance of toxicity on all."""
+def calibrate(
+    model: ToxicityModel, best: np.ndarray, n: np.ndarray, toxic: np.ndarray, weight: np.ndarray
+) -> ToxicityModel:
+    """Fit the extreme-value scale on clean texts, then the chance of toxicity on all, by weight."""
     clean = best[(toxic == 0) & (best > 0)]
     rest = max(1.0, float(n[toxic == 0].sum()) / 1000.0)
     scale = max(0.25, float(clean.std()) * np.sqrt(6) / np.pi) if len(clean) > 1 else 1.0
@@ -159,7 +167,7 @@ def calibrate(model: ToxicityModel, best: np.ndarray, n: np.ndarray, toxic: np.n
     out = ToxicityModel(model.hashes, model.scores, model.other, scale, place, 1.0, 0.0)
     if not len(toxic):
         return ToxicityModel(*list(out.__dict__.values())[:5], 1.0, -3.0)
-    slope, shift = _logistic(out.surprise(best, n), toxic)
+    slope, shift = _logistic(out.surprise(best, n), toxic, weight)
     return ToxicityModel(*list(out.__dict__.values())[:5], slope, shift)
 
 

@@ -298,6 +298,14 @@ def test_toxic_texts_held_out(spark, odd, empty):
     assert toxicity.score_documents(odd, none).count() == odd.count()
 
 
+def test_toxicity_of_sampled_classes(spark):
+    """An invented insult is in half of the toxic texts; the other half looks clean."""
+    rows = [(k, prose(k, 20) + (" grobble" if k < 60 else ""), None, None) for k in range(1200)]
+    labels = spark.createDataFrame([(k, int(k < 120)) for k in range(1200)], "doc_id long, toxic int")
+    model = toxicity.train(spark.createDataFrame(rows, DOCUMENTS), labels, per_class=120)
+    assert model.probability(np.zeros(1))[0] < 0.12  # 60 of 1140; without weights about a third
+
+
 def test_entropies_of_all_windows():
     draw = np.random.default_rng(11)
     data = np.concatenate([draw.integers(97, 97 + k, 150) for k in (2, 9, 26)]).astype(np.uint8)
