@@ -29,8 +29,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose text is in no language that can be told."""
+    """Drops documents whose text is in no language that can be told.
+
+    If no document names its language, there is nothing to learn from: only texts without a letter go.
+    """
     model = language.train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= CONFIDENT)
     return _filtered(docs, lambda rows: language.identify(rows, model), found)
 

@@ -423,6 +423,14 @@ def test_quality_rules_held_out(spark, odd, empty):
     assert len(judged) == odd.count() and all(r["kept"] == (not r["base_failed"]) for r in judged)
 
 
+def test_language_stage_without_known_languages(spark):
+    import corpus_pipeline
+
+    rows = [(1, "plain words", None, "s"), (2, "12 !", None, "s"), (3, None, None, "s"), (4, "語", None, "s")]
+    kept = corpus_pipeline.language_id(spark, spark.createDataFrame(rows, DOCUMENTS), "")
+    assert {r["doc_id"] for r in kept.collect()} == {1, 4}
+
+
 def test_pipeline_on_odd_rows(spark, odd, tmp_path):
     import corpus_pipeline
 
