@@ -44,15 +44,21 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keeps one document of each group of near duplicates, that with the smallest doc_id.
 
     Documents without a doc_id belong to no group and stay. Of rows that repeat both doc_id and
-    text, one stays.
+    text, one stays. Where a doc_id repeats, rows are told apart by a key of their own.
     """
-    groups = near_duplicates.near_duplicates(docs)
-    leaders = groups.where("doc_id = component_id").select("doc_id").distinct()
-    again = groups.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
-    led = materialize(leaders.join(again.withColumn("again", F.lit(True)), "doc_id", "left"), "group-leaders")
-    own = docs.join(led.where("again is null"), "doc_id", "left_semi")
-    repeated = docs.join(led.where("again"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return own.unionByName(repeated).unionByName(docs.where("doc_id is null")).select(docs.columns)
+    named = docs.where("doc_id is not null")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        groups = near_duplicates.near_duplicates(docs)
+        leaders = materialize(groups.where("doc_id = component_id").select("doc_id"), "group-leaders")
+        kept = named.join(leaders, "doc_id", "left_semi")
+    else:
+        keyed = materialize(named.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+        groups = near_duplicates.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+        rows = groups.withColumnRenamed("doc_id", "row_key").join(keyed.select("row_key", "doc_id"), "row_key")
+        first = rows.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+        leaders = materialize(first.select("first.row_key"), "group-leaders")
+        kept = keyed.join(leaders, "row_key", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -431,6 +431,16 @@ def test_language_stage_without_known_languages(spark):
     assert {r["doc_id"] for r in kept.collect()} == {1, 4}
 
 
+def test_one_of_each_group_where_ids_repeat(spark):
+    import corpus_pipeline
+
+    base = prose(5, 60)
+    texts = [(5, base), (5, base + " end"), (5, prose(6, 60)), (3, base + " other"), (9, prose(7, 60)), (None, base)]
+    docs = spark.createDataFrame([(*row, None, "s") for row in texts], DOCUMENTS)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert {(r["doc_id"], r["text"]) for r in kept} == set(texts[2:]) and len(kept) == 4
+
+
 def test_pipeline_on_odd_rows(spark, odd, tmp_path):
     import corpus_pipeline
 
