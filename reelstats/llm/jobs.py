@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelstats.llm import (
     archives,
     bpe,
+    embeddings,
     fingerprints,
     language,
     licences,
@@ -72,6 +73,16 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each text, learned from the labelled documents outside fold 0 of 5."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold(5) == 0
+    labels = _table(spark, folder, "labels").select("doc_id", "quality").where(~held_out)
+    scored = embeddings.score_quality(documents, embeddings.train(documents, labels))
+    score = F.col("quality_score")
+    return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
