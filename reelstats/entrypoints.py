@@ -17,6 +17,7 @@ from reelstats.plans import (
     activity,
     approximate,
     deliveries,
+    delivery_store,
     dimensions,
     loading,
     models,
@@ -379,6 +380,13 @@ def drop_reports_job(
     )
 
 
+def delivery_update_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t = TableSet(spark, root)
+    return delivery_store.delivery_update_job(
+        t.raw_lines, t.ratings, t.movies, t.users, t.occupations, out_dir or scratch_path(spark, "delivery_update")
+    )
+
+
 # ---------------------------------------------------------------- approximate
 
 

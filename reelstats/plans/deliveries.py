@@ -138,11 +138,5 @@ def drop_reports_job(
     t = folder_tables(raw, folder, strict)
     base = out_dir.rstrip("/")
     t["quarantine"].write.mode("errorifexists").parquet(f"{base}/quarantine-{uuid.uuid4().hex[:8]}")
-    ratings = t["ratings"].select("user_id", "movie_id", "rating", "ts")
-    bodies = None
-    for report in REP.REPORTS:
-        body = REP.report_job(
-            report, ratings, t["movies"], t["users"], t["occupations"], f"{base}/{report}", min_count
-        ).select(F.lit(report).alias("report"), "section", "rank", "line")
-        bodies = body if bodies is None else bodies.unionByName(body)
-    return bodies
+    tables = (t["ratings"], t["movies"], t["users"], t["occupations"])
+    return REP.named_bodies(REP.write_all_reports(*tables, base, min_count))

@@ -10,11 +10,30 @@ that order, so no step gathers a report into one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.functions import AGE_LABELS, AGE_PREFIXES, format_cell, format_mean, render_line
-from reelstats.operators.aggregates import filter_min_count
+from reelstats.functions import (
+    AGE_LABELS,
+    AGE_PREFIXES,
+    UNKNOWN,
+    age_group,
+    format_cell,
+    format_mean,
+    gender_segment,
+    render_line,
+    utc_year,
+)
+from reelstats.operators.aggregates import (
+    counted,
+    filter_min_count,
+    merge_totals,
+    pivot_fixed_segments,
+    rating_totals,
+)
+from reelstats.operators.dimensions import latest_occupations, latest_users, movie_genres
 from reelstats.operators.ordering import first_or_notice, global_rank
 from reelstats.plans import rating_stats as R
 from reelstats.session import materialize
@@ -46,37 +65,59 @@ def _numbered(df: DataFrame, order: list, line) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), "line")
 
 
+#: What the raters of a report are grouped by; the other reports need no user attribute.
+_SEGMENTS = {
+    "gender": (["F", "M"], ["f", "m"], ["F", "M"]),
+    "age_group": (AGE_LABELS, AGE_PREFIXES, AGE_LABELS),
+}
+
+
+def rating_cells(ratings: DataFrame, users: DataFrame, occupations: DataFrame) -> DataFrame:
+    """Totals by movie, UTC year and the rater's gender, age group and occupation.
+
+    One pass over the ratings gives all that any report needs. There are at most as many cells as
+    combinations of these few values, however many ratings there are.
+    """
+    raters = (
+        latest_users(users, ["gender", "age", "occupation_id"])
+        .join(latest_occupations(occupations), on="occupation_id", how="left")
+        .select("user_id", gender_segment("gender").alias("gender"), age_group("age").alias("age_group"), "occupation")
+    )
+    rows = counted(ratings).select("user_id", "movie_id", "rating", utc_year("ts").alias("year"))
+    tagged = rows.join(raters, on="user_id", how="left").withColumn("occupation", F.coalesce("occupation", F.lit(UNKNOWN)))
+    return rating_totals(tagged, ["movie_id", "year", "gender", "age_group", "occupation"])
+
+
+def report_totals(report: str, ratings: DataFrame, users: DataFrame, occupations: DataFrame) -> DataFrame:
+    """The totals that one report is made from, read from the columns it needs alone."""
+    if report in _SEGMENTS:
+        segments = R.user_gender_segments(users) if report == "gender" else R.user_age_segments(users)
+        rows = counted(ratings).select("user_id", "movie_id", F.col("rating").alias("rating_sum"), F.lit(1).alias("rating_count"))
+        return rows.join(segments.withColumnRenamed("segment", report), on="user_id", how="left")
+    if report == "occupation":
+        return R.occupation_totals(ratings, users, occupations)
+    if report == "yearly":
+        return rating_totals(counted(ratings).select(utc_year("ts").alias("year"), "rating"), ["year"])
+    return R.movie_totals(ratings)
+
+
 def movie_report_lines(
-    ratings: DataFrame, movies: DataFrame, min_count: int = 5, notice: str = NO_BEST_MOVIE
+    totals: DataFrame, movies: DataFrame, min_count: int = 5, notice: str = NO_BEST_MOVIE
 ) -> DataFrame:
     """(section, rank, line): 'movies' per catalogue row of a rated movie, then 'best'."""
-    stats = R.with_mean(R.movie_totals(ratings))
+    stats = R.with_mean(merge_totals(totals, ["movie_id"]))
     rows = movies.select("movie_id", "title", "line_no").join(stats, on="movie_id")
+    mean = [("Avg", format_mean("avg_rating")), ("Count", F.col("rating_count"))]
     listing = _numbered(
         rows,
         [F.asc("movie_id"), F.asc("line_no")],
-        render_line(
-            [
-                ("MovieID", F.col("movie_id")),
-                ("Title", F.col("title")),
-                ("Avg", format_mean("avg_rating")),
-                ("Count", F.col("rating_count")),
-            ]
-        ),
+        render_line([("MovieID", F.col("movie_id")), ("Title", F.col("title")), *mean]),
     ).select(F.lit("movies").alias("section"), "rank", "line")
     top = (
         filter_min_count(rows, min_count)
         .orderBy(F.desc("avg_rating"), F.asc("movie_id"), F.desc("line_no"))
         .limit(1)
-        .select(
-            render_line(
-                [
-                    ("Title", F.col("title")),
-                    ("Avg", format_mean("avg_rating")),
-                    ("Count", F.col("rating_count")),
-                ]
-            ).alias("line")
-        )
+        .select(render_line([("Title", F.col("title")), *mean]).alias("line"))
     )
     # A global aggregate always yields one row: the winner, or the notice.
     best = first_or_notice(top, notice).select(
@@ -85,83 +126,45 @@ def movie_report_lines(
     return listing.unionByName(best)
 
 
-def genre_report_lines(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    stats = R.with_mean(R.genre_totals(ratings, movies))
-    return _numbered(
-        stats,
-        [F.desc("avg_rating"), F.asc("genre")],
-        render_line(
-            [
-                ("Genre", F.col("genre")),
-                ("Avg", format_mean("avg_rating")),
-                ("Count", F.col("rating_count")),
-            ]
-        ),
-    )
-
-
-def gender_report_lines(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    cells = R.segment_crosstab(
-        ratings, movies.select("movie_id", "title", "line_no"), R.user_gender_segments(users),
-        ["F", "M"], ["f", "m"],
-    )
-    return _numbered(
-        cells,
-        [F.asc("movie_id"), F.asc("line_no")],
-        render_line(
-            [
-                ("MovieID", F.col("movie_id")),
-                ("Title", F.col("title")),
-                ("F", format_cell("f_avg", "f_count")),
-                ("M", format_cell("m_avg", "m_count")),
-            ]
-        ),
-    )
+def ranked_report_lines(totals: DataFrame, key: str, label: str, by_mean: bool = True) -> DataFrame:
+    """(rank, line) per value of `key`: the best mean first, or in the key's own order."""
+    stats = R.with_mean(merge_totals(totals, [key]))
+    order = [F.desc("avg_rating"), F.asc(key)] if by_mean else [F.asc(key)]
+    pairs = [(label, F.col(key)), ("Avg", format_mean("avg_rating")), ("Count", F.col("rating_count"))]
+    return _numbered(stats, order, render_line(pairs))
 
 
-def age_group_report_lines(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    cells = R.segment_crosstab(
-        ratings, movies.select("movie_id", "title", "line_no"), R.user_age_segments(users),
-        AGE_LABELS, AGE_PREFIXES,
-    )
+def segment_report_lines(report: str, totals: DataFrame, movies: DataFrame) -> DataFrame:
+    """(rank, line) per catalogue row of a rated movie, with a cell for each segment of its raters."""
+    values, prefixes, labels = _SEGMENTS[report]
+    cells = pivot_fixed_segments(totals, ["movie_id"], report, values, prefixes, raw=False)
     pairs = [("MovieID", F.col("movie_id")), ("Title", F.col("title"))]
-    pairs += [
-        (label, format_cell(f"{prefix}_avg", f"{prefix}_count"))
-        for label, prefix in zip(AGE_LABELS, AGE_PREFIXES)
-    ]
-    return _numbered(cells, [F.asc("movie_id"), F.asc("line_no")], render_line(pairs))
+    pairs += [(a, format_cell(f"{b}_avg", f"{b}_count")) for a, b in zip(labels, prefixes, strict=True)]
+    rows = movies.select("movie_id", "title", "line_no").join(cells, on="movie_id")
+    return _numbered(rows, [F.asc("movie_id"), F.asc("line_no")], render_line(pairs))
 
 
-def occupation_report_lines(
-    ratings: DataFrame, users: DataFrame, occupations: DataFrame
+def report_lines(
+    report: str, totals: DataFrame, movies: DataFrame, min_count: int = 5, notice: str = NO_BEST_MOVIE
 ) -> DataFrame:
-    stats = R.with_mean(R.occupation_totals(ratings, users, occupations))
-    return _numbered(
-        stats,
-        [F.desc("avg_rating"), F.asc("occupation")],
-        render_line(
-            [
-                ("Occupation", F.col("occupation")),
-                ("Avg", format_mean("avg_rating")),
-                ("Count", F.col("rating_count")),
-            ]
-        ),
-    )
-
+    """(section, rank, line) of one report; single-section reports use section 'body'.
 
-def yearly_report_lines(ratings: DataFrame) -> DataFrame:
-    stats = R.yearly_totals(ratings)
-    return _numbered(
-        stats,
-        [F.asc("year")],
-        render_line(
-            [
-                ("Year", F.col("year")),
-                ("Avg", format_mean("avg_rating")),
-                ("Count", F.col("rating_count")),
-            ]
-        ),
-    )
+    `totals` are those of `report_totals` or the cells of `rating_cells`.
+    """
+    if report == "movie":
+        return movie_report_lines(totals, movies, min_count, notice)
+    if report == "genre":
+        per_movie = merge_totals(totals, ["movie_id"])
+        body = ranked_report_lines(per_movie.join(movie_genres(movies), on="movie_id"), "genre", "Genre")
+    elif report in _SEGMENTS:
+        body = segment_report_lines(report, totals, movies)
+    elif report == "occupation":
+        body = ranked_report_lines(totals, "occupation", "Occupation")
+    elif report == "yearly":
+        body = ranked_report_lines(totals.where("year is not null"), "year", "Year", by_mean=False)
+    else:
+        raise ValueError(f"unknown report {report!r}")
+    return body.select(F.lit("body").alias("section"), "rank", "line")
 
 
 def report_body(
@@ -173,22 +176,8 @@ def report_body(
     min_count: int = 5,
     notice: str = NO_BEST_MOVIE,
 ) -> DataFrame:
-    """(section, rank, line) of one report; single-section reports use section 'body'."""
-    if report == "movie":
-        return movie_report_lines(ratings, movies, min_count, notice)
-    if report == "genre":
-        body = genre_report_lines(ratings, movies)
-    elif report == "gender":
-        body = gender_report_lines(ratings, users, movies)
-    elif report == "age_group":
-        body = age_group_report_lines(ratings, users, movies)
-    elif report == "occupation":
-        body = occupation_report_lines(ratings, users, occupations)
-    elif report == "yearly":
-        body = yearly_report_lines(ratings)
-    else:
-        raise ValueError(f"unknown report {report!r}")
-    return body.select(F.lit("body").alias("section"), "rank", "line")
+    """(section, rank, line) of one report."""
+    return report_lines(report, report_totals(report, ratings, users, occupations), movies, min_count, notice)
 
 
 def _text_lines(
@@ -272,27 +261,45 @@ def all_reports_job(
 ) -> DataFrame:
     """Write the six reports into ``out_dir/<report>``, each replacing an earlier one.
 
-    Every report is marked with a digest of the tables and parameters it was
-    made from. A report whose newest version has the same digest is complete
+    The ratings are read once, into totals that all six are made from. Every
+    report is marked with a digest of those totals, the catalogue and the
+    parameters. A report whose newest version has the same digest is complete
     and is kept, so a rerun after a stop writes only the missing ones, and a
     run over changed tables or parameters writes all. Returns one row per
-    report with its number of body lines, read from the published text.
+    report with its number of body lines; a line break in a title adds none.
     """
+    bodies = write_all_reports(ratings, movies, users, occupations, out_dir, min_count, notice, headers)
+    counts = [(report, body.count()) for report, body in bodies.items()]
+    return ratings.sparkSession.createDataFrame(counts, "report string, body_lines bigint")
+
+
+def write_all_reports(
+    ratings: DataFrame,
+    movies: DataFrame,
+    users: DataFrame,
+    occupations: DataFrame,
+    out_dir: str,
+    min_count: int = 5,
+    notice: str = NO_BEST_MOVIE,
+    headers: dict[str, str] | None = None,
+) -> dict[str, DataFrame]:
+    """Write the six reports as `all_reports_job` does; the body (section, rank, line) of each by name."""
     spark = ratings.sparkSession
-    tables = [ratings, movies, users, occupations]
-    inputs = inputs_digest(tables, min_count, notice, *(HEADERS | (headers or {})).items())
-    counts = []
+    cells = materialize(rating_cells(ratings, users, occupations), "rating-cells")
+    inputs = inputs_digest([cells, movies], min_count, notice, *(HEADERS | (headers or {})).items())
+    bodies = {}
     for report in REPORTS:
         dest = f"{out_dir.rstrip('/')}/{report}"
-        path = version_made_from(spark, dest, inputs)
-        if path is None:
-            body = report_body(report, ratings, movies, users, occupations, min_count, notice)
-            path = write_report(body, report, dest, min_count, headers)
-            mark_version(spark, path, inputs)
-        total = spark.read.text(path).count()
-        extra = 3 if report == "movie" else 1  # the header lines and the blank separator
-        counts.append((report, total - extra))
-    return spark.createDataFrame(counts, "report string, body_lines bigint")
+        bodies[report] = materialize(report_lines(report, cells, movies, min_count, notice), f"{report}-report-body")
+        if version_made_from(spark, dest, inputs) is None:
+            mark_version(spark, write_report(bodies[report], report, dest, min_count, headers), inputs)
+    return bodies
+
+
+def named_bodies(bodies: dict[str, DataFrame]) -> DataFrame:
+    """(report, section, rank, line) of all given reports."""
+    named = [body.select(F.lit(report).alias("report"), "section", "rank", "line") for report, body in bodies.items()]
+    return reduce(DataFrame.unionByName, named)
 
 
 # Plain SQL of the report bodies (DuckDB's printf rounds like the reports).

@@ -94,7 +94,7 @@ def test_occupation_and_years(delivery):
 
 def test_report_cells_print_na_and_half_even(delivery):
     t = delivery
-    lines = [r.line for r in REP.gender_report_lines(t["ratings"], t["users"], t["movies"]).orderBy("rank").collect()]
+    lines = [r.line for r in REP.report_body("gender", t["ratings"], t["movies"], t["users"], t["occupations"]).orderBy("rank").collect()]
     assert lines[2] == "MovieID: 3, Title: Gamma (2003), F: 4.62(4), M: N/A"
     assert lines[3] == "MovieID: 4, Title: Delta (2004), F: N/A, M: N/A"
 
