@@ -16,14 +16,20 @@ from pyspark.sql import functions as F
 from reelstats.plans import (
     activity,
     approximate,
+    catalogue,
+    cube,
     deliveries,
     delivery_store,
     dimensions,
+    liked_rules,
     loading,
     models,
+    monitoring,
     quality,
     ranking,
     rating_stats,
+    recommend,
+    release,
     reports,
     segments,
     similarity,
@@ -478,7 +484,7 @@ def rating_prediction_model(
 
 def user_top_n_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     t = TableSet(spark, root)
-    return models.user_top_n_recommendations(t.ratings, t.movies, n)
+    return recommend.user_top_n_recommendations(t.ratings, t.movies, n)
 
 
 def user_taste_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
@@ -493,3 +499,47 @@ def movie_rating_spread(spark: SparkSession, root: str) -> DataFrame:
 
 def user_rating_drift(spark: SparkSession, root: str) -> DataFrame:
     return activity.user_rating_drift(TableSet(spark, root).ratings)
+
+
+def recommendation_backtest_job(
+    spark: SparkSession, root: str, cutoff_ts: int = 1704067200, k: int = 10
+) -> DataFrame:
+    t = TableSet(spark, root)
+    return recommend.recommendation_backtest(t.ratings, t.movies, cutoff_ts, k)
+
+
+def liked_movie_rules(spark: SparkSession, root: str, support: float = 0.05, confidence: float = 0.5) -> DataFrame:
+    return liked_rules.liked_movie_rules(TableSet(spark, root).ratings, support=support, confidence=confidence)
+
+
+# ---------------------------------------------------------------- catalogue, cube, release, monitoring
+
+
+def rating_cube(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return cube.rating_cube(t.ratings, t.users, t.movies)
+
+
+def catalogue_merge_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t = TableSet(spark, root)
+    return catalogue.catalogue_merge(t.ratings, t.movies, out_dir or scratch_path(spark, "catalogue_merge"))
+
+
+def genre_co_occurrence(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return catalogue.genre_co_occurrence(t.ratings, t.movies)
+
+
+def demographics_release_job(spark: SparkSession, root: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    t = TableSet(spark, root)
+    return release.demographics_release(
+        t.users, t.occupations, t.ratings, out_dir or scratch_path(spark, "demographics_release"), k
+    )
+
+
+def shard_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.shard_delivery_lag(TableSet(spark, root).ratings)
+
+
+def rating_shock_months(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.rating_shock_months(TableSet(spark, root).ratings)

@@ -15,6 +15,7 @@ folder is loaded whole or not at all, and exactly once.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from reelstats.plans import reports as REP
 from reelstats.plans.loading import BadLinesError
 from reelstats.session import materialize
 from reelstats.sources import raw_lines as RL
-from reelstats.sources.sinks import list_children, path_exists
+from reelstats.sources.sinks import list_children, path_exists, publish_parquet
+from reelstats.sources.text import read_lines
 
 KINDS = ["ratings", "movies", "users", "occupations"]
 LEDGER_SCHEMA = (
@@ -105,23 +107,18 @@ def drop_load_job(raw: DataFrame, out_dir: str) -> DataFrame:
     return read_ledger(spark, out_dir).drop("batch")
 
 
-def folder_tables(raw: DataFrame, folder: str, strict: bool = False) -> dict[str, DataFrame]:
-    """Typed ratings, movies, users and occupations of one folder (good lines only).
+def parsed_tables(lines: DataFrame, what: str, strict: bool = False) -> dict[str, DataFrame]:
+    """Typed ratings, movies, users and occupations of all good lines, and the quarantine.
 
     In strict mode any bad line fails with nothing written.
     """
-    lines = raw.where(RL.folder_name("file") == folder)
     parsed = {k: materialize(df, f"parsed-{k}") for k, df in parse_folders(lines).items()}
     if strict:
         for kind, df in parsed.items():
             if df.where(F.col("status") == "bad").limit(1).count():
-                raise BadLinesError(f"{folder}: {kind} lines that do not parse; no report written")
+                raise BadLinesError(f"{what}: {kind} lines that do not parse; no report written")
     tables = {kind: RL.good_rows(df, kind) for kind, df in parsed.items()}
-    tables["quarantine"] = None
-    for df in parsed.values():
-        q = RL.quarantine_rows(df)
-        tables["quarantine"] = q if tables["quarantine"] is None else tables["quarantine"].unionByName(q)
-    return tables
+    return tables | {"quarantine": reduce(DataFrame.unionByName, [RL.quarantine_rows(df) for df in parsed.values()])}
 
 
 def drop_reports_job(
@@ -135,8 +132,31 @@ def drop_reports_job(
 
     Returns (report, section, rank, line) of all six report bodies.
     """
-    t = folder_tables(raw, folder, strict)
+    t = parsed_tables(raw.where(RL.folder_name("file") == folder), folder, strict)
     base = out_dir.rstrip("/")
     t["quarantine"].write.mode("errorifexists").parquet(f"{base}/quarantine-{uuid.uuid4().hex[:8]}")
     tables = (t["ratings"], t["movies"], t["users"], t["occupations"])
     return REP.named_bodies(REP.write_all_reports(*tables, base, min_count))
+
+
+def text_reports_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    headers: dict[str, str] | None = None,
+    strict: bool = False,
+    min_count: int = 5,
+) -> DataFrame:
+    """The six reports of all text files under `data_dir`, in all its folders together.
+
+    Files are told apart by name and have no header line. Where an id has several lines, the greatest
+    path wins, and in it the last line. Reports go to `out_dir`, each replacing an earlier one, under
+    `headers` by report name; bad lines go to its quarantine, or fail the job in strict mode before
+    anything is written. Returns the body lines (report, section, rank, line).
+    """
+    t = parsed_tables(read_lines(spark, data_dir), data_dir, strict)
+    publish_parquet(t["quarantine"], f"{out_dir.rstrip('/')}/quarantine")
+    place = F.struct("file", "line_no")
+    movies, users, occupations = (t[k].withColumn("line_no", place) for k in ("movies", "users", "occupations"))
+    bodies = REP.write_all_reports(t["ratings"], movies, users, occupations, out_dir, min_count, headers=headers)
+    return REP.named_bodies(bodies)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators.dimensions import latest_by_key
@@ -54,7 +54,7 @@ def _commit(store: str, tables: dict[str, DataFrame], folders: DataFrame, number
     folders.write.mode("errorifexists").parquet(f"{store}/ledger/batch={batch}")
 
 
-def _place(delivered: bool) -> F.Column:
+def _place(delivered: bool) -> Column:
     folder = F.col("folder") if delivered else F.lit("")
     return F.struct(F.lit(delivered).alias("delivered"), folder.alias("folder"), F.col("line_no").alias("line"))
 

@@ -1,4 +1,4 @@
-"""Rating models: regularised biases, held-out prediction, recommendations, taste clusters.
+"""Rating models: regularised biases, held-out prediction, taste clusters.
 
 The bias model minimises
 
@@ -15,11 +15,10 @@ which cuts the lineage so iteration cost stays flat.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.aggregates import counted
-from reelstats.operators.dimensions import latest_by_key
 from reelstats.operators.ordering import global_rank
 from reelstats.plans.quality import latest_rating_per_user_movie
 from reelstats.session import materialize
@@ -149,44 +148,6 @@ def rating_prediction_model(
     return scored.select("user_id", "movie_id", F.col("rating").alias("actual"), predicted.alias("predicted"))
 
 
-def user_top_n_recommendations(
-    ratings: DataFrame, movies: DataFrame, n: int = 10, lam: float = 10.0
-) -> DataFrame:
-    """For each rater, the n catalogued movies they have not rated with the highest model score.
-
-    The bias model scores mu + b_u + b_i, so within a user the order is the
-    global order of b_i (0 for catalogued movies without ratings). The n-th
-    unrated movie of a user lies within the first n + (movies the user rated)
-    positions of that order, so each user is joined to exactly that prefix
-    (one row per position, by equi-join on the position), the rated movies
-    are removed, and the first n remain. Work is linear in the ratings.
-    """
-    rows = counted(ratings).select("user_id", "movie_id", "rating")
-    mu, b_user, b_movie = fit_biases(rows, lam)
-    catalogue = latest_by_key(movies, "movie_id", columns=["title"])
-    scored_movies = catalogue.join(b_movie, on="movie_id", how="left").select(
-        "movie_id", "title", F.coalesce("b_i", F.lit(0.0)).alias("b_i")
-    )
-    ordered = global_rank(scored_movies, [F.desc("b_i"), F.asc("movie_id")], "pos")
-    rated = rows.select("user_id", "movie_id").distinct()
-    rated_catalogued = rated.join(catalogue.select("movie_id"), on="movie_id", how="left_semi")
-    depth = rated_catalogued.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rated"))
-    depth = b_user.select("user_id").join(depth, on="user_id", how="left").select(
-        "user_id", (F.coalesce("_rated", F.lit(0)) + n).alias("_depth")
-    )
-    prefix = depth.select("user_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_depth").cast("bigint"))).alias("pos"))
-    candidates = prefix.join(ordered, on="pos").join(rated, on=["user_id", "movie_id"], how="left_anti")
-    w = Window.partitionBy("user_id").orderBy("pos")
-    top = candidates.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-    return top.join(b_user, on="user_id").select(
-        "user_id",
-        "rank",
-        "movie_id",
-        "title",
-        (F.lit(mu) + F.col("b_u") + F.col("b_i")).alias("score"),
-    )
-
-
 def user_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """(user_id, genre, avg_rating): a rater's mean rating per genre of the current catalogue."""
     from reelstats.operators.dimensions import movie_genres

@@ -290,7 +290,7 @@ def write_all_reports(
     bodies = {}
     for report in REPORTS:
         dest = f"{out_dir.rstrip('/')}/{report}"
-        bodies[report] = materialize(report_lines(report, cells, movies, min_count, notice), f"{report}-report-body")
+        bodies[report] = report_lines(report, cells, movies, min_count, notice)
         if version_made_from(spark, dest, inputs) is None:
             mark_version(spark, write_report(bodies[report], report, dest, min_count, headers), inputs)
     return bodies

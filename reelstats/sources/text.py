@@ -13,10 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelstats.session import materialize
+
 RATING_FILE_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
@@ -144,3 +146,24 @@ def union_shards(*shards: DataFrame) -> DataFrame:
     for other in shards[1:]:
         out = out.unionByName(other)
     return out
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(file, line_no, line) of all text files under a folder and its subfolders.
+
+    Files are split and read in parallel. A line's number is its place in its part of the file plus the
+    number of lines in the parts before.
+    """
+    read = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    placed = materialize(
+        read.select(
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("record"), F.col("value").alias("line"),
+        ),
+        "text-lines",
+    )
+    parts = placed.groupBy("file", "block").agg(F.min("record").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    numbered = placed.join(parts, ["file", "block"])
+    return numbered.select("file", (F.col("before") + F.col("record") - F.col("first") + 1).alias("line_no"), "line")

@@ -3,8 +3,9 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from support import data_dir
+from support import data_dir, duck, rows_of_spark, rows_of_sql
 from reelstats import entrypoints as E
+from reelstats.plans import recommend
 from reelstats.plans.quality import latest_rating_per_user_movie
 
 
@@ -69,6 +70,30 @@ def test_recommendations_are_unrated_catalogued_and_best_scored(spark):
     assert set(rec.user_id) == set(ratings.user_id)
 
 
+def test_backtest_lists_and_hits(spark):
+    root = data_dir("sf0.01")
+    out = E.recommendation_backtest_job(spark, root)
+    most_rated = rows_of_spark(out.where("method = 'most_rated'"))
+    assert most_rated == rows_of_sql(duck(root), recommend.MOST_RATED_BACKTEST_SQL)
+    rec = out.toPandas()
+    hits = rec.groupby("method").hit.sum()
+    assert hits["learned"] >= hits["most_rated"] / 2 > 0
+    assert not rec.duplicated(["method", "user_id", "movie_id"]).any()
+    learned = rec[rec.method == "learned"]
+    assert set(learned.user_id) == {r[1] for r in most_rated} and (learned.groupby("user_id").size() == 10).all()
+    ratings = spark.read.parquet(root + "/ratings.parquet").where("rating IS NOT NULL AND ts < 1704067200").toPandas()
+    assert not set(zip(ratings.user_id, ratings.movie_id)) & set(zip(learned.user_id, learned.movie_id))
+
+
+def test_users_of_different_taste_get_different_movies(spark):
+    """Made-up raters: the first half rates movies 0 to 29, the rest movies 30 to 59."""
+    rows = [(u, m + 30 * (u >= 40), 4.0) for u in range(80) for m in range(30) if (u * 7 + m * 3) % 10 < 7]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    movies = spark.createDataFrame([(m, f"t{m}", "", m) for m in range(61)], "movie_id long, title string, genres string, line_no long")
+    out = recommend.user_top_n_recommendations(ratings, movies, 5).collect()
+    assert len(out) == 400 and all((r.movie_id >= 30) == (r.user_id >= 40) for r in out)
+
+
 def test_taste_clusters_cover_every_rater_once(spark):
     root = data_dir("sf0.001")
     out = E.user_taste_clusters(spark, root, k=4).toPandas()
