@@ -8,8 +8,8 @@ filters drop most candidates before the sets themselves are compared, once per p
 Thousands of near copies would all be listed under the same shingles. Only their groups matter, so a
 long list is not expanded into all pairs: a few of its members, the hubs, are compared with all
 others, which links most of them; members already in one group need no comparison, and what is still
-apart goes on to the next round, without the hubs. Short lists are expanded in full. No link between
-two groups is lost either way.
+apart goes on to the next round, without the hubs. Short lists are expanded in full, each list by its
+own length. No link between two groups is lost either way.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm import totals
@@ -33,15 +33,12 @@ SLOTS = 1 << 18
 PARTS = 64
 #: Slots of the table that says which sets are wanted; it lets some others pass, the more it is full.
 WANTED = 1 << 21
-#: Hubs of each list in the first round; they double each round.
-HUBS = 20
-#: Lists are expanded in full once that gives fewer than so many pairs for each row listed at first.
-PAIRS_PER_ROW = 36
+#: A list is expanded in full if that gives at most so many pairs for each of its rows; this number,
+#: and that of the hubs of a longer list (one at first), doubles each round.
+PAIRS_PER_ROW = 8
 
 _SIZES = "doc_id long, size long, digest long, " + totals.SCHEMA
 _ENTRIES = "shingle long, digest long, size int, place int"
-#: Columns of a pair, each with that of the other side.
-_SIDES = [(f"{name}{x}", f"{name}{y}") for name in ("", "size_") for x, y in ("ab", "ba")]
 _SETS = "digest long, size int, shingles binary, parts binary"
 
 
@@ -175,25 +172,14 @@ def _check(similar: int):
     return run
 
 
-def _candidates(pairs: DataFrame, similar: int, complete: bool) -> DataFrame:
-    """Distinct pairs (a, b) that may be similar enough by what their lists say.
+def _may_be_similar(similar: int) -> Column:
+    """Length and positional filter of two rows of a list: what two sets have in common lies from here on.
 
-    If each pair comes from `complete` lists, its first common place bounds the overlap, and so does
-    the number of common shingles among those listed.
+    That holds where the shingle is the first one they share. If they are similar, they meet there, so
+    it does no harm that they may fail the test in other lists.
     """
-    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    pairs = pairs.where(100 * smaller >= similar * larger)
-    if not complete:
-        return pairs.select("a", "b").distinct()
-    rest = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    unlisted = F.ceil(larger * similar / 100) - 1
-    sizes = F.col("size_a") + F.col("size_b")
-    return (
-        pairs.groupBy("a", "b", "size_a", "size_b")
-        .agg(F.min("place_a").alias("place_a"), F.min("place_b").alias("place_b"), F.count(F.lit(1)).alias("common"))
-        .where(_similar_enough(F.least(rest, F.col("common") + unlisted), sizes, similar))
-        .select("a", "b")
-    )
+    left = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    return _similar_enough(left, F.col("size_a") + F.col("size_b"), similar)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
@@ -225,9 +211,16 @@ def components(links: DataFrame) -> DataFrame:
             return links.selectExpr("a node", "b root").union(links.select("b", "b").distinct())
 
 
+def _side(rows: DataFrame, name: str) -> DataFrame:
+    """Rows of lists as one side (a or b) of their pairs."""
+    own = [F.col(c).alias(f"{c}_{name}") for c in ("size", "place", "root")]
+    return rows.select("shingle", F.col("digest").alias(name), *own)
+
+
 def _link_classes(entries: DataFrame, documents: DataFrame, similar: int) -> DataFrame | None:
     """Root of every class that is linked with another one; None if there is no entry."""
-    roots, links, sets, round_, most = None, None, None, 0, 0
+    roots, links, sets, compared, round_ = None, None, None, None, 0
+    apart = (F.col("root_a") != F.col("root_b")) & _may_be_similar(similar)
     while True:
         if roots is None:
             rows = entries.withColumn("root", F.col("digest"))
@@ -237,43 +230,34 @@ def _link_classes(entries: DataFrame, documents: DataFrame, similar: int) -> Dat
         lists = (
             rows.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("shingle")
-            .agg(
-                F.sum("n").alias("n"),
-                F.sum(F.col("n") * F.col("n")).alias("within"),
-                F.count(F.lit(1)).alias("groups"),
-            )
+            .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count(F.lit(1)).alias("groups"))
             .where("groups > 1")
+            .select("shingle", (F.expr("n * n - within") <= F.lit(2 * PAIRS_PER_ROW << round_) * F.col("n")).alias("short"))
         )
-        load = lists.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
-        if not load[0]:
+        rows = materialize(rows.join(lists, "shingle"), "open-lists")
+        if rows.isEmpty():
             return roots
-        rows = materialize(rows.join(lists.select("shingle"), "shingle", "left_semi"), "open-lists")
-        most = most or PAIRS_PER_ROW * load[0]
-        full = load[1] <= most
-        side = lambda name, table: table.select(
-            "shingle", F.col("digest").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("size", "place", "root")]
+        short, long = rows.where("short"), rows.where("not short")
+        draw = F.xxhash64("digest", F.lit(round_))
+        hubs = (
+            long.groupBy("shingle", F.pmod(draw, F.lit(1 << round_)).alias("turn"))
+            .agg(F.min(F.struct(draw.alias("draw"), "digest", "size", "place", "root")).alias("hub"))
+            .select("shingle", "hub.*")
         )
-        hubs = rows
-        if not full:
-            draw = F.xxhash64("digest", F.lit(round_))
-            hubs = (
-                rows.groupBy("shingle", F.pmod(draw, F.lit(HUBS << round_)).alias("turn"))
-                .agg(F.min(F.struct(draw.alias("draw"), "digest", "size", "place", "root")).alias("hub"))
-                .select("shingle", "hub.*")
-            )
-        pairs = side("a", hubs).join(side("b", rows), "shingle").where("root_a != root_b")
-        # A hub may come first or second; the smaller digest is a in either case.
-        swapped = [F.when(F.col("a") < F.col("b"), F.col(x)).otherwise(F.col(y)).alias(x) for x, y in _SIDES]
-        pairs = pairs.where("a < b") if full else pairs.select(*swapped)
-        pairs = materialize(_candidates(pairs, similar, full), "candidates")
-        if sets is None:  # what later rounds compare is in these lists, too
-            sets = _sets_of(documents, pairs.selectExpr("explode(array(a, b)) digest") if full else rows)
+        pairs = _side(short, "a").join(_side(short, "b"), "shingle").where(apart & (F.col("a") < F.col("b")))
+        with_hubs = _side(hubs, "a").join(_side(long, "b"), "shingle").where(apart)
+        ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+        pairs = pairs.select("a", "b").union(with_hubs.select(*ordered)).distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = materialize(pairs, "candidates")
+        compared = pairs if compared is None else compared.union(pairs)
+        if sets is None:  # what later rounds compare is in the long lists
+            sets = _sets_of(documents, pairs.selectExpr("explode(array(a, b)) digest").union(long.select("digest")))
         new = materialize(_verified(pairs, sets, similar), "links")
         links = new if links is None else links.union(new)
         roots = components(links)
-        if full:
-            return roots
-        entries = rows.drop("root").join(hubs.select("shingle", "digest"), ["shingle", "digest"], "left_anti")
+        entries = long.drop("root", "short").join(hubs.select("shingle", "digest"), ["shingle", "digest"], "left_anti")
         round_ += 1
 
 
