@@ -14,7 +14,7 @@ own length. No link between two groups is lost either way.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +34,8 @@ PARTS = 64
 #: Slots of the table that says which sets are wanted; it lets some others pass, the more it is full.
 WANTED = 1 << 21
 #: A list is expanded in full if that gives at most so many pairs for each of its rows; this number,
-#: and that of the hubs of a longer list (one at first), doubles each round.
-PAIRS_PER_ROW = 8
+#: and that of the hubs of a longer list (one at first), grows fourfold each round.
+PAIRS_PER_ROW = 16
 
 _SIZES = "doc_id long, size long, digest long, " + totals.SCHEMA
 _ENTRIES = "shingle long, digest long, size int, place int"
@@ -154,19 +154,26 @@ def _similar_enough(overlap, sizes, similar: int):
     return (100 + similar) * overlap >= similar * sizes
 
 
-def _check(similar: int):
-    """Keep pairs whose sets overlap enough; most others show it by the counts in their parts."""
+def _overlap_of_parts(a: np.ndarray, b: np.ndarray) -> int:
+    """The most that two sets can have in common, from how many shingles each has in each part."""
+    return int(np.minimum(a, b).sum())
+
+
+def _overlap(a: np.ndarray, b: np.ndarray) -> int:
+    both = np.sort(np.concatenate([a, b]))
+    return int((both[1:] == both[:-1]).sum())
+
+
+def _check(column: str, kind: type, overlap: Callable[[np.ndarray, np.ndarray], int], similar: int):
+    """Keep pairs whose overlap, as told from this column of both sets, is large enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = np.zeros(batch.num_rows, bool)
-            columns = (batch.column(c) for c in ("parts_a", "parts_b", "shingles_a", "shingles_b"))
-            for k, row in enumerate(zip(*columns, strict=True)):
-                parts = [np.frombuffer(x.as_buffer(), np.int32) for x in row[:2]]
-                sizes = int(parts[0].sum() + parts[1].sum())
-                if _similar_enough(int(np.minimum(*parts).sum()), sizes, similar):
-                    both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in row[2:]]))
-                    kept[k] = _similar_enough(int((both[1:] == both[:-1]).sum()), sizes, similar)
+            sizes = batch.column("size_a").to_numpy().astype(np.int64) + batch.column("size_b").to_numpy()
+            for k, row in enumerate(zip(batch.column(f"{column}_a"), batch.column(f"{column}_b"), strict=True)):
+                found = overlap(*(np.frombuffer(x.as_buffer(), kind) for x in row))
+                kept[k] = _similar_enough(found, int(sizes[k]), similar)
             yield batch.select(["a", "b"]).filter(pa.array(kept))
 
     return run
@@ -183,11 +190,16 @@ def _may_be_similar(similar: int) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    for side in ("a", "b"):
-        own = sets.select(F.col("digest").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("parts", "shingles")])
-        pairs = pairs.join(own, side)
-    return pairs.mapInArrow(_check(similar), "a long, b long")
+    """The pairs (a, b) whose sets are similar enough.
+
+    Most others fail the suffix filter, which needs the counts of a few parts; only the rest meet whole sets.
+    """
+    for column, kind, overlap in (("parts", np.int32, _overlap_of_parts), ("shingles", np.uint64, _overlap)):
+        for side in ("a", "b"):
+            own = sets.select(F.col("digest").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("size", column)])
+            pairs = pairs.join(own, side)
+        pairs = pairs.mapInArrow(_check(column, kind, overlap, similar), "a long, b long")
+    return pairs
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -232,7 +244,7 @@ def _link_classes(entries: DataFrame, documents: DataFrame, similar: int) -> Dat
             .groupBy("shingle")
             .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count(F.lit(1)).alias("groups"))
             .where("groups > 1")
-            .select("shingle", (F.expr("n * n - within") <= F.lit(2 * PAIRS_PER_ROW << round_) * F.col("n")).alias("short"))
+            .select("shingle", (F.expr("n * n - within") <= F.lit(2 * PAIRS_PER_ROW << 2 * round_) * F.col("n")).alias("short"))
         )
         rows = materialize(rows.join(lists, "shingle"), "open-lists")
         if rows.isEmpty():
@@ -240,7 +252,7 @@ def _link_classes(entries: DataFrame, documents: DataFrame, similar: int) -> Dat
         short, long = rows.where("short"), rows.where("not short")
         draw = F.xxhash64("digest", F.lit(round_))
         hubs = (
-            long.groupBy("shingle", F.pmod(draw, F.lit(1 << round_)).alias("turn"))
+            long.groupBy("shingle", F.pmod(draw, F.lit(1 << 2 * round_)).alias("turn"))
             .agg(F.min(F.struct(draw.alias("draw"), "digest", "size", "place", "root")).alias("hub"))
             .select("shingle", "hub.*")
         )
