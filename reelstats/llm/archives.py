@@ -44,7 +44,7 @@ def _open(folder: str) -> tuple[FileSystem, str]:
     """File system and path of a folder or file given as a URI or a path."""
     if re.match(r"file:|/", folder):
         return FileSystem.from_uri(re.sub(r"^file:/*|^/+", "/", folder))
-    return FileSystem.from_uri(folder)
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))  # Spark's names for the same store
 
 
 def digest_of(payload: bytes) -> str:

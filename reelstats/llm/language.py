@@ -26,7 +26,7 @@ SLOTS = 1 << 15
 #: Labelled texts of each language that the regression is fitted on.
 PER_LANGUAGE = 400
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # or a number that isn't a digit, such as ½
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -47,7 +47,7 @@ def ngram_counts(text: str) -> np.ndarray:
 
 
 def has_letter(text: str | None) -> bool:
-    return bool(text) and _LETTER.search(text) is not None
+    return any(found[0].isalpha() for found in _LETTER.finditer(text or ""))
 
 
 @dataclass(frozen=True)

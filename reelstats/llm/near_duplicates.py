@@ -59,7 +59,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and digest of each document's set; at the end of a task, its shingle counts."""
     counts = np.zeros(SLOTS, np.int64)
     names = ["doc_id", "size", "digest", "slice", "task", "counts"]
-    for batch in batches:
+    for batch in W.small(batches):
         sizes, digests = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
         for k, own, digest in _shingle_sets(batch.column("text")):
             sizes[k], digests[k] = len(own), digest
@@ -89,7 +89,7 @@ def _list_prefixes(counts: np.ndarray, similar: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in W.small(batches):
             found, digests, sizes = [], [], []
             for _, own, digest in _shingle_sets(batch.column("text")):
                 if len(own) and digest not in seen:
@@ -123,8 +123,7 @@ def _full_sets(wanted: bytes):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen, seen = np.unpackbits(np.frombuffer(wanted, np.uint8)), set()
-        small = (b.slice(k, 1000) for b in batches for k in range(0, b.num_rows, 1000))  # sets outweigh texts
-        for batch in small:
+        for batch in W.small(batches):
             out = []
             for _, own, digest in _shingle_sets(batch.column("text")):
                 if len(own) and chosen[_wanted_slot(digest)] and digest not in seen:

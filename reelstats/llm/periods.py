@@ -232,8 +232,7 @@ def find_runs(documents: DataFrame) -> DataFrame:
     schema = StructType(kept.schema.fields + StructType.fromDDL(_ADDED).fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        small = (b.slice(k, 1000) for b in batches for k in range(0, b.num_rows, 1000))
-        for batch in small:
+        for batch in W.small(batches):
             added = _scan(batch.column("text"))
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "n_words", "runs", "collapsed"])
 

@@ -40,23 +40,23 @@ def segments(places: np.ndarray, scores: np.ndarray, other: float) -> list[tuple
     Only tokens with a score of their own are given, by place; every token between them scores
     `other`, below 0. Each is merged with earlier candidates as long as that raises the sum.
     """
-    found: list[list[float]] = []  # first, last, sum before, sum at the end
+    found: list[tuple] = []  # first, last, sum before, sum at the end, nearest earlier one with a lower sum before
     total, before = 0.0, -1
     for place, score in zip(places.tolist(), scores.tolist(), strict=True):
         total += other * (place - before - 1)
         before = place
-        new = [place, place, total, total + score]
+        first, low = place, total
         total += score
         while True:
             k = len(found) - 1
-            while k >= 0 and found[k][2] >= new[2]:
-                k -= 1
-            if k < 0 or found[k][3] >= new[3]:
+            while k >= 0 and found[k][2] >= low:
+                k = found[k][4]  # those between begin no lower
+            if k < 0 or found[k][3] >= total:
                 break
-            new = [found[k][0], new[1], found[k][2], new[3]]
+            first, low = found[k][0], found[k][2]
             del found[k:]
-        found.append(new)
-    return [(int(a), int(b), right - left) for a, b, left, right in found]
+        found.append((first, place, low, total, k))
+    return [(a, b, right - left) for a, b, left, right, _ in found]
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import textwrap
+import time
 from collections import Counter
 
 import numpy as np
@@ -257,6 +258,36 @@ def test_likelihood_of_no_texts(empty):
     assert likelihood.score_documents(empty, F.lit(False), rank_table()).count() == 0
 
 
+def test_numbers_are_no_letters():
+    assert not any(map(language.has_letter, [None, "", "½ ² ③ 12 _ -", "!?"]))
+    assert all(map(language.has_letter, ["½a", "語", "ª", "_é"]))
+
+
+def test_archive_folders_under_all_names_of_a_store(monkeypatch):
+    asked = []
+    monkeypatch.setattr(archives, "FileSystem", type("FS", (), {"from_uri": staticmethod(asked.append)}))
+    for folder in ("s3a://b/x", "s3://b/x", "hdfs://h/x", "file:///x", "file:/x", "/x"):
+        archives._open(folder)
+    assert asked == ["s3://b/x", "s3://b/x", "hdfs://h/x", "/x", "/x", "/x"]
+
+
+def test_texts_with_a_common_passage_are_hardly_compared(spark, monkeypatch):
+    """Made-up texts that are near copies of nothing, though half of each is the same."""
+    common, compared = prose(70, 60), []
+    rows = [(k, f"{prose(k + 100, 60)} {common}") for k in range(300)]
+    real = near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or real(pairs, *rest))
+    out = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in out) and sum(compared) < 300
+
+
+def test_segments_of_many_sparse_hits_take_linear_time():
+    places, scores = np.arange(0, 2_000_000, 10), np.full(200_000, 3.0)
+    start = time.process_time()
+    found = toxicity.segments(places, scores, -1.0)
+    assert len(found) == 200_000 and time.process_time() - start < 5
+
+
 def test_segments_are_maximal():
     """Against the definition, by brute force: no better part inside, and not to be grown."""
     draw = random.Random(9)
