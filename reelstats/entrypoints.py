@@ -424,7 +424,7 @@ def sampled_yearly_stats(
 
 
 def ingest_rating_shards(
-    spark: SparkSession, root: str, store_dir: str | None = None, shards_per_batch: int = 64
+    spark: SparkSession, root: str, store_dir: str | None = None, shards_per_batch: int | None = None
 ) -> DataFrame:
     return stateful.ingest_rating_shards(
         TableSet(spark, root).ratings,
@@ -434,7 +434,7 @@ def ingest_rating_shards(
 
 
 def movie_stats_merge(
-    spark: SparkSession, root: str, table_dir: str | None = None, shards_per_batch: int = 64
+    spark: SparkSession, root: str, table_dir: str | None = None, shards_per_batch: int | None = None
 ) -> DataFrame:
     return stateful.movie_stats_merge(
         TableSet(spark, root).ratings,

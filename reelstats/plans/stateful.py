@@ -45,11 +45,17 @@ def _committed(spark: SparkSession, ledger_dir: str) -> list[str]:
 def _pending_shards(ratings: DataFrame, done: DataFrame | None) -> list[tuple[str, object]]:
     """(shard, loaded_at) not yet processed, in loaded_at order.
 
-    The list has one entry per delivered shard file (metadata, not rows).
+    Where `done` says when its shards were loaded, one loaded again later is due again. The list has
+    one entry per delivered shard file (metadata, not rows).
     """
     shards = ratings.groupBy("shard").agg(F.max("loaded_at").alias("loaded_at"))
     if done is not None:
-        shards = shards.join(done.select("shard").distinct(), on="shard", how="left_anti")
+        known = done.withColumnRenamed("shard", "known")
+        stored = F.col("shard") == F.col("known")
+        if "loaded_at" in done.columns:
+            known = known.withColumnRenamed("loaded_at", "known_at")
+            stored &= F.col("loaded_at").isNull() | (F.col("loaded_at") <= F.col("known_at"))
+        shards = shards.join(known, on=stored, how="left_anti")
     return [(r.shard, r.loaded_at) for r in shards.orderBy("loaded_at", "shard").collect()]
 
 
@@ -95,7 +101,9 @@ def ingest_rating_shards(
     shards_per_batch: int | None = None,
     reload: list[str] | None = None,
 ) -> DataFrame:
-    """Load shards not yet in the store (plus ``reload``), oldest first, batch by batch.
+    """Load shards not yet in the store, or loaded again since (plus ``reload``), oldest first.
+
+    All go in one pass over the ratings, or ``shards_per_batch`` at a time.
 
     Each batch writes its shards partitioned by shard into a new folder, then
     commits a ledger entry with each shard's row counts. A reloaded shard's

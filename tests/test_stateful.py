@@ -1,5 +1,6 @@
 """Restartable table maintenance: shard store, per-movie merge, user upsert, validation."""
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from support import assert_same_rows, data_dir, duck
 from reelstats import entrypoints as E
 from reelstats.plans import quality, stateful
 from reelstats.sources.sinks import read_current_parquet
+from reelstats.sources.tables import SCHEMAS
+
 
 def test_store_loads_each_shard_once_and_resumes(spark, scratch_dir):
     root = data_dir("odd")
@@ -37,6 +40,20 @@ def test_reloading_a_shard_replaces_it(spark, scratch_dir):
     assert stored.count() == ratings.count()
 
 
+def test_a_shard_delivered_again_replaces_the_old_one(spark, scratch_dir):
+    """Made-up deliveries: the second one corrects the first shard a day later."""
+    day = lambda n: datetime.datetime(2024, 1, n)
+    make = lambda rows: spark.createDataFrame(rows, SCHEMAS["ratings"])
+    first = [(1, 1, 3.0, 0, "a", day(1)), (2, 1, 3.0, 0, "a", day(1)), (1, 2, 4.0, 0, "b", day(1))]
+    again = [(k, 1, None if k == 3 else 5.0, 0, "a", day(2)) for k in (1, 2, 3)]
+    stateful.ingest_rating_shards(make(first), scratch_dir)
+    out = stateful.ingest_rating_shards(make(again), scratch_dir)
+    assert {(r.shard, r.rows, r.rated_rows) for r in out.collect()} == {("a", 3, 2), ("b", 1, 1)}
+    stateful.ingest_rating_shards(make(first), scratch_dir)  # an old copy changes nothing
+    stored = stateful.current_store(spark, scratch_dir)
+    assert {(r.shard, r.user_id, r.rating) for r in stored.collect()} == {("a", 1, 5.0), ("a", 2, 5.0), ("a", 3, None), ("b", 1, 4.0)}
+
+
 def test_merge_equals_recompute_and_applies_each_shard_once(spark, scratch_dir):
     root = data_dir("odd")
     ratings = spark.read.parquet(root + "/ratings.parquet")
