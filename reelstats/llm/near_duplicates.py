@@ -34,7 +34,7 @@ PARTS = 64
 #: Slots of the table that says which sets are wanted; it lets some others pass, the more it is full.
 WANTED = 1 << 21
 #: A list is expanded in full if that gives at most so many pairs for each of its rows; this number,
-#: and that of the hubs of a longer list (one at first), grows fourfold each round.
+#: and that of the hubs of a longer list (one at first), triples each round.
 PAIRS_PER_ROW = 16
 
 _SIZES = "doc_id long, size long, digest long, " + totals.SCHEMA
@@ -191,13 +191,17 @@ def _may_be_similar(similar: int) -> Column:
 def _verified(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough.
 
-    Most others fail the suffix filter, which needs the counts of a few parts; only the rest meet whole sets.
+    Most others fail the suffix filter, which needs the counts of a few parts; only the rest meet whole
+    sets. Each side finds its sets by itself, so sets that no pair needs stay where they are as long as
+    the pairs are few enough to be sent to them.
     """
     for column, kind, overlap in (("parts", np.int32, _overlap_of_parts), ("shingles", np.uint64, _overlap)):
+        sides = []
         for side in ("a", "b"):
             own = sets.select(F.col("digest").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("size", column)])
-            pairs = pairs.join(own, side)
-        pairs = pairs.mapInArrow(_check(column, kind, overlap, similar), "a long, b long")
+            sides.append(pairs.join(own, side))
+        both = sides[0].join(sides[1], ["a", "b"])
+        pairs = materialize(both.mapInArrow(_check(column, kind, overlap, similar), "a long, b long"), "similar-pairs")
     return pairs
 
 
@@ -243,7 +247,7 @@ def _link_classes(entries: DataFrame, documents: DataFrame, similar: int) -> Dat
             .groupBy("shingle")
             .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count(F.lit(1)).alias("groups"))
             .where("groups > 1")
-            .select("shingle", (F.expr("n * n - within") <= F.lit(2 * PAIRS_PER_ROW << 2 * round_) * F.col("n")).alias("short"))
+            .select("shingle", (F.expr("n * n - within") <= F.lit(2 * PAIRS_PER_ROW * 3**round_) * F.col("n")).alias("short"))
         )
         rows = materialize(rows.join(lists, "shingle"), "open-lists")
         if rows.isEmpty():
@@ -251,7 +255,7 @@ def _link_classes(entries: DataFrame, documents: DataFrame, similar: int) -> Dat
         short, long = rows.where("short"), rows.where("not short")
         draw = F.xxhash64("digest", F.lit(round_))
         hubs = (
-            long.groupBy("shingle", F.pmod(draw, F.lit(1 << 2 * round_)).alias("turn"))
+            long.groupBy("shingle", F.pmod(draw, F.lit(3**round_)).alias("turn"))
             .agg(F.min(F.struct(draw.alias("draw"), "digest", "size", "place", "root")).alias("hub"))
             .select("shingle", "hub.*")
         )
@@ -265,7 +269,7 @@ def _link_classes(entries: DataFrame, documents: DataFrame, similar: int) -> Dat
         compared = pairs if compared is None else compared.union(pairs)
         if sets is None:  # what later rounds compare is in the long lists
             sets = _sets_of(documents, pairs.selectExpr("explode(array(a, b)) digest").union(long.select("digest")))
-        new = materialize(_verified(pairs, sets, similar), "links")
+        new = _verified(pairs, sets, similar)
         links = new if links is None else links.union(new)
         roots = components(links)
         entries = long.drop("root", "short").join(hubs.select("shingle", "digest"), ["shingle", "digest"], "left_anti")
