@@ -27,6 +27,7 @@ from reelstats.plans import (
     monitoring,
     quality,
     ranking,
+    raters,
     rating_stats,
     recommend,
     release,
@@ -543,3 +544,16 @@ def shard_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_shock_months(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.rating_shock_months(TableSet(spark, root).ratings)
+
+
+# ---------------------------------------------------------------- raters
+
+
+def yearly_recap_job(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return raters.yearly_recap(t.ratings, t.movies)
+
+
+def balanced_means_job(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return raters.balanced_means(t.ratings, t.users, t.occupations)
