@@ -33,9 +33,11 @@ SLOTS = 1 << 18
 PARTS = 64
 #: Slots of the table that says which sets are wanted; it lets some others pass, the more it is full.
 WANTED = 1 << 21
-#: A list is expanded in full if that gives at most so many pairs for each of its rows; this number,
-#: and that of the hubs of a longer list (one at first), triples each round.
+#: A list is expanded in full if that gives at most so many pairs for each of its rows.
 PAIRS_PER_ROW = 16
+#: Each round multiplies that number, and that of the hubs of a longer list (one at first), by this.
+#: Rounds cost many small stages on a cluster, so few rounds are worth some more comparisons.
+GROWTH = 16
 
 _SIZES = "doc_id long, size long, digest long, " + totals.SCHEMA
 _ENTRIES = "shingle long, digest long, size int, place int"
@@ -247,7 +249,7 @@ def _link_classes(entries: DataFrame, documents: DataFrame, similar: int) -> Dat
             .groupBy("shingle")
             .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count(F.lit(1)).alias("groups"))
             .where("groups > 1")
-            .select("shingle", (F.expr("n * n - within") <= F.lit(2 * PAIRS_PER_ROW * 3**round_) * F.col("n")).alias("short"))
+            .select("shingle", (F.expr("n * n - within") <= F.lit(2 * PAIRS_PER_ROW * GROWTH**round_) * F.col("n")).alias("short"))
         )
         rows = materialize(rows.join(lists, "shingle"), "open-lists")
         if rows.isEmpty():
@@ -255,7 +257,7 @@ def _link_classes(entries: DataFrame, documents: DataFrame, similar: int) -> Dat
         short, long = rows.where("short"), rows.where("not short")
         draw = F.xxhash64("digest", F.lit(round_))
         hubs = (
-            long.groupBy("shingle", F.pmod(draw, F.lit(3**round_)).alias("turn"))
+            long.groupBy("shingle", F.pmod(draw, F.lit(GROWTH**round_)).alias("turn"))
             .agg(F.min(F.struct(draw.alias("draw"), "digest", "size", "place", "root")).alias("hub"))
             .select("shingle", "hub.*")
         )
