@@ -17,8 +17,11 @@ Sinks:
   version already committed and skips, so every batch applies exactly once;
 * window totals are kept the same way, and each window is emitted once, when
   arrivals pass its deadline;
-* row streams (de-duplicated or enriched ratings) append to a Parquet file
-  sink, which is exactly-once with its checkpoint.
+* the de-duplicated ratings only grow: each micro-batch appends a version with
+  the row values that no earlier version has. What was written is the durable
+  record of the rows seen, so no task holds them in memory;
+* enriched ratings append to a Parquet file sink, which is exactly-once with
+  its checkpoint.
 """
 
 from __future__ import annotations
@@ -71,11 +74,6 @@ def genre_stats_stream(stream: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def dedup_stream(stream: DataFrame) -> DataFrame:
-    """Each distinct row value once (NULL equals NULL); state holds every value seen."""
-    return stream.select(*RATING_COLUMNS).dropDuplicates(RATING_COLUMNS)
-
-
 def enriched_stream(
     stream: DataFrame, users: DataFrame, occupations: DataFrame, movies: DataFrame
 ) -> DataFrame:
@@ -246,6 +244,52 @@ def run_append(
     return writer.start()
 
 
+# ---------------------------------------------------------------- distinct rows
+
+
+def distinct_batches(table_dir: str):
+    """A ``foreachBatch`` function appending each row value once (NULL equals NULL).
+
+    A value can only have been seen with the same ``loaded_at``. So of the
+    rows written before, only those that arrived in the time span of the batch
+    are compared; when shards come in order, Parquet skips nearly all others.
+    """
+    base = table_dir.rstrip("/")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        versions = committed_versions(spark, base)
+        if any(_batch_of(v) == batch_id for v in versions):
+            return  # this batch was applied before a restart
+        rows = batch.select(*RATING_COLUMNS).distinct()
+        if versions:
+            micros = F.unix_micros("loaded_at")
+            first, last = (F.timestamp_micros(F.lit(t).cast("long")) for t in batch.agg(F.min(micros), F.max(micros)).first())
+            span = F.col("loaded_at").isNull() | F.col("loaded_at").between(first, last)
+            seen = spark.read.parquet(*[f"{base}/{v}" for v in versions]).where(span).alias("seen")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in RATING_COLUMNS]
+            rows = rows.alias("new").join(seen, on=same, how="left_anti")
+        rows.write.mode("errorifexists").parquet(f"{base}/{_VERSION}{batch_id}.{uuid.uuid4().hex[:8]}")
+
+    return apply
+
+
+def run_distinct(
+    stream: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Start a query that passes the ratings on without exact repeats (see :func:`distinct_batches`)."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(distinct_batches(table_dir))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_distinct(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All rows passed on so far."""
+    base = table_dir.rstrip("/")
+    return spark.read.parquet(*[f"{base}/{v}" for v in committed_versions(spark, base)])
+
+
 # ---------------------------------------------------------------- windows emitted once
 
 
