@@ -130,11 +130,12 @@ def daily_windows_result(emitted: DataFrame) -> DataFrame:
 def weekly_movie_totals(
     rows: DataFrame, before: int = 0, lateness_days: int = 35, window_days: int = 7
 ) -> DataFrame:
-    """Per (7-day window sliding by a day, movie): rows counted within the lateness.
+    """Per (7-day window sliding by a day, movie): rows counted within the lateness, in parts to add up.
 
     Each rating belongs to the ``window_days`` windows starting on the UTC
     midnights of its day and the days before. Ratings are counted per movie,
-    day and arrival first, and only those counts are copied to the windows.
+    day and arrival first, and only those counts are copied to the windows. They
+    are left apart, as :func:`window_batches` adds them to earlier ones anyway.
     """
     arrived = F.greatest(F.unix_seconds("loaded_at"), F.lit(before))
     day = (F.floor(F.col("ts") / DAY) * DAY).alias("_day")
@@ -144,8 +145,7 @@ def weekly_movie_totals(
         counts.withColumn("window_start_s", F.explode(F.sequence(first, F.col("_day"), F.lit(DAY))))
         .withColumn("deadline", F.col("window_start_s") + (window_days + lateness_days) * DAY)
         .where("_arrived < deadline")
-        .groupBy("window_start_s", "deadline", "movie_id")
-        .agg(F.sum("count").alias("rating_count"))
+        .select("window_start_s", "deadline", "movie_id", F.col("count").alias("rating_count"))
     )
 
 
@@ -296,8 +296,8 @@ def read_distinct(spark: SparkSession, table_dir: str) -> DataFrame:
 def window_batches(work_dir: str, totals, keep=None):
     """A ``foreachBatch`` function that keeps window totals and emits each window once.
 
-    ``totals(rows, before)`` sums a batch per window; its result has
-    window_start_s, deadline, perhaps movie_id, and sums. A version holds the
+    ``totals(rows, before)`` sums a batch per window, if need be in parts; its
+    result has window_start_s, deadline, perhaps movie_id, and sums. A version holds the
     sums of the windows still open and those that close with its batch, when
     an arrival reaches their deadline. Its name ends in the latest arrival so
     far. One write commits all of it, and only sums are carried over.
