@@ -30,7 +30,9 @@ def frequent_sets(likes: DataFrame, least: float) -> list[DataFrame]:
     likes = materialize(likes.join(one, F.col("movie_id") == F.col("a"), "left_semi"), "frequent-likes")
     if likes.isEmpty():
         return [one]
-    pairs = pair_gram(likes.select("user_id", F.col("movie_id").alias("item_id")), min_common=ceil(least))
+    # Few movies have very many likes each: small groups bound a task's memory, and few pairs are to be summed.
+    items = likes.select("user_id", F.col("movie_id").alias("item_id"))
+    pairs = pair_gram(items, rows_per_group=500_000, min_common=ceil(least))
     two = materialize(pairs.selectExpr("item_a a", "item_b b", "common users").where(enough), "frequent-pairs")
     # A pair grows by a third movie that is frequent with both of its own.
     pair = lambda x, y: two.selectExpr(f"a {x}", f"b {y}")
