@@ -16,6 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: About so many rows are grouped or sorted by one task.
+ROWS_PER_TASK = 1 << 20
+
+
+def spread(rows: DataFrame, *keys: str, like: DataFrame | None = None) -> DataFrame:
+    """``rows`` dealt out by ``keys`` to as many tasks as their number asks for.
+
+    A task's memory then stays the same however large the table is. Groups and windows by these keys,
+    or by these and others, need no other shuffle. ``like`` is a table with about as many rows that is
+    cheaper to count.
+    """
+    tasks = -(-(rows if like is None else like).count() // ROWS_PER_TASK)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def counted(ratings: DataFrame) -> DataFrame:
     """Ratings that count: a NULL score is an empty field and is ignored."""
     return ratings.where(F.col("rating").isNotNull())

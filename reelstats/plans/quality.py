@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.aggregates import counted
+from reelstats.operators.aggregates import counted, spread
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts", "shard", "loaded_at"]
 
@@ -72,7 +72,7 @@ def latest_rating_per_user_movie(ratings: DataFrame) -> DataFrame:
     """One current rating per (user, movie): latest time, greatest score at that time."""
     # Plain columns in each aggregate keep both hash-based; one exchange serves the two.
     per_time = (
-        _timed(ratings).repartition("user_id", "movie_id")
+        spread(_timed(ratings), "user_id", "movie_id", like=ratings)
         .groupBy("user_id", "movie_id", "ts").agg(F.max("rating").alias("rating"))
     )
     return per_time.groupBy("user_id", "movie_id").agg(

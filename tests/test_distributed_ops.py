@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reelstats.operators import aggregates
 from reelstats.operators.ordering import global_rank, top_k_per_group
 from reelstats.plans.activity import user_rating_sessions
+from reelstats.plans.quality import latest_rating_per_user_movie
 
 SMALL_PARTITIONS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
@@ -101,3 +103,12 @@ def test_sessions_resume_from_what_is_complete(spark, scratch_dir):
     assert run(rows) == first == plain_sessions([(u, m, ts) for u, m, _, ts in rows], 1800)
     assert os.listdir(f"{scratch_dir}/marked") == written["marked"]
     assert len(run([*rows, (9, 1, 4.0, 5)])) == len(first) + 1
+
+
+def test_spread_gives_more_tasks_to_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(aggregates, "ROWS_PER_TASK", 100)
+    for n, tasks in ((5_000, 50), (20_000, 200)):
+        ratings = spark.range(n).selectExpr("id user_id", "id % 7 movie_id", "4D rating", "id ts")
+        latest = latest_rating_per_user_movie(ratings)
+        assert latest.rdd.getNumPartitions() == tasks
+        assert latest.count() == n
