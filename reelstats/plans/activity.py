@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import utc_date, utc_month, utc_month_start, utc_year
-from reelstats.operators.aggregates import counted, rating_totals, with_mean
+from reelstats.operators.aggregates import counted, rating_totals, spread, with_mean
 from reelstats.plans.common_sql import UTC_MONTH_SQL, UTC_YEAR_SQL
 from reelstats.sources.sinks import inputs_digest, resumable
 
@@ -217,16 +217,16 @@ def user_rating_sessions(
     """Sessions per user: runs of ratings with no gap longer than ``gap`` seconds.
 
     A heavy rater's history is not sorted in one task. Rows are split into
-    (user, day) buckets; session starts are found within each bucket, and a
-    bucket's first row starts a session only if the previous non-empty bucket
-    of the user ended more than ``gap`` earlier. Bucket summaries (one row per
-    user and day) carry the open session across bucket boundaries.
+    (user, day) buckets, and runs are found within each bucket. Most runs end
+    more than ``gap`` away from the next bucket and are sessions as they are.
+    Only the others, at most two in a bucket, are compared with their
+    neighbours; they keep their movies until it is known what they belong to.
 
-    With ``work_dir`` the marked rows and the sessions are kept there. A run
+    With ``work_dir`` the marked runs and the sessions are kept there. A run
     that stopped goes on from what is complete, if ratings and gap are still
     the same.
     """
-    inputs = inputs_digest([ratings], gap, bucket_seconds) if work_dir else ""
+    inputs = inputs_digest([ratings], "runs", gap, bucket_seconds) if work_dir else ""
     rows = _rated_with_time(ratings).select(
         "user_id",
         "movie_id",
@@ -234,48 +234,49 @@ def user_rating_sessions(
         F.floor(F.col("ts") / bucket_seconds).alias("_bucket"),
     )
     in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("ts")
+    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prev_ts = F.lag("ts").over(in_bucket)
-    marked = rows.withColumn(
-        "_local_start", F.when(prev_ts.isNotNull() & (F.col("ts") - prev_ts > gap), F.col("ts"))
+    runs = (
+        spread(rows, "user_id", "_bucket", like=ratings)
+        .withColumn("_first", F.when(prev_ts.isNull() | (F.col("ts") - prev_ts > gap), F.col("ts")))
+        .withColumn("_last_run", F.max("_first").over(whole_bucket))
+        .withColumn("_last", F.max("ts").over(whole_bucket))
+        .withColumn("_start", F.max("_first").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    # Last session start seen so far within the bucket (NULL before the first).
-    marked = marked.withColumn(
-        "_open_local",
-        F.max("_local_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)),
+    opens = F.col("_bucket") * bucket_seconds
+    may_go_on = (F.col("_start") - gap < opens) | (
+        (F.col("_start") == F.col("_last_run")) & (F.col("_last") + gap >= opens + bucket_seconds)
+    )
+    # One row for each run, or for each movie of a run that may go on in another bucket.
+    marked = (
+        runs.withColumn("_open", may_go_on)
+        .groupBy("user_id", "_bucket", "_start", "_open", F.when(F.col("_open"), F.col("movie_id")).alias("_movie"))
+        .agg(
+            F.max("ts").alias("session_end"),
+            F.count(F.lit(1)).alias("ratings"),
+            F.countDistinct("movie_id").alias("distinct_movies"),
+        )
     )
     if work_dir:
         marked = resumable(marked, f"{work_dir}/marked", inputs)
-    buckets = marked.groupBy("user_id", "_bucket").agg(
-        F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.max("_local_start").alias("_last_local")
-    )
-    by_bucket = Window.partitionBy("user_id").orderBy("_bucket")
-    buckets = buckets.withColumn("_prev_last", F.lag("_last").over(by_bucket))
-    buckets = buckets.withColumn(
-        "_first_starts",
-        F.when(
-            F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap),
-            F.col("_first"),
-        ),
+    whole = marked.where(~F.col("_open")).select(
+        "user_id", F.col("_start").alias("session_start"), "session_end", "ratings", "distinct_movies"
     )
-    # Latest session start at or before the end of each bucket.
-    buckets = buckets.withColumn(
-        "_start_at_end", F.coalesce("_last_local", "_first_starts")
-    ).withColumn(
-        "_carry_through",
-        F.max("_start_at_end").over(by_bucket.rowsBetween(Window.unboundedPreceding, 0)),
+    parts = marked.where("_open")
+    by_start = Window.partitionBy("user_id").orderBy("_start")
+    prev_end = F.lag("_end").over(by_start)
+    starts = (
+        parts.groupBy("user_id", "_start").agg(F.max("session_end").alias("_end"))
+        .withColumn("_first", F.when(prev_end.isNull() | (F.col("_start") - prev_end > gap), F.col("_start")))
+        .withColumn("session_start", F.max("_first").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+        .select("user_id", "_start", "session_start")
     )
-    buckets = buckets.withColumn(
-        "_carry_in",
-        F.coalesce("_first_starts", F.lag("_carry_through").over(by_bucket)),
-    ).select("user_id", "_bucket", "_carry_in")
-    located = marked.join(buckets, on=["user_id", "_bucket"]).withColumn(
-        "session_start", F.coalesce("_open_local", "_carry_in")
-    )
-    sessions = located.groupBy("user_id", "session_start").agg(
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("ratings"),
-        F.countDistinct("movie_id").alias("distinct_movies"),
+    joined = parts.join(starts, on=["user_id", "_start"]).groupBy("user_id", "session_start").agg(
+        F.max("session_end").alias("session_end"),
+        F.sum("ratings").alias("ratings"),
+        F.countDistinct("_movie").alias("distinct_movies"),
     )
+    sessions = whole.unionByName(joined)
     return resumable(sessions, f"{work_dir}/sessions", inputs) if work_dir else sessions
 
 

@@ -1,5 +1,6 @@
 """Distributed building blocks against single-machine answers on invented rows."""
 
+import glob
 import os
 import random
 
@@ -112,3 +113,10 @@ def test_spread_gives_more_tasks_to_more_rows(spark, monkeypatch):
         latest = latest_rating_per_user_movie(ratings)
         assert latest.rdd.getNumPartitions() == tasks
         assert latest.count() == n
+
+
+def test_sessions_keep_one_row_for_a_run_within_a_day(spark, scratch_dir):
+    ratings = spark.range(100).selectExpr("id % 2 user_id", "id % 7 movie_id", "4D rating", "40000 + id * 60 ts")
+    sessions = user_rating_sessions(ratings, 1800, work_dir=scratch_dir)
+    assert sorted(map(tuple, sessions.collect())) == [(0, 40000, 45880, 50, 7), (1, 40060, 45940, 50, 7)]
+    assert spark.read.parquet(*glob.glob(f"{scratch_dir}/marked/*")).count() == 2
