@@ -32,6 +32,7 @@ from reelstats.operators.aggregates import (
     merge_totals,
     pivot_fixed_segments,
     rating_totals,
+    spread,
 )
 from reelstats.operators.dimensions import latest_occupations, latest_users, movie_genres
 from reelstats.operators.ordering import first_or_notice, global_rank
@@ -85,7 +86,8 @@ def rating_cells(ratings: DataFrame, users: DataFrame, occupations: DataFrame) -
     )
     rows = counted(ratings).select("user_id", "movie_id", "rating", utc_year("ts").alias("year"))
     tagged = rows.join(raters, on="user_id", how="left").withColumn("occupation", F.coalesce("occupation", F.lit(UNKNOWN)))
-    return rating_totals(tagged, ["movie_id", "year", "gender", "age_group", "occupation"])
+    cell = ["movie_id", "year", "gender", "age_group", "occupation"]
+    return rating_totals(spread(tagged, *cell, like=ratings), cell)
 
 
 def report_totals(report: str, ratings: DataFrame, users: DataFrame, occupations: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from reelstats.operators import aggregates
 from reelstats.operators.ordering import global_rank, top_k_per_group
 from reelstats.plans.activity import user_rating_sessions
 from reelstats.plans.quality import latest_rating_per_user_movie
+from reelstats.plans.reports import rating_cells
+from reelstats.sources.tables import OCCUPATIONS_SCHEMA, USERS_SCHEMA
 
 SMALL_PARTITIONS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
@@ -120,3 +122,14 @@ def test_sessions_keep_one_row_for_a_run_within_a_day(spark, scratch_dir):
     sessions = user_rating_sessions(ratings, 1800, work_dir=scratch_dir)
     assert sorted(map(tuple, sessions.collect())) == [(0, 40000, 45880, 50, 7), (1, 40060, 45940, 50, 7)]
     assert spark.read.parquet(*glob.glob(f"{scratch_dir}/marked/*")).count() == 2
+
+
+def test_report_cells_get_more_tasks_for_more_ratings(spark, monkeypatch):
+    monkeypatch.setattr(aggregates, "ROWS_PER_TASK", 100)
+    users = spark.createDataFrame([(1, "F", 30, 7, "", 1)], USERS_SCHEMA)
+    jobs = spark.createDataFrame([(7, "artist", 1)], OCCUPATIONS_SCHEMA)
+    for n, tasks in ((5_000, 50), (20_000, 200)):
+        ratings = spark.range(n).selectExpr("id % 9 user_id", "id % 7 movie_id", "4D rating", "id ts")
+        cells = rating_cells(ratings, users, jobs)
+        assert cells.rdd.getNumPartitions() == tasks
+        assert cells.groupBy().sum("rating_count").first()[0] == n
