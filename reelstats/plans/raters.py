@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import UNKNOWN, utc_year
-from reelstats.operators.aggregates import counted
+from reelstats.operators.aggregates import counted, spread
 from reelstats.operators.dimensions import movie_genres
 from reelstats.plans.common_sql import LATEST_MOVIES_CTE, MOVIE_GENRES_CTE, UTC_YEAR_SQL, with_ctes
 from reelstats.plans.dimensions import user_segments
+from reelstats.session import materialize
 
 GROUPS = ["gender_segment", "age_group", "occupation"]
 
@@ -25,6 +26,7 @@ def yearly_recap(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     year = ["user_id", "year"]
     rows = counted(ratings).where("ts is not null")
     rows = rows.select("user_id", "movie_id", utc_year("ts").alias("year"), F.floor(F.col("ts") / 86400).alias("day"))
+    rows = spread(rows, *year, like=ratings)
 
     days = rows.groupBy(*year, "day").agg(F.count(F.lit(1)).alias("n"))
     # Consecutive days keep the same distance from their number.
@@ -33,6 +35,7 @@ def yearly_recap(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("days")
     )
     recap = streaks.groupBy(*year).agg(F.sum("n").alias("rating_count"), F.max("days").alias("longest_streak"))
+    recap = materialize(recap, "recaps")
 
     raters = recap.groupBy("year", "rating_count").agg(F.count(F.lit(1)).alias("raters"))
     all_raters = Window.partitionBy("year")

@@ -5,6 +5,7 @@ import pytest
 
 from support import assert_same_rows, data_dir, duck
 from reelstats import entrypoints as E
+from reelstats.operators import aggregates
 from reelstats.plans import raters
 
 RATINGS = "user_id long, movie_id long, rating double, ts long"
@@ -71,3 +72,11 @@ def test_balanced_means_of_stored_tables(spark, dataset):
         row = found[movie]
         assert (row.rating_count, row.avg_rating) == (count, pytest.approx(mean))
         assert low - 1e-9 <= row.balanced_avg <= high + 1e-9
+
+
+def test_recap_gets_more_tasks_for_more_ratings(spark, monkeypatch, capsys):
+    monkeypatch.setattr(aggregates, "ROWS_PER_TASK", 100)
+    movies = spark.createDataFrame([(1, "A", "Drama", 1)], "movie_id long, title string, genres string, line_no long")
+    for n, tasks in ((5_000, 50), (20_000, 200)):
+        raters.yearly_recap(spark.range(n).selectExpr("id user_id", "id % 7 movie_id", "4D rating", "id ts"), movies).explain()
+        assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
