@@ -4,12 +4,12 @@ The bias model minimises
 
     sum over rows (r - mu - b_u - b_i)^2 + lambda * (sum b_u^2 + sum b_i^2)
 
-by exact block updates, alternating users and movies (each update solves
-its block in closed form, so the objective falls every step and converges to
-the unique minimum). Ratings are first reduced to one row per (user, movie)
-with their sum and count; each step is a join of that table with the other
-side's biases and a grouped sum. Biases live in DataFrames, never on the
-driver; each step is written to the session's shared checkpoint folder,
+For given mu and movie biases, the best bias of each user has a closed form. It
+is put into the equations of the others, which leaves a smaller system that
+conjugate gradients solve in about half the steps. Ratings are first reduced to
+one row per (user, movie) with their sum and count; each step joins that table
+with the movies' values, then with the users'. Biases live in DataFrames, never
+on the driver; each step is written to the session's shared checkpoint folder,
 which cuts the lineage so iteration cost stays flat.
 """
 
@@ -18,106 +18,85 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.aggregates import counted
+from reelstats.operators.aggregates import counted, spread
 from reelstats.operators.ordering import global_rank
 from reelstats.plans.quality import latest_rating_per_user_movie
 from reelstats.session import materialize
 
 
 def _pair_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_id", "movie_id").agg(
+    """Sum and number of ratings per (user_id, movie_id); a user's rows lie together."""
+    return spread(rows, "user_id").groupBy("user_id", "movie_id").agg(
         F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n")
     )
 
 
-def _matvec(pairs: DataFrame, params: DataFrame, lam: float) -> DataFrame:
-    """(kind, id, ap): the normal-equation matrix times the direction ``p``.
+def _answers(pairs: DataFrame, movies: DataFrame, mu: float, lam: float, column: str) -> DataFrame:
+    """(user_id, w): what the users' biases lose when mu and the movies' ``column`` are added."""
+    values = movies.select("movie_id", F.col(column).alias("_p"))
+    total = F.sum(F.col("n") * (F.col("_p") + mu))
+    return pairs.join(values, on="movie_id").groupBy("user_id").agg((total / (F.sum("n") + lam)).alias("w"))
 
-    For a pair (u, i) seen n times the row term is n * (p_mu + p_u + p_i); it
-    is summed per user, per movie and overall, and the ridge term lambda * p
-    is added to the biases.
-    """
-    p_mu = params.where(F.col("kind") == "global").select(F.col("p").alias("_pmu"))
-    p_user = params.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.col("p").alias("_pu"))
-    p_movie = params.where(F.col("kind") == "movie").select(F.col("id").alias("movie_id"), F.col("p").alias("_pi"))
-    terms = (
-        pairs.join(p_user, on="user_id")
-        .join(p_movie, on="movie_id")
-        .select("user_id", "movie_id", (F.col("n") * (F.col("_pu") + F.col("_pi") + p_mu.scalar())).alias("_t"))
-    )
-    # Each pair term feeds its user, its movie and the global sum: one pass,
-    # one exchange, partial sums combined map-side.
-    targets = F.explode(
-        F.array(
-            F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("id")),
-            F.struct(F.lit("movie").alias("kind"), F.col("movie_id").alias("id")),
-            F.struct(F.lit("global").alias("kind"), F.lit(0).cast("bigint").alias("id")),
-        )
-    )
-    sums = (
-        terms.select(targets.alias("_k"), "_t")
-        .groupBy(F.col("_k.kind").alias("kind"), F.col("_k.id").alias("id"))
-        .agg(F.sum("_t").alias("_s"))
-    )
-    ridge = F.when(F.col("kind") == "global", F.lit(0.0)).otherwise(F.lit(lam) * F.col("p"))
-    return params.join(sums, on=["kind", "id"]).select("kind", "id", (F.col("_s") + ridge).alias("ap"))
+
+def _movie_sums(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """(movie_id, t): the users' ``w`` summed over each movie's ratings."""
+    return pairs.join(users, on="user_id").groupBy("movie_id").agg(F.sum(F.col("n") * F.col("w")).alias("t"))
 
 
 def fit_biases(
-    rows: DataFrame, lam: float = 10.0, tol: float = 1e-8, max_iter: int = 300
+    rows: DataFrame, lam: float = 10.0, tol: float = 1e-5, max_iter: int = 300
 ) -> tuple[float, DataFrame, DataFrame]:
     """Fit mu, (user_id, b_u) and (movie_id, b_i) on rows with user_id, movie_id, rating.
 
-    Solves the normal equations with conjugate gradients preconditioned by
-    their diagonal (N for mu, n_u + lambda, n_i + lambda). The parameter
-    vector is a DataFrame of (kind, id) rows; each iteration is one
-    distributed matrix-vector product, written to the shared checkpoint
-    folder so the plan never grows, plus one aggregate of scalars. Stops when
-    the residual norm falls below ``tol`` times the norm of the right-hand
-    side; raises ``RuntimeError`` if ``max_iter`` steps don't get there.
+    Solves the normal equations of mu and the movies, with the users' put in,
+    by preconditioned conjugate gradients. The movies' values are a DataFrame;
+    each iteration is one distributed matrix-vector product, written to the
+    shared checkpoint folder so the plan never grows, plus aggregates of
+    scalars. Stops when the residuals, each over the root of its number of
+    ratings plus ``lam``, have a norm of at most ``tol``. Unlike a share of the
+    sum of all ratings, that keeps each bias as exact in a large table as in a
+    small one. Raises ``RuntimeError`` if ``max_iter`` steps don't get there.
     """
     pairs = materialize(_pair_totals(rows), "bias-pairs")
-    per_user = pairs.groupBy("user_id").agg(F.sum("s").alias("c"), F.sum("n").alias("cnt"))
-    per_movie = pairs.groupBy("movie_id").agg(F.sum("s").alias("c"), F.sum("n").alias("cnt"))
-    overall = per_user.agg(F.sum("c").alias("c"), F.sum("cnt").alias("cnt"))
-    rhs = (
-        overall.select(F.lit("global").alias("kind"), F.lit(0).cast("bigint").alias("id"), "c", F.col("cnt").cast("double").alias("d"))
-        .unionByName(per_user.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "c", (F.col("cnt") + lam).alias("d")))
-        .unionByName(per_movie.select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), "c", (F.col("cnt") + lam).alias("d")))
-    )
+    users = pairs.groupBy("user_id").agg(F.sum("s").alias("c"), F.sum("n").alias("cnt"))
+    users = materialize(users.withColumn("w", F.col("c") / (F.col("cnt") + lam)), "bias-users")
+    movies = pairs.groupBy("movie_id").agg(F.sum("s").alias("c"), F.sum("n").alias("cnt"))
     # x = 0, so the residual is the right-hand side; z = r / d; p = z.
-    params = rhs.select(
-        "kind", "id", "d",
-        F.lit(0.0).alias("x"),
-        F.col("c").alias("r"),
-        (F.col("c") / F.col("d")).alias("p"),
+    residual = F.col("c") - F.col("t")
+    movies = movies.join(_movie_sums(pairs, users.select("user_id", "w")), on="movie_id").select(
+        "movie_id", "cnt", F.lit(0.0).alias("x"), residual.alias("r"), (residual / (F.col("cnt") + lam)).alias("p")
     )
-    params = materialize(params, "bias-params")
-    first = params.agg(F.sum(F.col("r") * F.col("r") / F.col("d")), F.sum(F.col("r") * F.col("r"))).first()
-    rz, rr0 = first[0], first[1]
-    rr = rr0
+    movies = materialize(movies, "bias-movies")
+    d = F.col("cnt") + lam
+    r_mu, d_mu = users.agg(lam * F.sum("w"), lam * F.sum(F.col("cnt") / d)).first()
+    mu, d_mu = 0.0, d_mu or 1.0
+    p_mu = r_mu / d_mu
+    rz = movies.agg(F.sum(F.col("r") * F.col("r") / d)).first()[0] + r_mu * p_mu
     for _ in range(max_iter):
-        if rr <= (tol ** 2) * rr0 or rz == 0:
+        if rz <= tol**2:
             break
-        step = materialize(params.join(_matvec(pairs, params, lam), on=["kind", "id"]), "bias-step")
-        alpha = rz / step.agg(F.sum(F.col("p") * F.col("ap"))).first()[0]
+        answers = materialize(_answers(pairs, movies, p_mu, lam, "p"), "bias-answers")
+        ap = F.col("cnt") * (F.col("p") + p_mu) + lam * F.col("p") - F.col("t")
+        step = materialize(movies.join(_movie_sums(pairs, answers), on="movie_id").withColumn("ap", ap).drop("t"), "bias-step")
+        ap_mu = lam * answers.agg(F.sum("w")).first()[0]
+        alpha = rz / (step.agg(F.sum(F.col("p") * F.col("ap"))).first()[0] + p_mu * ap_mu)
         r_next = F.col("r") - F.lit(alpha) * F.col("ap")
-        sums = step.agg(F.sum(r_next * r_next / F.col("d")), F.sum(r_next * r_next)).first()
-        beta = sums[0] / rz
-        rz, rr = sums[0], sums[1]
-        params = step.select(
-            "kind", "id", "d",
+        mu, r_mu = mu + alpha * p_mu, r_mu - alpha * ap_mu
+        rz_next = step.agg(F.sum(r_next * r_next / d)).first()[0] + r_mu**2 / d_mu
+        beta, rz = rz_next / rz, rz_next
+        p_mu = r_mu / d_mu + beta * p_mu
+        movies = step.select(
+            "movie_id", "cnt",
             (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
             r_next.alias("r"),
-            (r_next / F.col("d") + F.lit(beta) * F.col("p")).alias("p"),
+            (r_next / d + F.lit(beta) * F.col("p")).alias("p"),
         )
     else:
         raise RuntimeError(f"biases did not converge in {max_iter} steps")
-    params = materialize(params.select("kind", "id", "x"), "bias-solution")
-    mu = params.where(F.col("kind") == "global").first().x
-    b_user = params.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.col("x").alias("b_u"))
-    b_movie = params.where(F.col("kind") == "movie").select(F.col("id").alias("movie_id"), F.col("x").alias("b_i"))
-    return mu, b_user, b_movie
+    b_movie = materialize(movies.select("movie_id", F.col("x").alias("b_i")), "bias-solution")
+    taken = _answers(pairs, b_movie, mu, lam, "b_i").withColumnRenamed("w", "taken")
+    b_user = users.join(taken, on="user_id").select("user_id", (F.col("w") - F.col("taken")).alias("b_u"))
+    return mu, materialize(b_user, "bias-solution"), b_movie
 
 
 def rating_bias_model(ratings: DataFrame, lam: float = 10.0) -> DataFrame:

@@ -1,9 +1,11 @@
 """Rating models: exact minimiser, held-out accuracy, recommendation and cluster laws."""
 
+import pytest
 import numpy as np
 from pyspark.sql import functions as F
 
 from support import data_dir, duck, rows_of_spark, rows_of_sql
+from reelstats.plans import models
 from reelstats import entrypoints as E
 from reelstats.plans import recommend
 from reelstats.plans.quality import latest_rating_per_user_movie
@@ -103,3 +105,13 @@ def test_taste_clusters_cover_every_rater_once(spark):
     assert out.user_id.is_unique
     assert set(out.user_id) == raters
     assert set(out.cluster) <= set(range(4))
+
+
+def test_biases_do_not_depend_on_the_level_of_the_scores(spark):
+    rows = [(u, m, float((u * 7 + m * 3) % 10)) for u in range(40) for m in range(30) if (u * m + u) % 3]
+    biases = []
+    for level in (0.0, 10_000_000.0):
+        ratings = spark.createDataFrame([(u, m, r + level) for u, m, r in rows], "user_id long, movie_id long, rating double")
+        found = {(r.kind, r.id): r.value for r in models.rating_bias_model(ratings).collect()}
+        biases.append([v for (kind, _), v in sorted(found.items()) if kind != "global"])
+    assert biases[1] == pytest.approx(biases[0], abs=1e-4)
