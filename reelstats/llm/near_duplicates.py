@@ -9,7 +9,8 @@ Thousands of near copies would all be listed under the same shingles. Only their
 long list is not expanded into all pairs: a few of its members, the hubs, are compared with all
 others, which links most of them; members already in one group need no comparison, and what is still
 apart goes on to the next round, without the hubs. Short lists are expanded in full, each list by its
-own length. No link between two groups is lost either way.
+own length. Of all candidates, each class first meets only the one it shares most lists with, and the
+others if that has not put them into one group. No link between two groups is lost either way.
 """
 
 from __future__ import annotations
@@ -29,10 +30,12 @@ from reelstats.session import materialize
 SIMILAR = 80
 #: Slots that shingles are counted in; the rarest-first order comes from these counts.
 SLOTS = 1 << 18
-#: Parts of the value range in which the suffix filter compares counts.
-PARTS = 64
-#: Slots of the table that says which sets are wanted; it lets some others pass, the more it is full.
-WANTED = 1 << 21
+#: Parts of the value range in which the suffix filter compares whether a set has an odd number of shingles.
+PARTS = 2048
+#: Slots of the table that says which documents are wanted; it lets some others pass, the more it is full.
+WANTED = 1 << 24
+#: Slots in one row of that table.
+_PER_ROW = 1 << 15
 #: A list is expanded in full if that gives at most so many pairs for each of its rows.
 PAIRS_PER_ROW = 16
 #: Each round multiplies that number, and that of the hubs of a longer list (one at first), by this.
@@ -41,7 +44,7 @@ GROWTH = 16
 
 _SIZES = "doc_id long, size long, digest long, " + totals.SCHEMA
 _ENTRIES = "shingle long, digest long, size int, place int"
-_SETS = "digest long, size int, shingles binary, parts binary"
+_SETS = "doc long, digest long, size int, shingles array<long>, parts array<long>"
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -116,70 +119,49 @@ def _list_prefixes(counts: np.ndarray, similar: int):
     return run
 
 
-def _wanted_slot(digest: int) -> int:
-    return digest >> 20 & WANTED - 1
-
-
-def _full_sets(wanted: bytes):
-    """Rows of _SETS for texts whose digest may be wanted, one per class and task."""
+def _full_sets(wanted: np.ndarray):
+    """Rows of _SETS for documents that may be wanted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen, seen = np.unpackbits(np.frombuffer(wanted, np.uint8)), set()
-        for batch in W.small(batches):
-            out = []
-            for _, own, digest in _shingle_sets(batch.column("text")):
-                if len(own) and chosen[_wanted_slot(digest)] and digest not in seen:
-                    seen.add(digest)
-                    parts = np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=PARTS)
-                    out.append((digest, len(own), own.tobytes(), parts.astype(np.int32).tobytes()))
-            columns = zip(*out, strict=True) if out else ([], [], [], [])
-            kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["digest", "size", "shingles", "parts"]
-            )
+        for batch in batches:
+            slots = batch.column("doc_id").cast(pa.int64()).to_numpy() & (WANTED - 1)
+            chosen = wanted[slots >> 3] >> (slots & 7).astype(np.uint8) & 1
+            for part in W.small([batch.filter(pa.array(chosen.astype(bool)))]):
+                docs, out = part.column("doc_id").cast(pa.int64()).to_pylist(), []
+                for k, own, digest in _shingle_sets(part.column("text")):
+                    odd = np.bincount((own >> np.uint64(53)).astype(np.int64), minlength=PARTS) & 1
+                    parts = np.packbits(odd.astype(np.uint8)).view(np.int64)
+                    out.append((docs[k], digest, len(own), own.view(np.int64), parts))
+                columns = zip(*out, strict=True) if out else ([], [], [], [], [])
+                longs = pa.list_(pa.int64())
+                kinds = (pa.int64(), pa.int64(), pa.int32(), longs, longs)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
+                    ["doc", "digest", "size", "shingles", "parts"],
+                )
 
     return run
 
 
-def _sets_of(documents: DataFrame, digests: DataFrame) -> DataFrame:
-    """Full sets of at least the given classes (digest). No text is moved to find them."""
-    slot = F.shiftright("digest", 20).bitwiseAND(F.lit(WANTED - 1))
-    slots = digests.select(slot.cast("int").alias("slot")).distinct().toPandas()["slot"].to_numpy()
-    wanted = np.zeros(WANTED, np.uint8)
-    wanted[slots] = 1
-    sets = documents.select("text").mapInArrow(_full_sets(np.packbits(wanted).tobytes()), _SETS)
-    return materialize(sets.dropDuplicates(["digest"]), "shingle-sets")
+def _sets_of(documents: DataFrame, classes: DataFrame, digests: DataFrame) -> DataFrame:
+    """Full sets of at least the given classes (digest), from their first documents. No text is moved."""
+    slot = F.col("first").bitwiseAND(F.lit(WANTED - 1))
+    rows = (
+        classes.join(digests, "digest", "left_semi")
+        .groupBy((slot / _PER_ROW).cast("int").alias("row"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot % _PER_ROW + 1)).alias("slots"))
+    )
+    wanted = np.zeros((WANTED // _PER_ROW, _PER_ROW // 8), np.uint8)
+    for row in rows.collect():
+        wanted[row["row"]] = np.frombuffer(row["slots"], np.uint8)
+    sets = documents.select("doc_id", "text").mapInArrow(_full_sets(wanted.ravel()), _SETS)
+    return materialize(sets, "shingle-sets")
 
 
 def _similar_enough(overlap, sizes, similar: int):
     return (100 + similar) * overlap >= similar * sizes
 
 
-def _overlap_of_parts(a: np.ndarray, b: np.ndarray) -> int:
-    """The most that two sets can have in common, from how many shingles each has in each part."""
-    return int(np.minimum(a, b).sum())
-
-
-def _overlap(a: np.ndarray, b: np.ndarray) -> int:
-    both = np.sort(np.concatenate([a, b]))
-    return int((both[1:] == both[:-1]).sum())
-
-
-def _check(column: str, kind: type, overlap: Callable[[np.ndarray, np.ndarray], int], similar: int):
-    """Keep pairs whose overlap, as told from this column of both sets, is large enough."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = np.zeros(batch.num_rows, bool)
-            sizes = batch.column("size_a").to_numpy().astype(np.int64) + batch.column("size_b").to_numpy()
-            for k, row in enumerate(zip(batch.column(f"{column}_a"), batch.column(f"{column}_b"), strict=True)):
-                found = overlap(*(np.frombuffer(x.as_buffer(), kind) for x in row))
-                kept[k] = _similar_enough(found, int(sizes[k]), similar)
-            yield batch.select(["a", "b"]).filter(pa.array(kept))
-
-    return run
-
-
 def _may_be_similar(similar: int) -> Column:
     """Length and positional filter of two rows of a list: what two sets have in common lies from here on.
 
@@ -190,21 +172,34 @@ def _may_be_similar(similar: int) -> Column:
     return _similar_enough(left, F.col("size_a") + F.col("size_b"), similar)
 
 
+def _parts_allow(similar: int) -> Column:
+    """Suffix filter: shingles that are in one of two sets only make at most one part differ each."""
+    differ = F.zip_with("parts_a", "parts_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    in_one = F.aggregate(differ, F.lit(0), lambda total, n: total + n)
+    sizes = F.col("size_a") + F.col("size_b")
+    return _similar_enough((sizes - in_one) / 2, sizes, similar)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough.
+    """The pairs (a, b) whose sets are similar enough; with each class its first document (doc_a, doc_b).
 
-    Most others fail the suffix filter, which needs the counts of a few parts; only the rest meet whole
-    sets. Each side finds its sets by itself, so sets that no pair needs stay where they are as long as
-    the pairs are few enough to be sent to them.
+    Most others fail the suffix filter; only the rest meet whole sets. Each side finds its sets by itself,
+    so sets that no pair needs stay where they are as long as the pairs are few enough to be sent to them.
     """
-    for column, kind, overlap in (("parts", np.int32, _overlap_of_parts), ("shingles", np.uint64, _overlap)):
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    shared = _similar_enough(common, F.col("size_a") + F.col("size_b"), similar)
+    keys = ["a", "b", "doc_a", "doc_b"]
+    for column, enough in (("parts", _parts_allow(similar)), ("shingles", shared)):
         sides = []
         for side in ("a", "b"):
-            own = sets.select(F.col("digest").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("size", column)])
-            sides.append(pairs.join(own, side))
-        both = sides[0].join(sides[1], ["a", "b"])
-        pairs = materialize(both.mapInArrow(_check(column, kind, overlap, similar), "a long, b long"), "similar-pairs")
-    return pairs
+            own = sets.select(
+                F.col("doc").alias(f"doc_{side}"), F.col("digest").alias(side),
+                *[F.col(c).alias(f"{c}_{side}") for c in ("size", column)],
+            )
+            sides.append(pairs.join(own, [f"doc_{side}", side]))
+        both = sides[0].join(sides[1], keys).where(enough)
+        pairs = materialize(both.select(*keys), "similar-pairs")
+    return pairs.select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -230,11 +225,26 @@ def components(links: DataFrame) -> DataFrame:
 
 def _side(rows: DataFrame, name: str) -> DataFrame:
     """Rows of lists as one side (a or b) of their pairs."""
-    own = [F.col(c).alias(f"{c}_{name}") for c in ("size", "place", "root")]
+    own = [F.col(c).alias(f"{c}_{name}") for c in ("size", "place", "root", "parts") if c in rows.columns]
     return rows.select("shingle", F.col("digest").alias(name), *own)
 
 
-def _link_classes(entries: DataFrame, documents: DataFrame, similar: int) -> DataFrame | None:
+def _nearest_earlier(pairs: DataFrame, draw: Callable[[str], Column]) -> DataFrame:
+    """For each class the pair with the one drawn earlier that it shares most lists with."""
+    later = F.when(draw("a") < draw("b"), F.col("b")).otherwise(F.col("a"))
+    best = F.struct("shared", (-F.least(draw("a"), draw("b"))).alias("early"), *[F.col(c) for c in pairs.columns if c != "shared"])
+    return pairs.groupBy(later.alias("later")).agg(F.max(best).alias("best")).select("best.*").drop("early")
+
+
+def _still_apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs whose classes are in different groups."""
+    for side in ("a", "b"):
+        pairs = pairs.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
+    own = [F.coalesce(f"root_{side}", side) for side in ("a", "b")]
+    return pairs.where(own[0] != own[1]).drop("root_a", "root_b")
+
+
+def _link_classes(entries: DataFrame, classes: DataFrame, documents: DataFrame, similar: int) -> DataFrame | None:
     """Root of every class that is linked with another one; None if there is no entry."""
     roots, links, sets, compared, round_ = None, None, None, None, 0
     apart = (F.col("root_a") != F.col("root_b")) & _may_be_similar(similar)
@@ -244,6 +254,9 @@ def _link_classes(entries: DataFrame, documents: DataFrame, similar: int) -> Dat
         else:
             rows = entries.join(roots.withColumnRenamed("node", "digest"), "digest", "left")
             rows = rows.withColumn("root", F.coalesce("root", "digest"))
+            if "parts" not in rows.columns:  # long lists of texts with little in common would give many pairs
+                rows = rows.join(sets.select("digest", "parts").dropDuplicates(["digest"]), "digest")
+                apart = apart & _parts_allow(similar)
         lists = (
             rows.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("shingle")
@@ -255,25 +268,34 @@ def _link_classes(entries: DataFrame, documents: DataFrame, similar: int) -> Dat
         if rows.isEmpty():
             return roots
         short, long = rows.where("short"), rows.where("not short")
-        draw = F.xxhash64("digest", F.lit(round_))
+        draw = lambda column, seed=round_: F.xxhash64(column, F.lit(seed))
         hubs = (
-            long.groupBy("shingle", F.pmod(draw, F.lit(GROWTH**round_)).alias("turn"))
-            .agg(F.min(F.struct(draw.alias("draw"), "digest", "size", "place", "root")).alias("hub"))
+            long.groupBy("shingle", F.pmod(draw("digest"), F.lit(GROWTH**round_)).alias("turn"))
+            .agg(F.min_by(F.struct([c for c in long.columns if c not in ("shingle", "short")]), draw("digest")).alias("hub"))
             .select("shingle", "hub.*")
         )
         pairs = _side(short, "a").join(_side(short, "b"), "shingle").where(apart & (F.col("a") < F.col("b")))
         with_hubs = _side(hubs, "a").join(_side(long, "b"), "shingle").where(apart)
         ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-        pairs = pairs.select("a", "b").union(with_hubs.select(*ordered)).distinct()
+        pairs = pairs.select("a", "b").union(with_hubs.select(*ordered))
+        pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        for side in ("a", "b"):
+            pairs = pairs.join(classes.select(F.col("digest").alias(side), F.col("first").alias(f"doc_{side}")), side)
         pairs = materialize(pairs, "candidates")
-        compared = pairs if compared is None else compared.union(pairs)
+        done = pairs.select("a", "b")
+        compared = done if compared is None else compared.union(done)
         if sets is None:  # what later rounds compare is in the long lists
-            sets = _sets_of(documents, pairs.selectExpr("explode(array(a, b)) digest").union(long.select("digest")))
-        new = _verified(pairs, sets, similar)
-        links = new if links is None else links.union(new)
-        roots = components(links)
+            digests = pairs.selectExpr("explode(array(a, b)) digest").union(long.select("digest"))
+            sets = _sets_of(documents, classes, digests)
+        nearest = materialize(_nearest_earlier(pairs, draw), "nearest-candidates")
+        for step in (nearest, pairs.join(nearest, ["a", "b"], "left_anti")):
+            if roots is not None:
+                step = _still_apart(step, roots)
+            new = _verified(step.drop("shared"), sets, similar)
+            links = new if links is None else links.union(new)
+            roots = components(links)
         entries = long.drop("root", "short").join(hubs.select("shingle", "digest"), ["shingle", "digest"], "left_anti")
         round_ += 1
 
@@ -298,7 +320,8 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
     entries = materialize(entries.dropDuplicates(["shingle", "digest"]), "shared-shingles")
 
     classes = sizes.where("size > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    roots = _link_classes(entries, usable, similar)
+    classes = materialize(classes, "classes")
+    roots = _link_classes(entries, classes, usable, similar)
 
     groups = classes.selectExpr("digest class", "first component")
     if roots is not None:

@@ -281,6 +281,17 @@ def test_texts_with_a_common_passage_are_hardly_compared(spark, monkeypatch):
     assert all(r.component_id == r.doc_id for r in out) and sum(compared) < 300
 
 
+def test_near_copies_are_not_compared_in_all_pairs(spark, monkeypatch):
+    """Made-up copies of one text, each with another word changed."""
+    base, compared, rows = prose(71, 200).split(), [], []
+    for k in range(30):
+        rows.append((k, " ".join(base[: 6 * k] + [f"new{k}"] + base[6 * k + 1 :])))
+    real = near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or real(pairs, *rest))
+    out = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.component_id == 0 for r in out) and sum(compared) < 2 * len(rows)
+
+
 def test_segments_of_many_sparse_hits_take_linear_time():
     places, scores = np.arange(0, 2_000_000, 10), np.full(200_000, 3.0)
     start = time.process_time()
