@@ -156,8 +156,9 @@ def user_taste_clusters(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    profile = user_genre_profile(ratings, movies)
-    overall = counted(ratings).groupBy("user_id").agg(F.avg("rating").alias("_mean"))
+    # Numbering the genres, fitting and assigning all read these; the ratings are read once for each.
+    profile = materialize(user_genre_profile(ratings, movies), "genre-profile")
+    overall = materialize(counted(ratings).groupBy("user_id").agg(F.avg("rating").alias("_mean")), "user-means")
     genres = global_rank(profile.select("genre").distinct(), [F.asc("genre")], "_g")
     n_genres = genres.agg(F.max("_g")).first()[0]  # one number: the genre count
     entries = profile.join(genres, on="genre").join(overall, on="user_id").select(

@@ -107,6 +107,22 @@ def test_taste_clusters_cover_every_rater_once(spark):
     assert set(out.cluster) <= set(range(4))
 
 
+def test_taste_clusters_read_the_ratings_twice_at_most(spark):
+    rows = [(u, m, float((u * 7 + m * 3) % 10) / 2) for u in range(40) for m in range(12)]
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "user_id long, movie_id long, rating double"
+    ratings = spark.createDataFrame(rows, schema).mapInArrow(count, schema)
+    movies = spark.createDataFrame([(m, f"t{m}", f"g{m % 3}", m) for m in range(12)], "movie_id long, title string, genres string, line_no long")
+    assert models.user_taste_clusters(ratings, movies, k=3).count() == 40
+    assert 0 < read.value <= 2 * len(rows)
+
+
 def test_biases_do_not_depend_on_the_level_of_the_scores(spark):
     rows = [(u, m, float((u * 7 + m * 3) % 10)) for u in range(40) for m in range(30) if (u * m + u) % 3]
     biases = []
