@@ -119,7 +119,8 @@ def rating_prediction_model(
     occur in training. Predictions are clipped to the score scale.
     """
     rows = counted(ratings).where(F.col("ts").isNotNull())
-    train = latest_rating_per_user_movie(rows.where(F.col("ts") < cutoff_ts))
+    # Counted before it is dealt out, so it is written first.
+    train = materialize(latest_rating_per_user_movie(rows.where(F.col("ts") < cutoff_ts)), "training-pairs")
     test = latest_rating_per_user_movie(rows.where(F.col("ts") >= cutoff_ts))
     mu, b_user, b_movie = fit_biases(train, lam)
     scored = test.join(b_user, on="user_id").join(b_movie, on="movie_id")

@@ -107,8 +107,8 @@ def test_taste_clusters_cover_every_rater_once(spark):
     assert set(out.cluster) <= set(range(4))
 
 
-def test_taste_clusters_read_the_ratings_twice_at_most(spark):
-    rows = [(u, m, float((u * 7 + m * 3) % 10) / 2) for u in range(40) for m in range(12)]
+def with_rows_read(spark, rows, schema):
+    """The rows as a table, and how many of them its readers have taken so far."""
     read = spark.sparkContext.accumulator(0)
 
     def count(batches):
@@ -116,8 +116,20 @@ def test_taste_clusters_read_the_ratings_twice_at_most(spark):
             read.add(batch.num_rows)
             yield batch
 
-    schema = "user_id long, movie_id long, rating double"
-    ratings = spark.createDataFrame(rows, schema).mapInArrow(count, schema)
+    return spark.createDataFrame(rows, schema).mapInArrow(count, schema), read
+
+
+def test_prediction_finds_the_training_pairs_once(spark):
+    """Two passes count the ratings, one finds the earlier ones, one the later ones."""
+    rows = [(u, m, float((u * 7 + m * 3) % 10) / 2, (u + m) % 4) for u in range(40) for m in range(12)]
+    ratings, read = with_rows_read(spark, rows, "user_id long, movie_id long, rating double, ts long")
+    assert models.rating_prediction_model(ratings, cutoff_ts=3).count() == 120
+    assert 0 < read.value <= 4 * len(rows)
+
+
+def test_taste_clusters_read_the_ratings_twice_at_most(spark):
+    rows = [(u, m, float((u * 7 + m * 3) % 10) / 2) for u in range(40) for m in range(12)]
+    ratings, read = with_rows_read(spark, rows, "user_id long, movie_id long, rating double")
     movies = spark.createDataFrame([(m, f"t{m}", f"g{m % 3}", m) for m in range(12)], "movie_id long, title string, genres string, line_no long")
     assert models.user_taste_clusters(ratings, movies, k=3).count() == 40
     assert 0 < read.value <= 2 * len(rows)
