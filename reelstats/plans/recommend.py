@@ -33,6 +33,8 @@ RANK = 8
 MOVIE_BLOCK = 1 << 16
 #: Cells of a score matrix (users x movies) that a task holds at once.
 CELLS = 1 << 23
+#: Neighbouring movies of which first only the highest score is compared.
+STRIP = 64
 
 
 def fit_factors(pairs: DataFrame, rank: int = RANK, steps: int = 8, seed: int = 1) -> tuple[DataFrame, DataFrame]:
@@ -59,22 +61,33 @@ def fit_factors(pairs: DataFrame, rank: int = RANK, steps: int = 8, seed: int =
     return named(model.userFactors, users, "user_id"), named(model.itemFactors, movies, "movie_id")
 
 
+def _highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """Columns of each row's k highest scores, the first ones of equal scores; rows are whole strips long.
+
+    They lie in the k strips whose own highest scores are highest, so only these are sorted.
+    """
+    strips = np.argsort(-scores.reshape(len(scores), -1, STRIP).max(axis=2), axis=1, kind="stable")[:, :k]
+    columns = (np.sort(strips, axis=1)[:, :, None] * STRIP + np.arange(STRIP)).reshape(len(scores), -1)
+    order = np.argsort(-np.take_along_axis(scores, columns, axis=1), axis=1, kind="stable")[:, :k]
+    return np.take_along_axis(columns, order, axis=1)
+
+
 def _best_of_block(ids: np.ndarray, factors: np.ndarray, k: int):
     """Each user's k best movies of a block, given by ascending id, without those seen."""
+    factors = np.concatenate([factors, np.zeros((-len(ids) % STRIP, factors.shape[1]))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(1, CELLS // len(ids))
+        step = max(1, CELLS // len(factors))
         for batch in (b.slice(n, step) for b in batches for n in range(0, b.num_rows, step)):
             own = np.array(batch.column("factors").to_pylist(), float).reshape(batch.num_rows, -1)
             scores = own @ factors.T
+            scores[:, len(ids):] = -np.inf
             for row, seen in zip(scores, batch.column("seen"), strict=True):
                 if seen.is_valid:
                     seen = seen.values.to_numpy(zero_copy_only=False)
                     at = np.minimum(np.searchsorted(ids, seen), len(ids) - 1)
                     row[at[ids[at] == seen]] = -np.inf
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k] if len(ids) <= 4 * k else None
-            if best is None:
-                best = np.sort(np.argpartition(-scores, k, axis=1)[:, :k], axis=1)
+            best = _highest(scores, k)
             user = np.repeat(np.arange(batch.num_rows), best.shape[1])
             score = scores[user, best.ravel()]
             left = np.isfinite(score)
@@ -112,6 +125,19 @@ def best_unseen(users: DataFrame, movies: DataFrame, seen: DataFrame, k: int) ->
     )
 
 
+def first_unseen(users: DataFrame, movies: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """(user_id, rank, movie_id): the first k movies in the order of their `place` that each user hasn't seen.
+
+    Places count from 1. Who has seen n movies finds k others among the first n + k, so no user meets
+    the whole catalogue.
+    """
+    placed = seen.join(movies, "movie_id").groupBy("user_id").agg(F.collect_list("place").alias("seen"))
+    own = F.coalesce("seen", F.array().cast("array<long>"))
+    left = F.array_except(F.sequence(F.lit(1).cast("long"), F.size(own).cast("long") + k), own)
+    lists = users.join(placed, "user_id", "left").select("user_id", F.posexplode(F.slice(left, 1, k)).alias("rank", "place"))
+    return lists.join(movies, "place").select("user_id", (F.col("rank") + 1).alias("rank"), "movie_id")
+
+
 def user_top_n_recommendations(ratings: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
     """For each rater, the n catalogued movies they have not rated that their factors score highest.
 
@@ -141,12 +167,11 @@ def recommendation_backtest(ratings: DataFrame, movies: DataFrame, cutoff_ts: in
     raters = past.join(movies, "movie_id", "left_semi").groupBy("movie_id").agg(F.count(F.lit(1)).alias("raters"))
     popular = global_rank(raters, [F.desc("raters"), F.asc("movie_id")], "place")
     user_factors, movie_factors = fit_factors(past)
-    one = lambda value: F.array(value.cast("double")).alias("factors")
     lists = {
-        "most_rated": best_unseen(users.select("user_id", one(F.lit(1))), popular.select("movie_id", one(-F.col("place"))), past, k),
+        "most_rated": first_unseen(users, popular.select("movie_id", F.col("place").cast("long")), past, k),
         "learned": best_unseen(
             user_factors.join(users, "user_id", "left_semi"), movie_factors.join(raters, "movie_id", "left_semi"), past, k
-        ),
+        ).drop("score"),
     }
     both = reduce(DataFrame.unionByName, [rows.withColumn("method", F.lit(name)) for name, rows in lists.items()])
     return both.join(future.withColumn("hit", F.lit(True)), ["user_id", "movie_id"], "left").select(

@@ -143,3 +143,23 @@ def test_biases_do_not_depend_on_the_level_of_the_scores(spark):
         found = {(r.kind, r.id): r.value for r in models.rating_bias_model(ratings).collect()}
         biases.append([v for (kind, _), v in sorted(found.items()) if kind != "global"])
     assert biases[1] == pytest.approx(biases[0], abs=1e-4)
+
+
+def test_equal_scores_go_by_movie_id_in_a_large_catalogue(spark):
+    score = {m: float(m * 7 % 3) for m in range(1, 1001)}
+    movies = spark.createDataFrame([(m, [x]) for m, x in score.items()], "movie_id long, factors array<double>")
+    users = spark.createDataFrame([(1, [1.0]), (2, [-1.0])], "user_id long, factors array<double>")
+    seen = spark.createDataFrame([(1, 2), (1, 5), (2, 3)], "user_id long, movie_id long")
+    found = {(r.user_id, r.rank): r.movie_id for r in recommend.best_unseen(users, movies, seen, 4).collect()}
+    for user, sign, gone in ((1, 1, {2, 5}), (2, -1, {3})):
+        best = sorted(score.keys() - gone, key=lambda m: (-sign * score[m], m))[:4]
+        assert [found[user, k] for k in range(1, 5)] == best
+
+
+def test_first_unseen_places(spark):
+    movies = spark.createDataFrame([(10 * p, p) for p in range(1, 7)], "movie_id long, place long")
+    users = spark.createDataFrame([(1,), (2,), (3,)], "user_id long")
+    # Movie 99 has no place.
+    seen = spark.createDataFrame([(1, 10), (1, 30), (1, 99)] + [(3, 10 * p) for p in range(1, 6)], "user_id long, movie_id long")
+    found = sorted(map(tuple, recommend.first_unseen(users, movies, seen, 3).collect()))
+    assert found == [(1, 1, 20), (1, 2, 40), (1, 3, 50), (2, 1, 10), (2, 2, 20), (2, 3, 30), (3, 1, 60)]
