@@ -11,6 +11,8 @@ others, which links most of them; members already in one group need no compariso
 apart goes on to the next round, without the hubs. Short lists are expanded in full, each list by its
 own length. Of all candidates, each class first meets only the one it shares most lists with, and the
 others if that has not put them into one group. No link between two groups is lost either way.
+
+On a cluster each shuffle and each file costs time, even for a few rows, so a round makes few of them.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm import totals
@@ -41,10 +43,12 @@ PAIRS_PER_ROW = 16
 #: Each round multiplies that number, and that of the hubs of a longer list (one at first), by this.
 #: Rounds cost many small stages on a cluster, so few rounds are worth some more comparisons.
 GROWTH = 16
+#: Rows written to one file, at least, unless that leaves cores idle.
+ROWS_PER_FILE = 100_000
 
 _SIZES = "doc_id long, size long, digest long, " + totals.SCHEMA
 _ENTRIES = "shingle long, digest long, size int, place int"
-_SETS = "doc long, digest long, size int, shingles array<long>, parts array<long>"
+_SETS = "digest long, size int, shingles array<long>, parts array<long>"
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -127,24 +131,27 @@ def _full_sets(wanted: np.ndarray):
             slots = batch.column("doc_id").cast(pa.int64()).to_numpy() & (WANTED - 1)
             chosen = wanted[slots >> 3] >> (slots & 7).astype(np.uint8) & 1
             for part in W.small([batch.filter(pa.array(chosen.astype(bool)))]):
-                docs, out = part.column("doc_id").cast(pa.int64()).to_pylist(), []
-                for k, own, digest in _shingle_sets(part.column("text")):
+                out = []
+                for _, own, digest in _shingle_sets(part.column("text")):
                     odd = np.bincount((own >> np.uint64(53)).astype(np.int64), minlength=PARTS) & 1
                     parts = np.packbits(odd.astype(np.uint8)).view(np.int64)
-                    out.append((docs[k], digest, len(own), own.view(np.int64), parts))
-                columns = zip(*out, strict=True) if out else ([], [], [], [], [])
+                    out.append((digest, len(own), own.view(np.int64), parts))
+                columns = zip(*out, strict=True) if out else ([], [], [], [])
                 longs = pa.list_(pa.int64())
-                kinds = (pa.int64(), pa.int64(), pa.int32(), longs, longs)
+                kinds = (pa.int64(), pa.int32(), longs, longs)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
-                    ["doc", "digest", "size", "shingles", "parts"],
+                    ["digest", "size", "shingles", "parts"],
                 )
 
     return run
 
 
 def _sets_of(documents: DataFrame, classes: DataFrame, digests: DataFrame) -> DataFrame:
-    """Full sets of at least the given classes (digest), from their first documents. No text is moved."""
+    """Full sets of at least the given classes (digest), from their first documents. No text is moved.
+
+    A class may come more than once, always with the same set.
+    """
     slot = F.col("first").bitwiseAND(F.lit(WANTED - 1))
     rows = (
         classes.join(digests, "digest", "left_semi")
@@ -180,26 +187,27 @@ def _parts_allow(similar: int) -> Column:
     return _similar_enough((sizes - in_one) / 2, sizes, similar)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough; with each class its first document (doc_a, doc_b).
+def _written(rows: DataFrame, name: str, about: int) -> DataFrame:
+    """`rows`, of which there are `about` so many or fewer, after they were written to few files."""
+    return materialize(rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, about // ROWS_PER_FILE)), name)
 
-    Most others fail the suffix filter; only the rest meet whole sets. Each side finds its sets by itself,
-    so sets that no pair needs stay where they are as long as the pairs are few enough to be sent to them.
+
+def _verified(pairs: DataFrame, sets: DataFrame, similar: int, about: int) -> DataFrame:
+    """The pairs (a, b), `about` so many or fewer, whose sets are similar enough.
+
+    Most others fail the suffix filter; only the rest meet whole sets. Sets that no pair needs stay where
+    they are as long as the pairs are few enough to be sent to them; else each is moved once.
     """
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     shared = _similar_enough(common, F.col("size_a") + F.col("size_b"), similar)
-    keys = ["a", "b", "doc_a", "doc_b"]
     for column, enough in (("parts", _parts_allow(similar)), ("shingles", shared)):
-        sides = []
-        for side in ("a", "b"):
-            own = sets.select(
-                F.col("doc").alias(f"doc_{side}"), F.col("digest").alias(side),
-                *[F.col(c).alias(f"{c}_{side}") for c in ("size", column)],
-            )
-            sides.append(pairs.join(own, [f"doc_{side}", side]))
-        both = sides[0].join(sides[1], keys).where(enough)
-        pairs = materialize(both.select(*keys), "similar-pairs")
-    return pairs.select("a", "b")
+        ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("digest"))
+        both = ends.join(sets.select("digest", "size", column), "digest").groupBy("a", "b").agg(*[
+            F.max(F.when(F.col("digest") == F.col(side), F.col(c))).alias(f"{c}_{side}")
+            for side in ("a", "b") for c in ("size", column)
+        ])
+        pairs = _written(both.where(enough).select("a", "b"), "similar-pairs", about)
+    return pairs
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -207,20 +215,19 @@ def components(links: DataFrame) -> DataFrame:
 
     Each round ties the larger neighbours of a node, then the smaller ones, to the least of them.
     In a few rounds the links are stars: no root is tied to another node, no other node to two roots.
+    A round never makes more links than it gets.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b")
+    least, n = F.min("b").over(Window.partitionBy("a")), links.count()
     while True:
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        large = large.where("a != b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("root"))
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        links = materialize(small.union(least).where("a != b").distinct(), "stars")
-        ends = links.selectExpr("a node", "1 tied", "0 root").union(links.selectExpr("b", "0", "1"))
-        ends = ends.groupBy("node").agg(F.sum("tied").alias("tied"), F.max("root").alias("root"))
-        if not ends.where("tied + root > 1").limit(1).count():
-            return links.selectExpr("a node", "b root").union(links.select("b", "b").distinct())
+        both = links.union(links.select("b", "a")).withColumn("root", F.least("a", least))
+        large = both.where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        small = large.withColumn("root", least).selectExpr("if(b = root, a, b) a", "root b")
+        links = _written(small, "stars", n)
+        ends = links.selectExpr("a node", "b root").union(links.select("b", "b"))
+        ends = ends.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("other"))
+        if not ends.where("root != other").limit(1).count():
+            return ends.select("node", "root")
 
 
 def _side(rows: DataFrame, name: str) -> DataFrame:
@@ -229,11 +236,12 @@ def _side(rows: DataFrame, name: str) -> DataFrame:
     return rows.select("shingle", F.col("digest").alias(name), *own)
 
 
-def _nearest_earlier(pairs: DataFrame, draw: Callable[[str], Column]) -> DataFrame:
-    """For each class the pair with the one drawn earlier that it shares most lists with."""
+def _mark_nearest(pairs: DataFrame, draw: Callable[[str], Column]) -> DataFrame:
+    """Adds whether each pair is the one in which its later drawn class shares most lists (nearest)."""
     later = F.when(draw("a") < draw("b"), F.col("b")).otherwise(F.col("a"))
-    best = F.struct("shared", (-F.least(draw("a"), draw("b"))).alias("early"), *[F.col(c) for c in pairs.columns if c != "shared"])
-    return pairs.groupBy(later.alias("later")).agg(F.max(best).alias("best")).select("best.*").drop("early")
+    best = F.struct("shared", -F.least(draw("a"), draw("b")), "a", "b")
+    nearest = best == F.max(best).over(Window.partitionBy("later"))
+    return pairs.withColumn("later", later).select("a", "b", nearest.alias("nearest"))
 
 
 def _still_apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
@@ -246,7 +254,7 @@ def _still_apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _link_classes(entries: DataFrame, classes: DataFrame, documents: DataFrame, similar: int) -> DataFrame | None:
     """Root of every class that is linked with another one; None if there is no entry."""
-    roots, links, sets, compared, round_ = None, None, None, None, 0
+    roots, sets, compared, round_, n = None, None, None, 0, entries.count()
     apart = (F.col("root_a") != F.col("root_b")) & _may_be_similar(similar)
     while True:
         if roots is None:
@@ -257,6 +265,7 @@ def _link_classes(entries: DataFrame, classes: DataFrame, documents: DataFrame,
             if "parts" not in rows.columns:  # long lists of texts with little in common would give many pairs
                 rows = rows.join(sets.select("digest", "parts").dropDuplicates(["digest"]), "digest")
                 apart = apart & _parts_allow(similar)
+        rows = rows.repartition("shingle")  # all that follows finds the rows of a list together
         lists = (
             rows.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("shingle")
@@ -264,8 +273,9 @@ def _link_classes(entries: DataFrame, classes: DataFrame, documents: DataFrame,
             .where("groups > 1")
             .select("shingle", (F.expr("n * n - within") <= F.lit(2 * PAIRS_PER_ROW * GROWTH**round_) * F.col("n")).alias("short"))
         )
-        rows = materialize(rows.join(lists, "shingle"), "open-lists")
-        if rows.isEmpty():
+        rows = _written(rows.join(lists, "shingle"), "open-lists", n)
+        n = rows.count()
+        if not n:
             return roots
         short, long = rows.where("short"), rows.where("not short")
         draw = lambda column, seed=round_: F.xxhash64(column, F.lit(seed))
@@ -281,21 +291,18 @@ def _link_classes(entries: DataFrame, classes: DataFrame, documents: DataFrame,
         pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        for side in ("a", "b"):
-            pairs = pairs.join(classes.select(F.col("digest").alias(side), F.col("first").alias(f"doc_{side}")), side)
-        pairs = materialize(pairs, "candidates")
+        pairs = _written(_mark_nearest(pairs, draw), "candidates", n)
+        n_pairs = pairs.count()
         done = pairs.select("a", "b")
         compared = done if compared is None else compared.union(done)
         if sets is None:  # what later rounds compare is in the long lists
             digests = pairs.selectExpr("explode(array(a, b)) digest").union(long.select("digest"))
             sets = _sets_of(documents, classes, digests)
-        nearest = materialize(_nearest_earlier(pairs, draw), "nearest-candidates")
-        for step in (nearest, pairs.join(nearest, ["a", "b"], "left_anti")):
-            if roots is not None:
-                step = _still_apart(step, roots)
-            new = _verified(step.drop("shared"), sets, similar)
-            links = new if links is None else links.union(new)
-            roots = components(links)
+        links = _verified(pairs.where("nearest"), sets, similar, n_pairs)
+        roots = components(links if roots is None else links.union(roots))
+        links = _verified(_still_apart(pairs.where("not nearest"), roots), sets, similar, n_pairs)
+        if not links.isEmpty():
+            roots = components(links.union(roots))
         entries = long.drop("root", "short").join(hubs.select("shingle", "digest"), ["shingle", "digest"], "left_anti")
         round_ += 1
 
@@ -320,7 +327,7 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
     entries = materialize(entries.dropDuplicates(["shingle", "digest"]), "shared-shingles")
 
     classes = sizes.where("size > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    classes = materialize(classes, "classes")
+    classes = _written(classes, "classes", sizes.count())
     roots = _link_classes(entries, classes, usable, similar)
 
     groups = classes.selectExpr("digest class", "first component")

@@ -106,6 +106,23 @@ def test_components_of_a_path(spark):
     assert found == {**{k: 1 for k in range(1, 41)}, 90: 90, 91: 90, 95: 90}
 
 
+def test_components_write_few_files_however_many_parts_a_shuffle_has(spark, monkeypatch):
+    written, real = [], near_duplicates.materialize
+    monkeypatch.setattr(near_duplicates, "materialize", lambda rows, name: written.append(real(rows, name)) or written[-1])
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        links = spark.range(2000).selectExpr("id a", "id % 10 b")
+        found = dict(map(tuple, near_duplicates.components(links).collect()))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found == {k: k % 10 for k in range(2000)}
+    assert written and max(len(x.inputFiles()) for x in written) <= spark.sparkContext.defaultParallelism
+
+
 def test_archives_round_trip(spark, scratch_dir):
     pages = [
         (4, "http://a/4", "<p>é WARC/1.1\r\n\r\n</p>"), (2, "http://a/2", "<p>é WARC/1.1\r\n\r\n</p>"), (9, None, None),
